@@ -18,7 +18,7 @@ def epoch_to_date(c, tz: str = "UTC") -> Column:
     zone setting never changes the result.  Null seconds give null.
     """
     instant = F.timestamp_seconds(_col(c))
-    wall_clock = F.convert_timezone(F.lit(tz), instant)
+    wall_clock = F.convert_timezone(None, F.lit(tz), instant)
     return wall_clock.cast("date")
 
 
