@@ -164,26 +164,17 @@ def _collect_forest(nodes: DataFrame, params: ForestParams):
     return forest_kernels.pack_forest(pdf, params.trees)
 
 
-def raw_scores(
-    rows: DataFrame,
-    nodes: DataFrame,
-    sizes: DataFrame,
-    params: ForestParams = ForestParams(),
-) -> DataFrame:
-    """Add ``raw_score`` (-1 <= score < 0, lower is more anomalous) to each row.
+def score_packed(rows: DataFrame, forest: dict, psi: dict) -> DataFrame:
+    """Add ``raw_score`` using an already packed forest (per-market arrays).
 
-    ``nodes`` is the fitted forest and ``sizes`` the per-market ``psi``.  The
-    packed forest is a broadcast variable; rows stay where they are.
+    The forest travels as one broadcast variable and rows are scored where
+    they are, with no shuffle.  Rows of markets the forest does not know are
+    left out.
     """
     spark = rows.sparkSession
-    forest = _collect_forest(nodes, params)
-    psi_rows = sizes.select("market", "psi").collect()
-    if len(psi_rows) > BROADCAST_ROW_LIMIT:
-        raise ValueError("too many markets to broadcast their sample sizes")
-    psi = {r["market"]: int(r["psi"]) for r in psi_rows}
+    rows = rows.where(F.col("market").isin(sorted(forest)))
     shared = spark.sparkContext.broadcast((forest, psi))
     features = list(MODEL_FEATURES)
-    columns = rows.columns
 
     def score(batches):
         forest_by_market, psi_by_market = shared.value
@@ -192,7 +183,27 @@ def raw_scores(
     schema = T.StructType(
         [f for f in rows.schema.fields] + [T.StructField("raw_score", T.DoubleType())]
     )
-    return rows.select(*columns).mapInPandas(score, schema)
+    return rows.mapInPandas(score, schema)
+
+
+def _psi_by_market(sizes: DataFrame) -> dict:
+    psi_rows = sizes.select("market", "psi").collect()
+    if len(psi_rows) > BROADCAST_ROW_LIMIT:
+        raise ValueError("too many markets to broadcast their sample sizes")
+    return {r["market"]: int(r["psi"]) for r in psi_rows}
+
+
+def raw_scores(
+    rows: DataFrame,
+    nodes: DataFrame,
+    sizes: DataFrame,
+    params: ForestParams = ForestParams(),
+) -> DataFrame:
+    """Add ``raw_score`` (-1 <= score < 0, lower is more anomalous) to each row.
+
+    ``nodes`` is the fitted forest and ``sizes`` the per-market ``psi``.
+    """
+    return score_packed(rows, _collect_forest(nodes, params), _psi_by_market(sizes))
 
 
 def decision_scores(
@@ -250,3 +261,39 @@ def run_forest(
     raw = materialize(raw_scores(rows, nodes, sizes, params))
     scored = with_flags(decision_scores(raw, params, exact=exact))
     return ForestRun(sample=sample, nodes=nodes, sizes=sizes, scored=scored)
+
+
+@dataclass
+class ForestModel:
+    """A fitted forest kept for scoring new rows: packed trees, sample sizes
+    and the per-market thresholds of the training rows."""
+
+    forest: dict
+    psi: dict
+    thresholds: dict
+
+
+def fit_model(rows: DataFrame, params: ForestParams = ForestParams()) -> ForestModel:
+    """Fit the per-market forest on ``rows`` and fix its thresholds."""
+    rows = materialize(rows.select(*KEY, *MODEL_FEATURES))
+    sample = forest_sample(rows, params)
+    sizes = materialize(market_sizes(rows, params))
+    nodes = materialize(fit_forest(sample, params))
+    forest = _collect_forest(nodes, params)
+    psi = _psi_by_market(sizes)
+    raw = materialize(score_packed(rows, forest, psi))
+    cut = exact_percentiles(raw, "market", "raw_score", params.contamination).collect()
+    return ForestModel(forest=forest, psi=psi, thresholds={r["market"]: r["percentile"] for r in cut})
+
+
+def score_with_model(rows: DataFrame, model: ForestModel) -> DataFrame:
+    """Raw score, decision score and flag of new rows under a fitted model."""
+    raw = score_packed(rows.select(*KEY, *MODEL_FEATURES), model.forest, model.psi)
+    spark = rows.sparkSession
+    cuts = spark.createDataFrame(
+        [(m, float(t)) for m, t in sorted(model.thresholds.items())], "market string, percentile double"
+    )
+    scored = raw.join(F.broadcast(cuts), "market").withColumn(
+        "anomaly_score", F.col("raw_score") - F.col("percentile")
+    ).drop("percentile")
+    return with_flags(scored)
