@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tickwatch.operators.forest import ForestParams, run_forest
+from tickwatch.operators.forest import ForestParams, raw_scores, run_forest
 from tickwatch.operators.quantile import exact_percentiles
 
 DAY = dt.date(2024, 1, 1)
@@ -100,3 +100,16 @@ def test_hundred_distinct_scores_give_three_flags(spark):
     scored = run_forest(df).scored.toPandas()
     if scored.raw_score.nunique() == 100:
         assert (scored.anomaly_flag == -1).sum() == 3
+
+
+def test_scoring_in_market_groups_changes_nothing(spark):
+    rng = random.Random(13)
+    a = _rows(spark, [(rng.random(), rng.random(), rng.random()) for _ in range(300)], "eua")
+    b = _rows(spark, [(rng.random(), rng.random(), rng.random()) for _ in range(200)], "brasil")
+    run = run_forest(a.unionByName(b), ForestParams(trees=5))
+    rows = a.unionByName(b)
+    whole = raw_scores(rows, run.nodes, run.sizes, ForestParams(trees=5)).toPandas()
+    grouped = raw_scores(rows, run.nodes, run.sizes, ForestParams(trees=5), node_limit=1).toPandas()
+    merged = whole.merge(grouped, on=["market", "ticker", "date"])
+    assert len(merged) == 500
+    assert (merged.raw_score_x == merged.raw_score_y).all()

@@ -68,15 +68,12 @@ def duplicate_bar_report(bars: DataFrame) -> DataFrame:
     """Ticker-days that occur in more than one bar row.
 
     ``rows`` counts the rows, ``distinct_rows`` the distinct rows (all columns,
-    nulls equal), ``markets`` the distinct non-null markets.  Rows are hashed
-    once on (ticker, date); both aggregates reuse that partitioning.
+    nulls equal), ``markets`` the distinct non-null markets.  Exact copies are
+    counted by an aggregate that combines on the map side, so a row repeated
+    any number of times never gathers in one task.
     """
     columns = bars.columns
-    copies = (
-        bars.repartition("ticker", "date")
-        .groupBy(*columns)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
+    copies = bars.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     report = copies.groupBy("ticker", "date").agg(
         F.sum("_copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

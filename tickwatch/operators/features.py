@@ -16,8 +16,9 @@ sums, sums of squares and the variance numerators carry no rounding error
 and are exactly zero when the values are equal.  Only the final square root
 and division run in double precision.
 
-Plan shape: the bars are hash-partitioned once by ticker; the de-duplication
-aggregate and the series window share that exchange.  Market-day moments are
+Plan shape: the bars are reduced to one row per (market, ticker, date) with
+map-side combining, then hash-partitioned once by ticker for every series
+window.  Market-day moments are
 a ``groupBy(market, date)`` with map-side partial aggregation, joined back to
 the rows as a broadcast (its size is counted first).  No window ever spans a
 whole market-day, so a market holding most of the tickers never lands in one
@@ -30,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwatch.functions.numeric import HUNDREDTHS, nan_to_null, round_half_away, to_hundredths
-from tickwatch.session import BROADCAST_ROW_LIMIT, join_small
+from tickwatch.session import BROADCAST_ROW_LIMIT, join_small, shuffle_partitions
 
 # Number of previous rows in the rolling frame of the self z-score.
 ROLLING_ROWS = 14
@@ -50,15 +51,19 @@ FEATURE_COLUMNS = [
 def reduce_daily_bars(bars: DataFrame, series_key: str = "ticker") -> DataFrame:
     """One bar per (market, ticker, date), keeping the greatest close.
 
-    NaN closes count as null, and null loses to any number.  The rows are
-    hash-partitioned by the series key first, so the aggregate and the later
-    series window reuse one exchange.
+    NaN closes count as null, and null loses to any number.  The aggregate
+    combines on the map side first, so repeated copies of a bar collapse
+    before any shuffle, however many there are.  The reduced bars are then
+    hash-partitioned by the series key with the session's shuffle partition
+    count, which every series window reuses and which keeps the per-series
+    work parallel even when the input is small.
     """
+    partitions = shuffle_partitions(bars.sparkSession)
     return (
         bars.select("market", "ticker", "date", nan_to_null("close").alias("close"))
-        .repartition(series_key)
         .groupBy("market", "ticker", "date")
         .agg(F.max("close").alias("close"))
+        .repartition(partitions, series_key)
     )
 
 
@@ -97,20 +102,38 @@ def with_rolling_stats(df: DataFrame, series_key: str = "ticker") -> DataFrame:
     and ``self_zscore``.  With n, S and Q the count, sum and sum of squares of
     the prior changes in hundredths, the z-score is
     ``(n*x - S) / sqrt((n*Q - S*S) * n / (n - 1))``.
+
+    The frame sums are differences of exact running totals: the totals up to
+    the previous row minus those up to 15 rows back.  Running totals cost one
+    addition per row, where a sliding frame would re-add all 14 rows.
     """
-    prior = _series_window(series_key).rowsBetween(-ROLLING_ROWS, -1)
+    w = _series_window(series_key)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     xh = F.col("_xh")
+
+    def prior(total: str) -> Column:
+        return (
+            F.coalesce(F.lag(total, 1).over(w), F.lit(0))
+            - F.coalesce(F.lag(total, ROLLING_ROWS + 1).over(w), F.lit(0))
+        )
+
+    out = (
+        df.withColumn("_xh", _hundredths())
+        .withColumn("_run_n", F.count(xh).over(running))
+        .withColumn("_run_s", F.coalesce(F.sum(xh).over(running), F.lit(0)).cast(HUNDREDTHS))
+        .withColumn(
+            "_run_q",
+            F.coalesce(F.sum((xh * xh).cast(HUNDREDTHS)).over(running), F.lit(0)).cast(HUNDREDTHS),
+        )
+        .withColumn("rolling_observation", prior("_run_n").cast("bigint"))
+        .withColumn("_roll_sum", prior("_run_s").cast(HUNDREDTHS))
+        .withColumn("_roll_sq", prior("_run_q").cast(HUNDREDTHS))
+    )
     n = F.col("rolling_observation")
     s = F.col("_roll_sum")
     q = F.col("_roll_sq")
+    out = out.withColumn("_roll_spread", (n * q - s * s).cast(HUNDREDTHS))
     spread = F.col("_roll_spread")  # n*Q - S*S, exact
-    out = (
-        df.withColumn("_xh", _hundredths())
-        .withColumn("rolling_observation", F.count(xh).over(prior))
-        .withColumn("_roll_sum", F.sum(xh).over(prior))
-        .withColumn("_roll_sq", F.sum((xh * xh).cast(HUNDREDTHS)).over(prior))
-        .withColumn("_roll_spread", (n * q - s * s).cast(HUNDREDTHS))
-    )
     radicand = (spread * n).cast("double") / (n - 1)
     numerator = (n * xh - s).cast("double")
     z = F.when(xh.isNotNull() & (n >= 2) & (spread != 0), numerator / F.sqrt(radicand))

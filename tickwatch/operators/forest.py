@@ -37,7 +37,13 @@ from pyspark.sql import types as T
 from tickwatch.operators import forest_kernels
 from tickwatch.operators.filters import MODEL_FEATURES
 from tickwatch.operators.quantile import exact_percentiles
-from tickwatch.session import BROADCAST_ROW_LIMIT, join_small, materialize
+from tickwatch.session import (
+    BROADCAST_ROW_LIMIT,
+    ensure_parallel,
+    join_small,
+    materialize,
+    shuffle_partitions,
+)
 
 try:
     from pyspark import cloudpickle as _cloudpickle
@@ -98,27 +104,32 @@ def _draw(rows: DataFrame, sizes: DataFrame, params: ForestParams, trees: DataFr
     )
 
 
-def forest_sample(rows: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
+def forest_sample(
+    rows: DataFrame, params: ForestParams = ForestParams(), sizes: DataFrame | None = None
+) -> DataFrame:
     """Each market's training sample per tree: exactly psi distinct rows.
 
     Returns ``market, tree, ticker, date``, the three features and ``psi``.
     The result is materialised (it is small: markets x trees x psi rows).
     """
     rows = rows.select(*KEY, *MODEL_FEATURES)
-    sizes = materialize(market_sizes(rows, params))
+    if sizes is None:
+        sizes = materialize(market_sizes(rows, params))
     sample = materialize(_draw(rows, sizes, params, trees=None))
-    per_tree = sample.groupBy("market", "tree").agg(F.count(F.lit(1)).alias("got"))
-    expected = sizes.select(
-        "market", "psi", F.explode(F.sequence(F.lit(0), F.lit(params.trees - 1))).alias("tree")
-    )
-    short = (
-        expected.join(per_tree, ["market", "tree"], "left")
-        .where(F.coalesce(F.col("got"), F.lit(0)) < F.col("psi"))
-        .select("market", "tree")
-    )
-    short = materialize(short)
-    if short.isEmpty():
+    # One count per (market, tree): a small result, checked on the driver.
+    got = {
+        (r["market"], r["tree"]): r["got"]
+        for r in sample.groupBy("market", "tree").agg(F.count(F.lit(1)).alias("got")).collect()
+    }
+    missing = [
+        (r["market"], tree)
+        for r in sizes.select("market", "psi").collect()
+        for tree in range(params.trees)
+        if got.get((r["market"], tree), 0) < r["psi"]
+    ]
+    if not missing:
         return sample
+    short = rows.sparkSession.createDataFrame(missing, "market string, tree int")
     redrawn = _draw(rows, sizes.withColumn("_bound", F.lit(1.0)), params, trees=short)
     kept = sample.join(F.broadcast(short), ["market", "tree"], "left_anti")
     return materialize(kept.unionByName(redrawn))
@@ -150,20 +161,45 @@ def fit_forest(sample: DataFrame, params: ForestParams = ForestParams()) -> Data
     def fit(pdf):
         return forest_kernels.fit_group(pdf, seed, features)
 
-    return sample.groupBy("market", "tree").applyInPandas(fit, NODE_SCHEMA)
+    # An explicit partition count keeps the trees spread over the cluster;
+    # each group is at most psi rows.
+    partitions = shuffle_partitions(sample.sparkSession)
+    spread = sample.repartition(partitions, "market", "tree")
+    return spread.groupBy("market", "tree").applyInPandas(fit, NODE_SCHEMA)
 
 
 def _collect_forest(nodes: DataFrame, params: ForestParams):
     count = nodes.count()
     if count > NODE_ROW_LIMIT:
-        raise ValueError(
-            f"{count} tree nodes exceed the broadcast limit of {NODE_ROW_LIMIT}; "
-            "score the markets in smaller groups"
-        )
+        raise ValueError(f"{count} tree nodes exceed the broadcast limit of {NODE_ROW_LIMIT}")
     pdf = nodes.toPandas()
     return forest_kernels.pack_forest(pdf, params.trees)
 
 
+def _market_groups(nodes: DataFrame, limit: int) -> list[list[str]]:
+    """Markets grouped so that each group's node rows fit one broadcast.
+
+    A market has at most trees * 511 nodes, so every group fits unless the
+    limit is set below one market's forest.
+    """
+    counts = sorted(
+        (r["market"], r["n"])
+        for r in nodes.groupBy("market").agg(F.count(F.lit(1)).alias("n")).collect()
+    )
+    groups: list[list[str]] = []
+    current: list[str] = []
+    size = 0
+    for market, n in counts:
+        if current and size + n > limit:
+            groups.append(current)
+            current, size = [], 0
+        current.append(market)
+        size += n
+    if current:
+        groups.append(current)
+    return groups
+
+
 def score_packed(rows: DataFrame, forest: dict, psi: dict) -> DataFrame:
     """Add ``raw_score`` using an already packed forest (per-market arrays).
 
@@ -198,12 +234,26 @@ def raw_scores(
     nodes: DataFrame,
     sizes: DataFrame,
     params: ForestParams = ForestParams(),
+    node_limit: int = NODE_ROW_LIMIT,
 ) -> DataFrame:
     """Add ``raw_score`` (-1 <= score < 0, lower is more anomalous) to each row.
 
-    ``nodes`` is the fitted forest and ``sizes`` the per-market ``psi``.
+    ``nodes`` is the fitted forest and ``sizes`` the per-market ``psi``.  The
+    forests are broadcast in groups of markets whose node rows fit the
+    broadcast limit; with many markets each group scores its own rows.
     """
-    return score_packed(rows, _collect_forest(nodes, params), _psi_by_market(sizes))
+    psi = _psi_by_market(sizes)
+    parts = []
+    for markets in _market_groups(nodes, node_limit):
+        group_nodes = nodes.where(F.col("market").isin(markets))
+        forest = _collect_forest(group_nodes, params)
+        parts.append(score_packed(rows.where(F.col("market").isin(markets)), forest, psi))
+    if not parts:
+        return score_packed(rows.where(F.lit(False)), {}, psi)
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
 
 
 def decision_scores(
@@ -254,9 +304,9 @@ def run_forest(
     ``anomaly_score`` and ``anomaly_flag``.  A market without rows gives no
     rows; every market present is scored, a third one included.
     """
-    rows = materialize(rows.select(*KEY, *MODEL_FEATURES))
-    sample = forest_sample(rows, params)
+    rows = ensure_parallel(materialize(rows.select(*KEY, *MODEL_FEATURES)))
     sizes = materialize(market_sizes(rows, params))
+    sample = forest_sample(rows, params, sizes)
     nodes = materialize(fit_forest(sample, params))
     raw = materialize(raw_scores(rows, nodes, sizes, params))
     scored = with_flags(decision_scores(raw, params, exact=exact))
@@ -275,9 +325,9 @@ class ForestModel:
 
 def fit_model(rows: DataFrame, params: ForestParams = ForestParams()) -> ForestModel:
     """Fit the per-market forest on ``rows`` and fix its thresholds."""
-    rows = materialize(rows.select(*KEY, *MODEL_FEATURES))
-    sample = forest_sample(rows, params)
+    rows = ensure_parallel(materialize(rows.select(*KEY, *MODEL_FEATURES)))
     sizes = materialize(market_sizes(rows, params))
+    sample = forest_sample(rows, params, sizes)
     nodes = materialize(fit_forest(sample, params))
     forest = _collect_forest(nodes, params)
     psi = _psi_by_market(sizes)

@@ -69,12 +69,27 @@ def row_ordinal(
     partition_by: tuple[str, ...] = ("market", "ticker"),
     order_by: tuple[str, ...] = ("date", "close", "open", "high", "low", "volume"),
     name: str = "ordinal",
+    chunk_rows: int = 100_000,
 ) -> DataFrame:
     """Number each series' rows from 0 in date order (nulls first per key).
 
-    The bronze tables carry this ordinal as ``index``.  A series of daily
-    bars is bounded by its number of trading days, so one window partition
-    per series stays small.
+    The bronze tables carry this ordinal as ``index``.  Identical rows are
+    counted first (combined on the map side), the window numbers the distinct
+    rows of a series by running sums of their counts, and each distinct row
+    is expanded back into its copies.  The expansion is cut into chunks of
+    ``chunk_rows`` that are spread over tasks, so a row repeated a great many
+    times is never rebuilt in one task.
     """
+    columns = bars.columns
+    counted = bars.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     w = Window.partitionBy(*partition_by).orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    return bars.withColumn(name, F.row_number().over(w) - 1)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    started = counted.withColumn("_start", F.sum("_copies").over(running) - F.col("_copies"))
+    chunk = F.explode(
+        F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / F.lit(chunk_rows)).cast("bigint"))
+    ).alias("_chunk")
+    chunks = started.select(*columns, "_copies", "_start", chunk)
+    first = F.col("_start") + F.col("_chunk") * F.lit(chunk_rows)
+    last = F.least(first + F.lit(chunk_rows - 1), F.col("_start") + F.col("_copies") - 1)
+    spread = chunks.repartition(F.xxhash64(*[F.col(f"`{c}`") for c in columns], "_chunk"))
+    return spread.select(*columns, F.explode(F.sequence(first, last)).alias(name))

@@ -71,3 +71,22 @@ def join_small(
     if small_rows <= limit:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count (``spark.sql.shuffle.partitions``)."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def ensure_parallel(df: DataFrame) -> DataFrame:
+    """Spread a materialised frame over at least the default parallelism.
+
+    CPU-heavy steps (tree scoring, hashing every row per tree) run one task
+    per partition; a small frame that came out of a coalesced shuffle can
+    have a single partition.  Large inputs already have more partitions than
+    cores and pass unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return materialize(df.repartition(target))

@@ -24,6 +24,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PUBLISHED = "_PUBLISHED"
 # Marker of a partition-upserted table, created after its first write.
@@ -111,14 +112,29 @@ class TableStore:
             return self.spark.read.parquet(self.location(name))
         raise FileNotFoundError(f"table {name!r} has no published content in {self.root}")
 
-    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
+    def overwrite_partitions(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: list[str],
+        files_per_partition: int = 1,
+    ) -> None:
         """Replace exactly the partitions of ``name`` present in ``df``.
 
-        ``df`` must not be lazily reading the partitions it replaces;
-        materialise it first (see :func:`tickwatch.session.materialize`).
+        Rows are first hashed on the partition columns (and, with
+        ``files_per_partition`` > 1, on a row hash as well), so each partition
+        is written as that many files instead of one file per task, and a
+        large partition can still be split over several tasks.  ``df`` must
+        not be lazily reading the partitions it replaces; materialise it first
+        (see :func:`tickwatch.session.materialize`).
         """
+        keys = [F.col(c) for c in partition_by]
+        if files_per_partition > 1:
+            spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(files_per_partition))
+            keys.append(spread)
         (
-            df.write.mode("overwrite")
+            df.repartition(*keys)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.location(name))
