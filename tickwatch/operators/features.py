@@ -258,3 +258,32 @@ def stock_features(
         "rolling_observation",
         "daily_market_zscore",
     )
+
+
+def market_day_breadth(changes: DataFrame) -> DataFrame:
+    """How broadly each market moved each day.
+
+    Per (market, date): ``tickers`` with a non-null change, their exact mean
+    change, the counts of advancing and declining tickers and the breadth
+    (advancers - decliners) / tickers.  Market-wide moves show as a large
+    mean change with a breadth near 1 or -1.  One partially aggregated
+    ``groupBy``; ``changes`` needs ``daily_variation_pct``.
+    """
+    x = F.col("daily_variation_pct")
+    xh = to_hundredths("daily_variation_pct")
+    daily = changes.groupBy("market", "date").agg(
+        F.count(x).alias("tickers"),
+        F.sum(xh).cast(HUNDREDTHS).alias("_s"),
+        F.count_if(x > 0).cast("bigint").alias("advancers"),
+        F.count_if(x < 0).cast("bigint").alias("decliners"),
+    )
+    tickers = F.col("tickers")
+    return daily.select(
+        "market",
+        "date",
+        "tickers",
+        F.when(tickers > 0, F.col("_s").cast("double") / (tickers * 100)).alias("mean_change"),
+        "advancers",
+        "decliners",
+        F.when(tickers > 0, (F.col("advancers") - F.col("decliners")) / tickers).alias("breadth"),
+    )

@@ -184,3 +184,29 @@ def unusual_moves_ranked(warmed_up: DataFrame) -> DataFrame:
         "market", "ticker", "date", "daily_variation_pct", "self_zscore",
         "daily_market_zscore", "move_rank",
     )
+
+
+def feature_drift(scored: DataFrame) -> DataFrame:
+    """Per market and calendar month of the scored rows: their count and the
+    mean and population deviation of each model feature.
+
+    A refit each day sees the whole window, so a month whose moves differ
+    from the rest shifts every threshold; this shows when that happens.
+    """
+    month = F.trunc("date", "month").alias("month")
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for c in ["daily_variation_pct", "self_zscore", "daily_market_zscore"]:
+        aggs += [F.avg(c).alias(f"{c}_mean"), F.stddev_pop(c).alias(f"{c}_stddev")]
+    return scored.groupBy("market", month).agg(*aggs)
+
+
+def anomaly_rate_by_ticker(joined: DataFrame) -> DataFrame:
+    """Per market and ticker of the joined rows: scored days, flagged days,
+    the flagged share and the lowest anomaly score."""
+    flagged = F.col("anomaly_flag") == -1
+    return joined.groupBy("market", "ticker").agg(
+        F.count(F.lit(1)).alias("scored_days"),
+        F.count_if(flagged).cast("bigint").alias("flagged_days"),
+        (F.count_if(flagged) / F.count(F.lit(1))).alias("flagged_share"),
+        F.min("anomaly_score").alias("lowest_score"),
+    )

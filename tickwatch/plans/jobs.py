@@ -21,7 +21,7 @@ from tickwatch.operators import bars as bar_ops
 from tickwatch.operators import features as feature_ops
 from tickwatch.operators import filters
 from tickwatch.operators import reports
-from tickwatch.operators.forest import ForestParams, decision_scores, run_forest, with_flags
+from tickwatch.operators.forest import ForestParams
 from tickwatch.operators.reshape import (
     drop_adjusted_close,
     lowercase_columns,
@@ -423,3 +423,22 @@ def peer_stddev_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def market_zscore_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _frame(spark, tables_dir).select(*FEATURE_KEY, "daily_market_zscore")
+
+
+# ---------------------------------------------------------------- monitoring
+
+
+def feature_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly level and spread of the model features per market."""
+    return reports.feature_drift(_eligible(spark, tables_dir))
+
+
+def anomaly_rate_by_ticker_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored days, flagged days and flagged share per ticker."""
+    return reports.anomaly_rate_by_ticker(_joined(spark, tables_dir)[0])
+
+
+def market_day_breadth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean change, advancers, decliners and breadth per market and day."""
+    changes = feature_ops.with_daily_variation(feature_ops.reduce_daily_bars(_bars(spark, tables_dir)))
+    return feature_ops.market_day_breadth(changes)
