@@ -44,3 +44,11 @@ def test_unpublished_version_is_invisible(spark, store):
     store.write_version("t", spark.range(7), "v99999999999999999999-unpublished")
     assert store.read("t").count() == 2
     assert os.path.isdir(store.location("t", "v99999999999999999999-unpublished"))
+
+
+def test_run_marker_publishes_tables_together(spark, store):
+    store.write_version("a", spark.range(1), "v00000000000000000001-run")
+    store.write_version("b", spark.range(2), "v00000000000000000001-run")
+    assert not store.exists("a") and not store.exists("b")
+    store.publish_run("v00000000000000000001-run")
+    assert store.read("a").count() == 1 and store.read("b").count() == 2

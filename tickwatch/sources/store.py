@@ -7,7 +7,7 @@ Two write styles, both plain Spark writes:
   after Spark's job commit succeeded, and readers take the greatest published
   version.  A write that fails leaves the earlier content readable, and
   readers never see a half-written table.  Several tables written by one run
-  share the run's version and can be published together at the end.
+  share the run's version and are published together by one run marker.
 - **Partition upsert** (:meth:`TableStore.overwrite_partitions`): a table
   partitioned by a column, where a write replaces exactly the partitions
   present in the new rows (``partitionOverwriteMode=dynamic``).  Rewriting a
@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PUBLISHED = "_PUBLISHED"
+# Folder of run markers: one empty file per run whose tables are published together.
+RUNS = "_runs"
 # Marker of a partition-upserted table, created after its first write.
 PARTITIONED = "_PARTITIONED_TABLE"
 
@@ -65,7 +67,9 @@ class TableStore:
         for status in fs.listStatus(base):
             child = status.getPath().getName()
             if status.isDirectory() and child.startswith("v"):
-                if fs.exists(self._path(name, child, PUBLISHED)):
+                if fs.exists(self._path(name, child, PUBLISHED)) or fs.exists(
+                    self._path(RUNS, child)
+                ):
                     found.append(child)
         return sorted(found)
 
@@ -94,6 +98,14 @@ class TableStore:
         """Make a written version the current content of ``name``."""
         self._fs().create(self._path(name, version, PUBLISHED), True).close()
 
+    def publish_run(self, version: str) -> None:
+        """Make every table written under ``version`` current at once.
+
+        One marker file is created for the run, so readers see either all of
+        the run's tables or none of them.
+        """
+        self._fs().create(self._path(RUNS, version), True).close()
+
     def replace(
         self, name: str, df: DataFrame, partition_by: list[str] | None = None
     ) -> DataFrame:
