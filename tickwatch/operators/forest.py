@@ -53,7 +53,7 @@ except (ImportError, AttributeError, ValueError):
     pass
 
 KEY = ["market", "ticker", "date"]
-# Upper bound of node rows collected to the driver in one piece.
+# Upper bound of node rows collected to the Spark driver in one piece.
 NODE_ROW_LIMIT = 5_000_000
 _TWO_53 = float(2**53)
 
@@ -116,7 +116,7 @@ def forest_sample(
     if sizes is None:
         sizes = materialize(market_sizes(rows, params))
     sample = materialize(_draw(rows, sizes, params, trees=None))
-    # One count per (market, tree): a small result, checked on the driver.
+    # One count per (market, tree): a small result, checked on the Spark driver.
     got = {
         (r["market"], r["tree"]): r["got"]
         for r in sample.groupBy("market", "tree").agg(F.count(F.lit(1)).alias("got")).collect()

@@ -7,7 +7,7 @@ pass is one aggregation over the rows (partial aggregation, one small
 shuffle) giving counts per (group, bucket); the bucket holding the wanted
 rank becomes the next search interval.  Once an interval holds few enough
 rows, or a single value, its values are fetched and the rank is read off.
-The driver only ever sees per-bucket summaries and at most ``fetch_limit``
+The Spark driver only ever sees per-bucket summaries and at most ``fetch_limit``
 values per search.
 """
 

@@ -17,10 +17,12 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The reliable checkpoint folder of this session, if any.
+    """The reliable checkpoint folder of this session.
 
     Uses the SparkContext's directory when set, otherwise the session's
-    ``spark.checkpoint.dir`` setting (which is then applied to the context).
+    ``spark.checkpoint.dir`` setting.  When neither is set, a
+    ``tickwatch-checkpoints`` folder inside the session's warehouse directory
+    (the shared storage the session writes its tables to) is used.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -29,10 +31,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc._jsc.sc().getCheckpointDir().get()
-    return None
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            return None
+        configured = warehouse.rstrip("/") + "/tickwatch-checkpoints"
+    sc.setCheckpointDir(configured)
+    return sc._jsc.sc().getCheckpointDir().get()
 
 
 def materialize(df: DataFrame) -> DataFrame:
