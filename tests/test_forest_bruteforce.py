@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from tickwatch.operators.features import stock_features
 from tickwatch.operators.filters import MODEL_FEATURES, eligible_rows
-from tickwatch.operators.forest import ForestParams, _uniform_hash, run_forest
+from tickwatch.operators.forest import ForestParams, _pool_hash, _uniform_hash, market_sizes, run_forest
 from tickwatch.operators.forest_kernels import average_path_length, grow_tree, max_depth_for
 from tickwatch.sources.tables import read_table
 
@@ -26,15 +26,16 @@ def run(spark):
     return rows, run_forest(rows, PARAMS)
 
 
-def test_sample_is_the_smallest_hashes(spark, run):
+def test_sample_is_the_smallest_hashes_of_the_pool(spark, run):
     rows, result = run
-    every = rows.select("market", "ticker", "date").withColumn(
+    sizes = market_sizes(rows, PARAMS)
+    pool = rows.join(sizes, "market").where(_pool_hash(PARAMS.seed) < F.col("_pool"))
+    every = pool.select("market", "ticker", "date", "psi").withColumn(
         "tree", F.explode(F.sequence(F.lit(0), F.lit(PARAMS.trees - 1)))
     )
-    n = rows.groupBy("market").agg(F.count(F.lit(1)).alias("n"))
     ranked = every.withColumn("_u", _uniform_hash(PARAMS.seed)).withColumn(
         "_r", F.row_number().over(Window.partitionBy("market", "tree").orderBy("_u", "ticker", "date"))
-    ).join(n, "market").where(F.col("_r") <= F.least(F.col("n"), F.lit(PARAMS.sample_size)))
+    ).where(F.col("_r") <= F.col("psi"))
     expected = {tuple(r) for r in ranked.select("market", "tree", "ticker", "date").collect()}
     got = {tuple(r) for r in result.sample.select("market", "tree", "ticker", "date").collect()}
     assert got == expected
@@ -72,3 +73,25 @@ def test_scores_equal_naive_traversal(run):
         flags = np.where(group.raw_score.to_numpy() - threshold < 0, -1, 1)
         assert (group.anomaly_flag.to_numpy() == flags).all()
         assert (flags == -1).sum() == math.ceil(0.03 * (len(group) - 1)) or group.raw_score.nunique() < len(group)
+
+
+def test_large_market_pool_keeps_exact_sample_sizes(spark):
+    import random
+
+    rng = random.Random(21)
+    rows = spark.createDataFrame(
+        [
+            ("eua", f"T{i % 997}", i // 997, rng.random(), rng.random(), rng.random())
+            for i in range(60_000)
+        ],
+        "market string, ticker string, day int, daily_variation_pct double, self_zscore double, daily_market_zscore double",
+    ).withColumn("date", F.date_add(F.lit("2020-01-01").cast("date"), F.col("day"))).drop("day")
+    params = ForestParams(trees=50, sample_size=64)
+    sizes = market_sizes(rows, params).first()
+    assert sizes["_pool"] < 1.0
+    from tickwatch.operators.forest import forest_sample
+
+    sample = forest_sample(rows, params).toPandas()
+    counts = sample.groupby("tree").size()
+    assert len(counts) == 50 and (counts == 64).all()
+    assert not sample.duplicated(["tree", "ticker", "date"]).any()

@@ -5,14 +5,17 @@ The algorithm is that of Liu, Ting and Zhou, "Isolation Forest" (ICDM 2008):
 the three move features, unscaled.  The work is split so that no step is a
 single-machine job:
 
-1. **Sample** (:func:`forest_sample`).  Every row gets, per tree, a seeded
-   hash of (seed, market, tree, ticker, date).  A tree's sample is the psi
-   rows with the smallest hashes.  A narrow pre-filter keeps only hashes
-   below a per-market bound chosen to leave about ``oversample * psi`` rows
-   per tree, so the ranking window sees bounded groups.  Trees left short by
-   the pre-filter (vanishingly rare) are redrawn without it, so the sample is
-   always exact.  The draw depends only on the seed and the row's key, never
-   on input order or partitioning.
+1. **Sample** (:func:`forest_sample`).  A seeded hash of (seed, market,
+   ticker, date) admits about ``trees * oversample * psi`` rows into the
+   market's pool (every row of a market smaller than that), one hash per row.
+   Pool rows get, per tree, a hash of (seed, market, tree, ticker, date); a
+   tree's sample is the psi pool rows with the smallest hashes.  A narrow
+   pre-filter keeps only tree hashes below a bound leaving about
+   ``oversample * psi`` rows per tree, so the ranking window sees bounded
+   groups.  Trees left short by the bounds (vanishingly rare) are redrawn
+   over all rows without them, so every tree holds exactly psi rows.  The
+   draw depends only on the seed and the row's key, never on input order or
+   partitioning.
 2. **Fit** (:func:`fit_forest`).  ``groupBy(market, tree).applyInPandas`` grows
    the trees in parallel, at most 256 rows each; split randomness comes from
    a hash of (seed, market, tree, node).
@@ -70,25 +73,48 @@ class ForestParams:
     oversample: float = 4.0
 
 
+def _uniform(h: F.Column) -> F.Column:
+    return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO_53)
+
+
 def _uniform_hash(seed: int) -> F.Column:
     """A uniform draw in [0, 1) keyed on (seed, market, tree, ticker, date)."""
-    h = F.xxhash64(F.lit(seed), F.col("market"), F.col("tree"), F.col("ticker"), F.col("date"))
-    return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO_53)
+    return _uniform(
+        F.xxhash64(F.lit(seed), F.col("market"), F.col("tree"), F.col("ticker"), F.col("date"))
+    )
+
+
+def _pool_hash(seed: int) -> F.Column:
+    """A uniform draw in [0, 1) keyed on (seed, market, ticker, date): the
+    row's ticket into its market's sampling pool."""
+    return _uniform(F.xxhash64(F.lit(seed), F.lit(-1), F.col("market"), F.col("ticker"), F.col("date")))
 
 
 def market_sizes(rows: DataFrame, params: ForestParams) -> DataFrame:
-    """Per market: eligible row count ``n``, ``psi`` and the pre-filter bound."""
+    """Per market: eligible row count ``n``, ``psi`` and the two draw bounds.
+
+    ``_pool`` admits about ``trees * oversample * psi`` rows into the
+    market's pool (all rows of a smaller market); ``_bound`` then keeps about
+    ``oversample * psi`` pool rows per tree before the ranking.
+    """
     counts = rows.groupBy("market").agg(F.count(F.lit(1)).alias("n"))
     psi = F.least(F.col("n"), F.lit(params.sample_size))
-    bound = F.least(F.lit(1.0), F.lit(params.oversample) * psi / F.col("n"))
-    return counts.select("market", "n", psi.cast("int").alias("psi"), bound.alias("_bound"))
+    pool = F.least(F.lit(1.0), F.lit(params.trees * params.oversample) * psi / F.col("n"))
+    bound = F.least(F.lit(1.0), F.lit(params.oversample) * psi / (F.col("n") * F.col("_pool")))
+    return (
+        counts.withColumn("psi", psi.cast("int"))
+        .withColumn("_pool", pool)
+        .withColumn("_bound", bound)
+        .select("market", "n", "psi", "_pool", "_bound")
+    )
 
 
 def _draw(rows: DataFrame, sizes: DataFrame, params: ForestParams, trees: DataFrame | None):
     tree_ids = F.explode(F.sequence(F.lit(0), F.lit(params.trees - 1))).alias("tree")
-    candidates = join_small(rows, sizes, "market", small_rows=sizes.count()).select(
-        *rows.columns, "psi", "_bound", tree_ids
+    pooled = join_small(rows, sizes, "market", small_rows=sizes.count()).where(
+        _pool_hash(params.seed) < F.col("_pool")
     )
+    candidates = pooled.select(*rows.columns, "psi", "_bound", tree_ids)
     candidates = candidates.withColumn("_u", _uniform_hash(params.seed))
     if trees is None:
         candidates = candidates.where(F.col("_u") < F.col("_bound"))
@@ -130,7 +156,9 @@ def forest_sample(
     if not missing:
         return sample
     short = rows.sparkSession.createDataFrame(missing, "market string, tree int")
-    redrawn = _draw(rows, sizes.withColumn("_bound", F.lit(1.0)), params, trees=short)
+    # Short trees are redrawn over every row of their market, without bounds.
+    unbounded = sizes.withColumn("_pool", F.lit(1.0)).withColumn("_bound", F.lit(1.0))
+    redrawn = _draw(rows, unbounded, params, trees=short)
     kept = sample.join(F.broadcast(short), ["market", "tree"], "left_anti")
     return materialize(kept.unionByName(redrawn))
 
