@@ -113,3 +113,18 @@ def test_scoring_in_market_groups_changes_nothing(spark):
     merged = whole.merge(grouped, on=["market", "ticker", "date"])
     assert len(merged) == 500
     assert (merged.raw_score_x == merged.raw_score_y).all()
+
+
+def test_flag_changes_lists_exactly_the_changed_rows(spark):
+    from tickwatch.plans.gold import flag_changes
+
+    rng = random.Random(17)
+    points = [(rng.gauss(0, 1), rng.gauss(0, 1), rng.gauss(0, 1)) for _ in range(400)]
+    earlier = run_forest(_rows(spark, points[:350]), ForestParams(trees=20)).scored
+    later = run_forest(_rows(spark, points), ForestParams(trees=20)).scored
+    got = flag_changes(earlier, later).toPandas()
+    a, b = earlier.toPandas(), later.toPandas()
+    merged = a.merge(b, on=["market", "ticker", "date"])
+    changed = merged[merged.anomaly_flag_x != merged.anomaly_flag_y]
+    assert len(got) == len(changed)
+    assert set(zip(got.ticker, got.date)) == set(zip(changed.ticker, changed.date))

@@ -58,3 +58,16 @@ def union_scored_markets(
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+def flag_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Rows scored in both runs whose anomaly flag differs.
+
+    Each run refits the forest on its whole window, so adding a day moves
+    every market's trees and threshold and can change the flag of a past
+    day.  Returns the key, both flags and both scores.
+    """
+    key = ["market", "ticker", "date"]
+    a = earlier.select(*key, F.col("anomaly_flag").alias("earlier_flag"), F.col("anomaly_score").alias("earlier_score"))
+    b = later.select(*key, F.col("anomaly_flag").alias("later_flag"), F.col("anomaly_score").alias("later_score"))
+    return a.join(b, key, "inner").where(F.col("earlier_flag") != F.col("later_flag"))

@@ -186,16 +186,31 @@ def silver_all_stocks_job(spark: SparkSession, tables_dir: str, tz: str = "UTC")
 
 
 def gold_stock_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Features of every bar, replacing the stored features table."""
+    """Features of every bar, replacing the stored features table (partitioned
+    by market, so per-market reads prune the other markets' files)."""
     store = job_store(spark)
-    return store.replace("features", feature_ops.stock_features(_bars(spark, tables_dir)))
+    features = feature_ops.stock_features(_bars(spark, tables_dir))
+    return store.replace("features", features, partition_by=["market"])
 
 
 def gold_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-market forest scores, replacing the stored scores table."""
     store = job_store(spark)
-    features = store.replace("features", feature_ops.stock_features(_bars(spark, tables_dir)))
-    return store.replace("scores", gold_plans.gold_anomalies(features))
+    features = feature_ops.stock_features(_bars(spark, tables_dir))
+    features = store.replace("features", features, partition_by=["market"])
+    return store.replace("scores", gold_plans.gold_anomalies(features), partition_by=["market"])
+
+
+def flag_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose flag differs between the refit without the latest trading
+    day and the refit with it."""
+    bars = _bars(spark, tables_dir)
+    last_day = bars.agg(F.max("date")).first()[0]
+    before = gold_plans.gold_anomalies(
+        materialize(feature_ops.stock_features(bars.where(F.col("date") < F.lit(last_day))))
+    )
+    after = gold_plans.gold_anomalies(_features(spark, tables_dir))
+    return gold_plans.flag_changes(materialize(before), materialize(after))
 
 
 def full_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -109,11 +109,12 @@ class TableStore:
     def replace(
         self, name: str, df: DataFrame, partition_by: list[str] | None = None
     ) -> DataFrame:
-        """Replace the whole content of ``name`` with ``df``; returns the table."""
+        """Replace the whole content of ``name`` with ``df``; returns the table
+        with the columns in ``df``'s order (partition columns included)."""
         version = new_version()
         self.write_version(name, df, version, partition_by)
         self.publish(name, version)
-        return self.read(name)
+        return self.read(name).select(*[f"`{c}`" for c in df.columns])
 
     def read(self, name: str) -> DataFrame:
         """The current content of ``name``."""
