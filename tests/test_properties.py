@@ -95,3 +95,43 @@ def test_later_rows_never_change_earlier_features(spark):
     cut = F.col("date") <= F.lit("2024-10-01").cast("date")
     early = spark_rows(stock_features(bars.where(cut)))
     assert_same_rows(early, spark_rows(stock_features(bars).where(cut)))
+
+
+@SETTINGS
+@given(
+    values=st.lists(
+        st.one_of(st.floats(-1, 0, allow_nan=False), st.sampled_from([-0.5, -0.25, -0.75])),
+        min_size=1,
+        max_size=400,
+    ),
+    fraction=st.sampled_from([0.0, 0.03, 0.5, 0.97, 1.0]),
+)
+def test_exact_percentile_equals_numpy(spark, values, fraction):
+    import numpy as np
+
+    from tickwatch.operators.quantile import exact_percentiles
+
+    df = spark.createDataFrame([("m", float(v)) for v in values], "market string, v double")
+    got = exact_percentiles(df, "market", "v", fraction, buckets=4, fetch_limit=8).first()["percentile"]
+    expected = float(np.percentile(np.array(values, dtype=float), fraction * 100, method="linear"))
+    assert math.isclose(got, expected, rel_tol=0, abs_tol=1e-12)
+
+
+def test_global_rank_equals_pandas_over_many_partitions(spark):
+    import random
+
+    import pandas as pd
+
+    from tickwatch.operators.ranking import global_rank
+
+    rng = random.Random(4)
+    rows = [(i, rng.choice([None, 1.0, 2.0, 2.0, 3.5])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id bigint, v double").repartition(7)
+    ranked = global_rank(df, [F.col("v").desc_nulls_last(), F.col("id").asc()], "rank").toPandas()
+    pdf = pd.DataFrame(rows, columns=["id", "v"])
+    pdf["_null"] = pdf.v.isna()
+    pdf = pdf.sort_values(["_null", "v", "id"], ascending=[True, False, True]).reset_index(drop=True)
+    pdf["rank"] = range(1, len(pdf) + 1)
+    merged = ranked.merge(pdf[["id", "rank"]], on="id", suffixes=("", "_expected"))
+    assert len(merged) == 3000
+    assert (merged["rank"] == merged["rank_expected"]).all()
