@@ -84,22 +84,6 @@ def split_by_market(rows: DataFrame, markets: Sequence[str] = ("brasil", "eua"))
     return rows.where(F.col("market").isin(list(markets))).withColumn("part", F.col("market"))
 
 
-def filter_selection(
-    joined: DataFrame,
-    market: str,
-    tickers: Sequence[str],
-    first_date: dt.date | str | None,
-    last_date: dt.date | str | None,
-) -> DataFrame:
-    """The report's selection: market equal, ticker in the list, date within
-    the inclusive range.  An empty ticker list gives no rows."""
-    if not tickers or first_date is None or last_date is None:
-        return joined.where(F.lit(False))
-    cond = (F.col("market") == F.lit(market)) & F.col("ticker").isin(list(tickers))
-    cond = cond & F.col("date").between(F.lit(first_date).cast("date"), F.lit(last_date).cast("date"))
-    return joined.where(cond)
-
-
 def filter_anomalies(rows: DataFrame) -> DataFrame:
     """Rows the model flagged (``anomaly_flag = -1``)."""
     return rows.where(F.col("anomaly_flag") == -1)

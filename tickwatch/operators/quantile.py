@@ -50,7 +50,7 @@ def exact_percentiles(
     value_col: str,
     fraction: float,
     buckets: int = 4096,
-    fetch_limit: int = 50_000,
+    fetch_limit: int = 200_000,
 ) -> DataFrame:
     """Linear-interpolation percentile of ``value_col`` per ``group_col``.
 
