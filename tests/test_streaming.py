@@ -51,3 +51,21 @@ def test_stream_latest_bars_resume_and_match_batch(spark):
     second.write.mode("append").parquet(os.path.join(root, "in"))
     run()  # resumes from the checkpoint with only the new files
     assert_same_rows(spark_rows(current_bars(store)), spark_rows(latest_landing_bars(quotes)))
+
+
+def test_stream_features_resume_after_stop(spark):
+    bars = read_table(spark, data_dir(SMALL), "daily_bars")
+    root = tempfile.mkdtemp(prefix="stream-")
+    early, late = bars.randomSplit([0.6, 0.4], seed=8)
+    _batches(early, os.path.join(root, "in"), 2, 5)
+    store = TableStore(spark, os.path.join(root, "store"))
+    checkpoint = os.path.join(root, "checkpoint")
+
+    def run():
+        source = spark.readStream.schema(DAILY_BARS).option("maxFilesPerTrigger", 1).parquet(os.path.join(root, "in"))
+        start_stock_features(source, store, checkpoint).awaitTermination()
+
+    run()
+    late.write.mode("append").parquet(os.path.join(root, "in"))
+    run()  # only the late files are read; their bars land before earlier ones
+    assert_same_rows(spark_rows(stream_features(store)), spark_rows(stock_features(bars)))
