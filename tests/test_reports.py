@@ -78,3 +78,18 @@ def test_selection_options_agree_with_bounds(run):
     for r in options:
         assert r["tickers"] == sorted(r["tickers"])
         assert (r["first_date"], r["last_date"]) == (bounds["first_date"], bounds["last_date"])
+
+
+def test_markets_scored_apart_equal_scored_together(spark, run):
+    from tickwatch.plans.gold import union_scored_markets
+
+    features, scores, _ = run
+    apart = spark_rows_of(union_scored_markets(features))
+    together = spark_rows_of(scores)
+    assert apart == together
+
+
+def spark_rows_of(df):
+    from collections import Counter
+
+    return Counter(tuple(r) for r in df.select(*sorted(df.columns)).collect())
