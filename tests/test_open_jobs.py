@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from tickwatch.operators.reports import Selection
+from tickwatch.operators.reports import Selection, join_features_scores
 from tickwatch.plans import jobs
 from tickwatch.plans.report import anomaly_report
 from tickwatch.operators.features import stock_features
@@ -36,4 +36,5 @@ def test_report_sections_agree(spark):
     assert summary.agg(F.sum("anomalies")).first()[0] == report.table.count()
     assert summary.agg(F.sum("days")).first()[0] == report.series.count()
     counts = report.counts.first()
-    assert counts["eua_anomalies"] == scores.where("market = 'eua' AND anomaly_flag = -1").count()
+    joined = join_features_scores(features, scores)
+    assert counts["eua_anomalies"] == joined.where("market = 'eua' AND anomaly_flag = -1").count()
