@@ -128,3 +128,13 @@ def test_flag_changes_lists_exactly_the_changed_rows(spark):
     changed = merged[merged.anomaly_flag_x != merged.anomaly_flag_y]
     assert len(got) == len(changed)
     assert set(zip(got.ticker, got.date)) == set(zip(changed.ticker, changed.date))
+
+
+def test_approximate_threshold_laws(spark):
+    rng = random.Random(23)
+    df = _rows(spark, [(rng.gauss(0, 1), rng.gauss(0, 2), rng.gauss(0, 3)) for _ in range(3000)])
+    scored = run_forest(df, ForestParams(trees=20), exact=False).scored.toPandas()
+    offsets = (scored.anomaly_score - scored.raw_score).round(12).unique()
+    assert len(offsets) == 1
+    share = (scored.anomaly_flag == -1).mean()
+    assert 0.02 <= share <= 0.04
