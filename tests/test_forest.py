@@ -138,3 +138,21 @@ def test_approximate_threshold_laws(spark):
     assert len(offsets) == 1
     share = (scored.anomaly_flag == -1).mean()
     assert 0.02 <= share <= 0.04
+
+
+def test_null_features_stay_out_and_a_third_market_is_scored(spark):
+    from tickwatch.operators.filters import eligible_rows
+
+    rng = random.Random(31)
+    rows = [
+        ("arg", f"A{i % 10}", DAY + dt.timedelta(days=i // 10), rng.random(), rng.random(), rng.random(), 14)
+        for i in range(300)
+    ] + [("arg", "NULLZ", DAY, None, 1.0, 1.0, 14), ("arg", "WARM", DAY, 1.0, 1.0, 1.0, 13)]
+    features = spark.createDataFrame(
+        rows, SCHEMA + ", rolling_observation bigint"
+    )
+    eligible = eligible_rows(features)
+    assert eligible.count() == 300
+    scored = run_forest(eligible, ForestParams(trees=10)).scored.toPandas()
+    assert set(scored.market) == {"arg"} and len(scored) == 300
+    assert (scored.anomaly_flag == -1).sum() == math.ceil(0.03 * 299)
