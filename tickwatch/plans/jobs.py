@@ -131,20 +131,24 @@ def epoch_to_date_job(spark: SparkSession, tables_dir: str, tz: str = "UTC") ->
 
 
 def filter_warmed_up_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows whose previous 14 changes are all present."""
     return filters.filter_warmed_up(feature_ops.stock_features(_bars(spark, tables_dir)))
 
 
 def split_by_market_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warmed-up rows of the brasil and eua markets, tagged with their part."""
     warmed = filters.filter_warmed_up(feature_ops.stock_features(_bars(spark, tables_dir)))
     return filters.split_by_market(warmed)
 
 
 def filter_selection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joined features and scores of the default selection."""
     joined, scored = _joined(spark, tables_dir)
     return reports.apply_selection(joined, scored, reports.Selection())
 
 
 def filter_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joined rows the forest flagged."""
     joined, _ = _joined(spark, tables_dir)
     return filters.filter_anomalies(joined)
 
@@ -266,32 +270,39 @@ def quarantine_bad_responses_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def iforest_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each market's training rows per tree."""
     run = _forest(spark, tables_dir)
     return run.sample.select(F.col("market"), F.col("tree").cast("int"), "ticker", "date")
 
 
 def iforest_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Node rows of every market's trees."""
     return _forest(spark, tables_dir).nodes
 
 
 def iforest_raw_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw isolation score of every eligible row."""
     return _forest(spark, tables_dir).scored.select(*FEATURE_KEY, "raw_score")
 
 
 def iforest_decision_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw score and its shift by the market's exact 3rd percentile."""
     return _forest(spark, tables_dir).scored.select(*FEATURE_KEY, "raw_score", "anomaly_score")
 
 
 def iforest_flag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decision score and anomaly flag of every eligible row."""
     return _forest(spark, tables_dir).scored.select(*FEATURE_KEY, "anomaly_score", "anomaly_flag")
 
 
 def approx_anomaly_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores and flags with an approximate 3rd-percentile threshold."""
     run = _forest(spark, tables_dir, exact=False)
     return run.scored.select(*FEATURE_KEY, "raw_score", "anomaly_score", "anomaly_flag")
 
 
 def union_scored_markets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Markets scored one by one and appended."""
     return gold_plans.union_scored_markets(_features(spark, tables_dir))
 
 
@@ -305,10 +316,12 @@ def unusual_moves_ranked_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_features_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features joined with scores on ticker and date."""
     return _joined(spark, tables_dir)[0]
 
 
 def anomaly_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total, Brazilian and US anomaly counts before any selection."""
     return reports.anomaly_counts(_joined(spark, tables_dir)[0])
 
 
@@ -317,27 +330,33 @@ def _eligible(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_markets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Markets with scored rows."""
     return reports.distinct_markets(_eligible(spark, tables_dir))
 
 
 def distinct_tickers_job(spark: SparkSession, tables_dir: str, market: str = "eua") -> DataFrame:
+    """Scored tickers of one market."""
     return reports.distinct_tickers(_eligible(spark, tables_dir), market)
 
 
 def date_bounds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last scored date."""
     return reports.date_bounds(_eligible(spark, tables_dir))
 
 
 def selection_options_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scored market's sorted tickers, the default market and date range."""
     return reports.selection_options(materialize(_eligible(spark, tables_dir)))
 
 
 def anomaly_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranked anomaly table of the default selection."""
     joined, scored = _joined(spark, tables_dir)
     return reports.anomaly_table(reports.apply_selection(joined, scored, reports.Selection()))
 
 
 def price_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closes of the default selection with flagged days marked."""
     joined, scored = _joined(spark, tables_dir)
     return reports.price_series(reports.apply_selection(joined, scored, reports.Selection()))
 
@@ -346,14 +365,17 @@ def price_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_quote_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per bar of every valid provider answer."""
     return payloads.flatten_quote_json(read_table(spark, tables_dir, "br_responses"))
 
 
 def tag_ticker_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested ticker beside the echoed symbol and bar count."""
     return payloads.tag_ticker(read_table(spark, tables_dir, "br_responses"))
 
 
 def union_ticker_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars of each requested ticker's latest answer with bars."""
     return payloads.union_ticker_batches(read_table(spark, tables_dir, "br_responses"))
 
 
@@ -361,23 +383,28 @@ def union_ticker_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unpivot_quotes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every wide download in long form."""
     return unpivot_quotes(read_table(spark, tables_dir, "us_panels"))
 
 
 def row_ordinal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """0-based position of each bar in its series."""
     ordered = row_ordinal(_bars(spark, tables_dir))
     return ordered.select("market", "ticker", "date", "close", "ordinal")
 
 
 def lowercase_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """US landings with lower-case column names."""
     return lowercase_columns(read_table(spark, tables_dir, "us_quotes"))
 
 
 def drop_adjusted_close_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brazilian bars without the adjusted close."""
     return drop_adjusted_close(read_table(spark, tables_dir, "br_quotes"))
 
 
 def tag_market_job(spark: SparkSession, tables_dir: str, market: str = "brasil") -> DataFrame:
+    """Brazilian bars with a market label."""
     return tag_market(read_table(spark, tables_dir, "br_quotes"), market)
 
 
@@ -392,26 +419,32 @@ def union_feeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def previous_close_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bar's close beside the previous row's close."""
     return _frame(spark, tables_dir).select(*FEATURE_KEY, "close", "previous_close")
 
 
 def daily_variation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rounded percent change of each bar."""
     return _frame(spark, tables_dir).select(*FEATURE_KEY, "daily_variation_pct")
 
 
 def rolling_mean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of each bar's previous 14 changes."""
     return _frame(spark, tables_dir).select(*FEATURE_KEY, "rolling_avg_variation")
 
 
 def rolling_stddev_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample deviation of each bar's previous 14 changes."""
     return _frame(spark, tables_dir).select(*FEATURE_KEY, "rolling_stddev_variation")
 
 
 def rolling_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-null changes among each bar's previous 14 rows."""
     return _frame(spark, tables_dir).select(*FEATURE_KEY, "rolling_observation")
 
 
 def self_zscore_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each change against the series' previous 14 changes."""
     return _frame(spark, tables_dir).select(*FEATURE_KEY, "self_zscore")
 
 
@@ -425,18 +458,22 @@ def market_day_moments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def peer_mean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leave-one-out mean change of the market that day."""
     return _frame(spark, tables_dir).select(*FEATURE_KEY, "peer_mean")
 
 
 def peer_variance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leave-one-out population variance of the market that day."""
     return _frame(spark, tables_dir).select(*FEATURE_KEY, "peer_variance")
 
 
 def peer_stddev_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leave-one-out population deviation of the market that day."""
     return _frame(spark, tables_dir).select(*FEATURE_KEY, "peer_stddev")
 
 
 def market_zscore_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each change against the other changes of its market that day."""
     return _frame(spark, tables_dir).select(*FEATURE_KEY, "daily_market_zscore")
 
 
