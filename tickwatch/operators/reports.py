@@ -80,14 +80,18 @@ def date_bounds(scored: DataFrame) -> DataFrame:
 def selection_options(scored: DataFrame) -> DataFrame:
     """Per scored market: its sorted tickers, whether it is the default market
     (first in code-point order) and the default date range."""
-    bounds = date_bounds(scored).first()
+    bounds = scored.agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.min("market").alias("first_market"),
+    ).first()
     per_market = (
         scored.select("market", "ticker")
         .distinct()
         .groupBy("market")
         .agg(F.array_sort(F.collect_list("ticker")).alias("tickers"))
     )
-    first_market = scored.agg(F.min("market").alias("m")).first()["m"]
+    first_market = bounds["first_market"]
     return per_market.select(
         "market",
         "tickers",
