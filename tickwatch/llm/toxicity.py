@@ -1,6 +1,7 @@
 """A small convolutional text classifier for toxic language.
 
-Words are hashed twice into two embedding tables; filters over one, two and
+A word's embedding joins those of the hashed word and of its hashed first four
+and six bytes, so that forms of one stem are alike.  Filters over one, two and
 three words run along the text, and the strongest response of each feeds a
 logistic output.  The network is trained in numpy on a bounded sample of the
 labelled documents.  Buckets that no training step moved hold zeros, so words
@@ -22,10 +23,12 @@ from tickwatch.llm.common import with_fields
 
 BUCKETS = 1 << 18
 SIZE = 8
+STEMS = (None, 4, 6)
+WIDE = SIZE * len(STEMS)
 WIDTHS = (1, 2, 3)
 FILTERS = 12
 TRAINING_ROWS = 2_000
-EPOCHS = 6
+TRAINING_STEPS = 12_000
 STEP = 0.1
 BLOCK_WORDS = 1 << 15
 _LETTERS = bytes(
@@ -34,11 +37,13 @@ _LETTERS = bytes(
 
 
 def word_buckets(text: str | None) -> np.ndarray:
-    """A 64-bit-safe pair of buckets for each lower-cased word of letters, as rows."""
+    """The buckets of each lower-cased word of letters, a column for each of ``STEMS``."""
     words = (text or "").encode("utf-8", "replace").translate(_LETTERS).split()
-    crc = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
-    second = (crc * 0x9E3779B1 & 0xFFFFFFFF) >> 14
-    return np.column_stack([crc % (BUCKETS - 1) + 1, second % (BUCKETS - 1) + 1])
+    hashes = [
+        np.fromiter(map(zlib.crc32, [word[:stem] for word in words]), np.int64, len(words))
+        for stem in STEMS
+    ]
+    return np.column_stack(hashes) % (BUCKETS - 1) + 1
 
 
 @dataclass
@@ -55,18 +60,20 @@ class Network:
     def fresh(cls, seed: int = 11) -> "Network":
         random = np.random.default_rng(seed)
         draw = lambda scale, *shape: random.normal(0, scale, shape).astype(np.float32)
-        tables = draw(0.05, 2, BUCKETS, SIZE)
+        tables = draw(0.05, len(STEMS), BUCKETS, SIZE)
         tables[:, 0] = 0
-        filters = [draw(0.3, width, 2 * SIZE, FILTERS) for width in WIDTHS]
+        filters = [draw(0.3, width, WIDE, FILTERS) for width in WIDTHS]
         total = FILTERS * len(WIDTHS)
         return cls(tables, filters, np.zeros(total, np.float32), draw(0.3, total), 0.0)
 
+    def embed(self, buckets: np.ndarray) -> np.ndarray:
+        return np.concatenate([table[own] for table, own in zip(self.tables, buckets.T)], axis=1)
+
     def respond(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The strongest response of each filter, where it is, and the padded words."""
-        padded = np.pad(buckets, ((0, max(WIDTHS) - 1), (0, 0)))
-        words = np.concatenate([self.tables[0, padded[:, 0]], self.tables[1, padded[:, 1]]], axis=1)
+        padded = np.pad(buckets, ((0, max(WIDTHS) - bool(len(buckets))), (0, 0)))
+        words = self.embed(padded)
         count = max(1, len(buckets))
-        words = words if len(words) >= count + 2 else np.pad(words, ((0, count + 2 - len(words)), (0, 0)))
         best, places = [], []
         for width, filters in zip(WIDTHS, self.filters):
             response = sum(words[k : k + count] @ filters[k] for k in range(width))
@@ -96,16 +103,14 @@ class Network:
             part = slope[number * FILTERS : (number + 1) * FILTERS]
             used = np.flatnonzero(part)
             for k in range(width) if len(used) else ():
-                at = places[number, used] + k
-                at = np.minimum(at, len(padded) - 1)
+                rows = padded[places[number, used] + k]
                 filters = self.filters[number][k]
-                rows = [self.tables[half, padded[at, half]] for half in (0, 1)]
-                back = part[used, None] * filters[:, used].T
-                filters[:, used] -= step * (part[used, None] * np.concatenate(rows, axis=1)).T
-                for half in (0, 1):
-                    into = padded[at, half]
-                    np.subtract.at(self.tables[half], into, step * back[:, half * SIZE : (half + 1) * SIZE])
-                    moved[half, into] = True
+                back = step * part[used, None] * filters[:, used].T
+                filters[:, used] -= step * (part[used, None] * self.embed(rows)).T
+                for stem, into in enumerate(rows.T):
+                    change = back[:, stem * SIZE : (stem + 1) * SIZE]
+                    np.subtract.at(self.tables[stem], into, change)
+                    moved[stem, into] = True
         self.tables[:, 0] = 0
 
 
@@ -116,12 +121,13 @@ def sigmoid(logit: float) -> float:
 def train(samples: list[tuple[np.ndarray, int]], toxic_share: float, seed: int = 5) -> Network:
     """Fits a network; ``toxic_share`` is the share in all documents, not in the sample."""
     network = Network.fresh()
-    moved = np.zeros((2, BUCKETS), bool)
+    moved = np.zeros((len(STEMS), BUCKETS), bool)
     random = np.random.default_rng(seed)
-    for epoch in range(EPOCHS):
+    epochs = -(-TRAINING_STEPS // len(samples))
+    for epoch in range(epochs):
         for at in random.permutation(len(samples)):
             buckets, label = samples[at]
-            network.learn(buckets, label, STEP / (1 + epoch), moved)
+            network.learn(buckets, label, STEP * (1 - epoch / epochs), moved)
     network.tables[~moved] = 0
     sampled = np.mean([label for _, label in samples])
     odds = lambda share: np.log(share / (1 - share))
@@ -173,15 +179,14 @@ def score_toxicity(
         .limit(training_rows)
         for label in (0, 1)
     ]
-    schema = "toxic int, lang string, first array<long>, second array<long>"
+    schema = "toxic int, lang string, buckets array<long>"
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [word_buckets(text) for text in batch.column("text").to_pylist()]
-            halves = [pa.array([p[:, h] for p in pairs], pa.list_(pa.int64())) for h in (0, 1)]
+            buckets = [word_buckets(text).ravel() for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic"), batch.column("lang"), *halves],
-                names=["toxic", "lang", "first", "second"],
+                [batch.column("toxic"), batch.column("lang"), pa.array(buckets, pa.list_(pa.int64()))],
+                names=["toxic", "lang", "buckets"],
             )
 
     sample = F.broadcast(chosen[0].union(chosen[1]))  # at most twice ``training_rows`` rows
@@ -193,7 +198,7 @@ def score_toxicity(
         .mapInArrow(hashed, schema)
         .collect()
     )
-    samples = [(np.column_stack([r["first"], r["second"]]).astype(np.int64).reshape(-1, 2), r["toxic"]) for r in rows]
+    samples = [(np.array(r["buckets"], np.int64).reshape(-1, len(STEMS)), r["toxic"]) for r in rows]
     fitted = [s for at, s in enumerate(samples) if at % 4]
     thresholds = {}
     if len({label for _, label in fitted}) == 2:
