@@ -3,8 +3,8 @@
 One hash of every shingle fills all bins of a document's signature; bins left
 empty borrow from a donor bin that a fixed random order names, which keeps the
 estimate unbiased (optimal densification).  Bands of the signature put similar
-documents into common buckets, where each is compared with the bucket's
-smallest document only, so candidate pairs grow with the rows and not with the
+documents into common buckets, where each is compared with the bucket's most
+typical document first, so candidate pairs grow with the rows and not with the
 square of a group.  Buckets that still hold more than one component are then
 settled exactly.  Links are confirmed on the full shingle sets.
 """
@@ -149,13 +149,16 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         signed.join(sets, ["doc_id", "set_id"], "left_semi")
         .select("doc_id", F.explode("bands").alias("bucket"))
     )
-    hubs = (
-        buckets.groupBy("bucket")
-        .agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-        .filter("hub < last")
-        .drop("last")
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    sized = stored(buckets.join(sizes, "bucket"), "sized")
+    # The hub is the member that shares most buckets with most others: the text
+    # the others were copied from, or the one nearest to it.
+    weights = sized.groupBy("doc_id").agg(
+        (F.sum("size") + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)).alias("weight")
     )
-    shared = stored(buckets.join(hubs, "bucket"), "buckets")
+    weighted = sized.join(weights, "doc_id")
+    hubs = weighted.groupBy("bucket").agg(F.max_by("doc_id", "weight").alias("hub"))
+    shared = stored(sized.select("doc_id", "bucket").join(hubs, "bucket"), "buckets")
     compared = stored(
         texts.join(shared.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]),
         "compared",
