@@ -1,22 +1,13 @@
-"""Shared fixtures: one local Spark session and DuckDB views of the tables."""
+"""Shared fixtures: one local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["watchlists", "us_panels", "us_quotes", "br_quotes", "br_responses", "daily_bars"]
-
-
-def data_dir(name: str) -> str:
-    """A table folder beside the scale folders named by TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tickwatch-tests-")
@@ -38,11 +29,3 @@ def spark():
 @pytest.fixture(scope="session")
 def scratch_dir():
     return tempfile.mkdtemp(prefix="tickwatch-scratch-")
-
-
-def duck_for(folder: str):
-    con = duckdb.connect()
-    for table in TABLES:
-        path = os.path.join(folder, f"{table}.parquet")
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -1,14 +1,22 @@
-"""Result comparison for the tests: multisets of rows, floats within a tolerance."""
+"""Test tables and result comparison: multisets of rows, floats within a tolerance."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
+import duckdb
 import pandas as pd
 
 SIGNIFICANT = 10
+TABLES = ["watchlists", "us_panels", "us_quotes", "br_quotes", "br_responses", "daily_bars"]
+
+
+def data_dir(name: str) -> str:
+    """A table folder beside the scale folders named by TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 def _norm(value):
@@ -61,3 +69,11 @@ def assert_same_rows(got: Counter, expected: Counter, limit: int = 5):
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:limit]}; "
         f"{sum(extra.values())} rows extra, e.g. {list(extra)[:limit]}"
     )
+
+
+def duck_for(folder: str):
+    con = duckdb.connect()
+    for table in TABLES:
+        path = os.path.join(folder, f"{table}.parquet")
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
+    return con

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from tickwatch.operators.features import stock_features
 from tickwatch.operators.filters import MODEL_FEATURES, eligible_rows
-from tickwatch.operators.forest import ForestParams, _pool_hash, _uniform_hash, market_sizes, run_forest
+from tickwatch.operators.forest import ForestParams, _uniform_hash, fit_model, forest_sample, market_sizes, run_forest, score_with_model
 from tickwatch.operators.forest_kernels import average_path_length, grow_tree, max_depth_for
 from tickwatch.sources.tables import read_table
 
@@ -26,17 +26,20 @@ def run(spark):
     return rows, run_forest(rows, PARAMS)
 
 
-def test_sample_is_the_smallest_hashes_of_the_pool(spark, run):
-    rows, result = run
-    sizes = market_sizes(rows, PARAMS)
-    pool = rows.join(sizes, "market").where(_pool_hash(PARAMS.seed) < F.col("_pool"))
-    every = pool.select("market", "ticker", "date", "psi").withColumn(
-        "tree", F.explode(F.sequence(F.lit(0), F.lit(PARAMS.trees - 1)))
+def smallest_hashes(rows, params):
+    """Each tree's sample as a plain ranking of all rows of its market."""
+    every = rows.join(market_sizes(rows, params), "market").withColumn(
+        "tree", F.explode(F.sequence(F.lit(0), F.lit(params.trees - 1)))
     )
-    ranked = every.withColumn("_u", _uniform_hash(PARAMS.seed)).withColumn(
+    ranked = every.withColumn("_u", _uniform_hash(params.seed)).withColumn(
         "_r", F.row_number().over(Window.partitionBy("market", "tree").orderBy("_u", "ticker", "date"))
     ).where(F.col("_r") <= F.col("psi"))
-    expected = {tuple(r) for r in ranked.select("market", "tree", "ticker", "date").collect()}
+    return {tuple(r) for r in ranked.select("market", "tree", "ticker", "date").collect()}
+
+
+def test_sample_is_the_smallest_hashes_of_the_market(run):
+    rows, result = run
+    expected = smallest_hashes(rows, PARAMS)
     got = {tuple(r) for r in result.sample.select("market", "tree", "ticker", "date").collect()}
     assert got == expected
 
@@ -75,7 +78,7 @@ def test_scores_equal_naive_traversal(run):
         assert (flags == -1).sum() == math.ceil(0.03 * (len(group) - 1)) or group.raw_score.nunique() < len(group)
 
 
-def test_large_market_pool_keeps_exact_sample_sizes(spark):
+def test_large_market_is_sampled_from_all_its_rows(spark):
     import random
 
     rng = random.Random(21)
@@ -86,12 +89,15 @@ def test_large_market_pool_keeps_exact_sample_sizes(spark):
         ],
         "market string, ticker string, day int, daily_variation_pct double, self_zscore double, daily_market_zscore double",
     ).withColumn("date", F.date_add(F.lit("2020-01-01").cast("date"), F.col("day"))).drop("day")
-    params = ForestParams(trees=50, sample_size=64)
-    sizes = market_sizes(rows, params).first()
-    assert sizes["_pool"] < 1.0
-    from tickwatch.operators.forest import forest_sample
-
-    sample = forest_sample(rows, params).toPandas()
-    counts = sample.groupby("tree").size()
-    assert len(counts) == 50 and (counts == 64).all()
-    assert not sample.duplicated(["tree", "ticker", "date"]).any()
+    params = ForestParams(trees=10, sample_size=64)
+    for oversample in (4.0, 0.5):
+        tight = ForestParams(trees=10, sample_size=64, oversample=oversample)
+        got = {tuple(r) for r in forest_sample(rows, tight).select("market", "tree", "ticker", "date").collect()}
+        assert got == smallest_hashes(rows, params)
+
+
+def test_model_scores_markets_in_groups(run):
+    rows, result = run
+    model = fit_model(rows, PARAMS, node_limit=1)
+    got = {(r.market, r.ticker, r.date): r.anomaly_flag for r in score_with_model(rows, model, PARAMS).collect()}
+    assert got == {(r.market, r.ticker, r.date): r.anomaly_flag for r in result.scored.collect()}

@@ -11,6 +11,7 @@ from tickwatch.functions.dates import epoch_to_date
 from tickwatch.operators.bars import latest_landing_bars, merge_latest, union_feeds
 from tickwatch.operators.filters import EmptySelectionError, lookback_window, require_non_empty
 from tickwatch.operators.reshape import drop_adjusted_close, lowercase_columns, unpivot_quotes
+from tickwatch.plans.bronze import bronze_us_quotes
 from tickwatch.sources.universe import ticker_universe
 
 
@@ -100,3 +101,21 @@ def test_latest_landing_merge_is_order_free(spark):
     first = latest_landing_bars(spark.createDataFrame(rows[2:], schema))
     merged = merge_latest(first, spark.createDataFrame(rows[:2], schema)).collect()
     assert [tuple(r) for r in merged] == [tuple(r) for r in whole]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo", "Asia/Tokyo"])
+def test_last_day_survives_in_any_session_time_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        bar = "struct<open: double, high: double, low: double, close: double, volume: long, adj_close: double>"
+        panels = spark.sql(
+            f"""SELECT 1L AS panel_id, CAST(day AS timestamp) AS date,
+                       CAST(named_struct('open', 1, 'high', 1, 'low', 1, 'close', 1, 'volume', 1, 'adj_close', 1) AS {bar}) AS aaa
+                FROM VALUES ('2024-12-30'), ('2024-12-31') AS days(day)"""
+        )
+        universe = spark.createDataFrame([("eua", "AAA")], "market string, symbol string")
+        days = {str(r.day) for r in bronze_us_quotes(panels, universe).select(F.col("date").cast("date").alias("day")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert days == {"2024-12-30", "2024-12-31"}

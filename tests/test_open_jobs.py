@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from tickwatch.operators.reports import Selection, join_features_scores
 from tickwatch.plans import jobs
 from tickwatch.plans.report import anomaly_report

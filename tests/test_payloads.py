@@ -94,3 +94,22 @@ def test_bronze_fail_mode_names_bad_symbols(spark, responses):
         "CCCC3": "http_status",
         "EEEE3": "no_results",
     }
+
+
+def test_any_single_json_value_is_valid(spark):
+    payloads = ["", "null", "12", '"text"', "[]", '{"results": []} tail', "{", "{}, {}", " {} "]
+    rows = [(i, "X", None, 200, payload) for i, payload in enumerate(payloads)]
+    responses = spark.createDataFrame(
+        rows, "response_id long, ticker string, requested_at timestamp, status int, payload string"
+    )
+    got = {r.response_id: r.reason for r in quarantine_bad_responses(responses).collect()}
+    malformed, empty = "malformed", "no_results"
+    assert list(got.values()) == [malformed, empty, empty, empty, empty, malformed, malformed, malformed, empty]
+
+
+def test_whole_numbers_may_have_a_decimal_point(spark):
+    bar = '{"date": 1704200400.0, "close": 2, "volume": 1.5e3}'
+    payload = '{"results": [{"data": {"historicalDataPrice": [%s]}}]}' % bar
+    responses = spark.createDataFrame([(1, "X", 200, payload)], "response_id long, ticker string, status int, payload string")
+    (row,) = flatten_quote_json(responses).collect()
+    assert (row.date, row.close, row.volume) == (1704200400, 2.0, 1500)

@@ -9,7 +9,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from helpers import assert_same_rows, rows_of, spark_rows
 from tickwatch.sources.payloads import flatten_quote_json, quarantine_bad_responses, tag_ticker
 from tickwatch.sources.tables import read_table
@@ -23,7 +23,7 @@ def _number(value, integer):
     if isinstance(value, float) and math.isnan(value):
         return None
     if integer:
-        return int(value) if isinstance(value, int) else None
+        return int(value) if value == int(value) else None
     return float(value) if isinstance(value, (int, float)) else None
 
 

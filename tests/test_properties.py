@@ -12,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from helpers import assert_same_rows, spark_rows
 from tickwatch.functions.numeric import to_hundredths
 from tickwatch.operators.features import market_day_moments, stock_features, with_peer_stats, with_rolling_stats

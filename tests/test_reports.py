@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from tickwatch.operators import reports
 from tickwatch.operators.features import stock_features
 from tickwatch.operators.filters import eligible_rows

@@ -52,3 +52,19 @@ def test_run_marker_publishes_tables_together(spark, store):
     assert not store.exists("a") and not store.exists("b")
     store.publish_run("v00000000000000000001-run")
     assert store.read("a").count() == 1 and store.read("b").count() == 2
+
+
+def test_large_partition_is_written_by_several_tasks(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/split")
+    rows = spark.range(200_000).select(
+        F.lit("2024-01-02").alias("day"), F.sha2(F.col("id").cast("string"), 256).alias("text")
+    )
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        store.overwrite_partitions("split", rows, ["day"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+    stored = store.read_partitioned("split")
+    assert stored.select(F.input_file_name()).distinct().count() > 1
+    assert stored.distinct().count() == 200_000

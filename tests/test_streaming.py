@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from helpers import assert_same_rows, spark_rows
 from tickwatch.operators.bars import latest_landing_bars
 from tickwatch.operators.features import stock_features

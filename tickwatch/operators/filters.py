@@ -32,6 +32,8 @@ def lookback_window(
     the Parquet scan where the date is a column of the files.
     """
     months = DEFAULT_LOOKBACK_MONTHS if months is None else months
+    # A timestamp's day is the one it is written with, in any session time zone.
+    as_of = as_of.date() if isinstance(as_of, dt.datetime) else as_of
     as_of_col = F.lit(as_of).cast("date")
     day = F.col(date_column).cast("date")
     cutoff = None

@@ -5,17 +5,14 @@ The algorithm is that of Liu, Ting and Zhou, "Isolation Forest" (ICDM 2008):
 the three move features, unscaled.  The work is split so that no step is a
 single-machine job:
 
-1. **Sample** (:func:`forest_sample`).  A seeded hash of (seed, market,
-   ticker, date) admits about ``trees * oversample * psi`` rows into the
-   market's pool (every row of a market smaller than that), one hash per row.
-   Pool rows get, per tree, a hash of (seed, market, tree, ticker, date); a
-   tree's sample is the psi pool rows with the smallest hashes.  A narrow
-   pre-filter keeps only tree hashes below a bound leaving about
-   ``oversample * psi`` rows per tree, so the ranking window sees bounded
-   groups.  Trees left short by the bounds (vanishingly rare) are redrawn
-   over all rows without them, so every tree holds exactly psi rows.  The
-   draw depends only on the seed and the row's key, never on input order or
-   partitioning.
+1. **Sample** (:func:`forest_sample`).  Every row gets, per tree, a seeded hash
+   of (seed, market, tree, ticker, date); a tree's sample is the psi rows of its
+   market with the smallest hashes.  A bound on the hash leaves about
+   ``oversample * psi`` rows per tree before rows are multiplied by trees, so
+   the ranking window sees bounded groups.  For trees left short by the bound
+   (vanishingly rare) it is widened until they are full.  The draw depends only
+   on the seed and the row's key, never on input order, partitioning or the
+   market's size.
 2. **Fit** (:func:`fit_forest`).  ``groupBy(market, tree).applyInPandas`` grows
    the trees in parallel, at most 256 rows each; split randomness comes from
    a hash of (seed, market, tree, node).
@@ -77,56 +74,44 @@ def _uniform(h: F.Column) -> F.Column:
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO_53)
 
 
-def _uniform_hash(seed: int) -> F.Column:
+def _uniform_hash(seed: int, tree: F.Column | None = None) -> F.Column:
     """A uniform draw in [0, 1) keyed on (seed, market, tree, ticker, date)."""
-    return _uniform(
-        F.xxhash64(F.lit(seed), F.col("market"), F.col("tree"), F.col("ticker"), F.col("date"))
-    )
-
-
-def _pool_hash(seed: int) -> F.Column:
-    """A uniform draw in [0, 1) keyed on (seed, market, ticker, date): the
-    row's ticket into its market's sampling pool."""
-    return _uniform(F.xxhash64(F.lit(seed), F.lit(-1), F.col("market"), F.col("ticker"), F.col("date")))
+    tree = F.col("tree") if tree is None else tree
+    return _uniform(F.xxhash64(F.lit(seed), F.col("market"), tree, F.col("ticker"), F.col("date")))
 
 
 def market_sizes(rows: DataFrame, params: ForestParams) -> DataFrame:
-    """Per market: eligible row count ``n``, ``psi`` and the two draw bounds.
-
-    ``_pool`` admits about ``trees * oversample * psi`` rows into the
-    market's pool (all rows of a smaller market); ``_bound`` then keeps about
-    ``oversample * psi`` pool rows per tree before the ranking.
-    """
+    """Per market: eligible row count ``n``, ``psi`` and the draw bound, below
+    which about ``oversample * psi`` hashes of each tree lie."""
     counts = rows.groupBy("market").agg(F.count(F.lit(1)).alias("n"))
     psi = F.least(F.col("n"), F.lit(params.sample_size))
-    pool = F.least(F.lit(1.0), F.lit(params.trees * params.oversample) * psi / F.col("n"))
-    bound = F.least(F.lit(1.0), F.lit(params.oversample) * psi / (F.col("n") * F.col("_pool")))
-    return (
-        counts.withColumn("psi", psi.cast("int"))
-        .withColumn("_pool", pool)
-        .withColumn("_bound", bound)
-        .select("market", "n", "psi", "_pool", "_bound")
-    )
+    bound = F.least(F.lit(1.0), F.lit(params.oversample) * psi / F.col("n"))
+    return counts.select("market", "n", psi.cast("int").alias("psi"), bound.alias("_bound"))
 
 
-def _draw(rows: DataFrame, sizes: DataFrame, params: ForestParams, trees: DataFrame | None):
-    tree_ids = F.explode(F.sequence(F.lit(0), F.lit(params.trees - 1))).alias("tree")
-    pooled = join_small(rows, sizes, "market", small_rows=sizes.count()).where(
-        _pool_hash(params.seed) < F.col("_pool")
+def _draw(
+    rows: DataFrame,
+    sizes: DataFrame,
+    params: ForestParams,
+    widen: float = 1.0,
+    trees: DataFrame | None = None,
+) -> DataFrame:
+    """The psi smallest hashes of each tree (of ``trees``) below the widened bound."""
+    every = F.sequence(F.lit(0), F.lit(params.trees - 1))
+    near = F.filter(every, lambda t: _uniform_hash(params.seed, t) < F.col("_bound") * widen)
+    candidates = join_small(rows, sizes, "market", small_rows=sizes.count()).select(
+        *rows.columns, "psi", F.explode(near).alias("tree")
     )
-    candidates = pooled.select(*rows.columns, "psi", "_bound", tree_ids)
-    candidates = candidates.withColumn("_u", _uniform_hash(params.seed))
-    if trees is None:
-        candidates = candidates.where(F.col("_u") < F.col("_bound"))
-    else:
+    if trees is not None:
         candidates = candidates.join(F.broadcast(trees), ["market", "tree"], "left_semi")
     rank = F.row_number().over(
         Window.partitionBy("market", "tree").orderBy("_u", "ticker", "date")
     )
     return (
-        candidates.withColumn("_rank", rank)
+        candidates.withColumn("_u", _uniform_hash(params.seed))
+        .withColumn("_rank", rank)
         .where(F.col("_rank") <= F.col("psi"))
-        .drop("_rank", "_u", "_bound")
+        .drop("_rank", "_u")
     )
 
 
@@ -141,26 +126,22 @@ def forest_sample(
     rows = rows.select(*KEY, *MODEL_FEATURES)
     if sizes is None:
         sizes = materialize(market_sizes(rows, params))
-    sample = materialize(_draw(rows, sizes, params, trees=None))
-    # One count per (market, tree): a small result, checked on the Spark driver.
-    got = {
-        (r["market"], r["tree"]): r["got"]
-        for r in sample.groupBy("market", "tree").agg(F.count(F.lit(1)).alias("got")).collect()
-    }
-    missing = [
-        (r["market"], tree)
-        for r in sizes.select("market", "psi").collect()
-        for tree in range(params.trees)
-        if got.get((r["market"], tree), 0) < r["psi"]
-    ]
-    if not missing:
-        return sample
-    short = rows.sparkSession.createDataFrame(missing, "market string, tree int")
-    # Short trees are redrawn over every row of their market, without bounds.
-    unbounded = sizes.withColumn("_pool", F.lit(1.0)).withColumn("_bound", F.lit(1.0))
-    redrawn = _draw(rows, unbounded, params, trees=short)
-    kept = sample.join(F.broadcast(short), ["market", "tree"], "left_anti")
-    return materialize(kept.unionByName(redrawn))
+    psi = {r["market"]: r["psi"] for r in sizes.select("market", "psi").collect()}
+    sample = materialize(_draw(rows, sizes, params))
+    widen = 1.0
+    while short := _short_trees(sample, psi, params.trees):
+        widen *= 4
+        trees = rows.sparkSession.createDataFrame(short, "market string, tree int")
+        full = sample.join(F.broadcast(trees), ["market", "tree"], "left_anti")
+        sample = materialize(full.unionByName(_draw(rows, sizes, params, widen, trees)))
+    return sample
+
+
+def _short_trees(sample: DataFrame, psi: dict, trees: int) -> list[tuple[str, int]]:
+    """The (market, tree) pairs with fewer than psi rows, from one count each."""
+    counts = sample.groupBy("market", "tree").agg(F.count(F.lit(1)).alias("got")).collect()
+    got = {(r["market"], r["tree"]): r["got"] for r in counts}
+    return [(m, t) for m, n in psi.items() for t in range(trees) if got.get((m, t), 0) < n]
 
 
 NODE_SCHEMA = T.StructType(
@@ -197,9 +178,6 @@ def fit_forest(sample: DataFrame, params: ForestParams = ForestParams()) -> Data
 
 
 def _collect_forest(nodes: DataFrame, params: ForestParams):
-    count = nodes.count()
-    if count > NODE_ROW_LIMIT:
-        raise ValueError(f"{count} tree nodes exceed the broadcast limit of {NODE_ROW_LIMIT}")
     pdf = nodes.toPandas()
     return forest_kernels.pack_forest(pdf, params.trees)
 
@@ -343,35 +321,32 @@ def run_forest(
 
 @dataclass
 class ForestModel:
-    """A fitted forest kept for scoring new rows: packed trees, sample sizes
-    and the per-market thresholds of the training rows."""
+    """A fitted forest kept for scoring new rows: tree nodes, sample sizes and
+    the per-market thresholds of the training rows, all as tables."""
 
-    forest: dict
-    psi: dict
-    thresholds: dict
+    nodes: DataFrame
+    sizes: DataFrame
+    thresholds: DataFrame
 
 
-def fit_model(rows: DataFrame, params: ForestParams = ForestParams()) -> ForestModel:
+def fit_model(
+    rows: DataFrame, params: ForestParams = ForestParams(), node_limit: int = NODE_ROW_LIMIT
+) -> ForestModel:
     """Fit the per-market forest on ``rows`` and fix its thresholds."""
     rows = ensure_parallel(materialize(rows.select(*KEY, *MODEL_FEATURES)))
     sizes = materialize(market_sizes(rows, params))
-    sample = forest_sample(rows, params, sizes)
-    nodes = materialize(fit_forest(sample, params))
-    forest = _collect_forest(nodes, params)
-    psi = _psi_by_market(sizes)
-    raw = materialize(score_packed(rows, forest, psi))
-    cut = exact_percentiles(raw, "market", "raw_score", params.contamination).collect()
-    return ForestModel(forest=forest, psi=psi, thresholds={r["market"]: r["percentile"] for r in cut})
+    nodes = materialize(fit_forest(forest_sample(rows, params, sizes), params))
+    raw = materialize(raw_scores(rows, nodes, sizes, params, node_limit))
+    cut = exact_percentiles(raw, "market", "raw_score", params.contamination)
+    return ForestModel(nodes=nodes, sizes=sizes, thresholds=materialize(cut))
 
 
-def score_with_model(rows: DataFrame, model: ForestModel) -> DataFrame:
+def score_with_model(
+    rows: DataFrame, model: ForestModel, params: ForestParams = ForestParams()
+) -> DataFrame:
     """Raw score, decision score and flag of new rows under a fitted model."""
-    raw = score_packed(rows.select(*KEY, *MODEL_FEATURES), model.forest, model.psi)
-    spark = rows.sparkSession
-    cuts = spark.createDataFrame(
-        [(m, float(t)) for m, t in sorted(model.thresholds.items())], "market string, percentile double"
-    )
-    scored = raw.join(F.broadcast(cuts), "market").withColumn(
+    raw = raw_scores(rows.select(*KEY, *MODEL_FEATURES), model.nodes, model.sizes, params)
+    scored = join_small(raw, model.thresholds, "market").withColumn(
         "anomaly_score", F.col("raw_score") - F.col("percentile")
-    ).drop("percentile")
-    return with_flags(scored)
+    )
+    return with_flags(scored.drop("percentile"))

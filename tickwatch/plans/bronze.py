@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickwatch.functions.symbols import clean_symbol
 from tickwatch.operators.bars import prices_nan_to_null
@@ -15,12 +14,6 @@ from tickwatch.operators.filters import EmptySelectionError, lookback_window
 from tickwatch.schemas import BAR_FIELDS
 from tickwatch.sources.payloads import parse_responses, parsed_bars
 
-BRONZE_US_COLUMNS = ["date", "ticker", *BAR_FIELDS]
-BRONZE_BR_COLUMNS = [
-    "index", "date", "open", "high", "low", "close", "volume", "adjustedClose", "ticker",
-]
-
-
 class BadResponsesError(ValueError):
     """Raised when the latest answer of one or more symbols is unusable."""
 
@@ -66,7 +59,7 @@ def bronze_us_quotes(
     written.
     """
     if as_of is None:
-        as_of = panels.agg(F.max("date")).first()[0]
+        as_of = panels.agg(F.max("date").cast("date")).first()[0]
     panel_id = latest_panel_id(panels)
     pairs = panel_symbol_columns(panels, universe)
     if panel_id is None or not pairs or as_of is None:
@@ -155,16 +148,3 @@ def bronze_br_quotes(
         F.col("symbol").alias("ticker"),
     )
     return BronzeBrazil(bars=bars, quarantine=quarantine)
-
-
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("response_id", T.LongType()),
-        T.StructField("ticker", T.StringType()),
-        T.StructField("requested_at", T.TimestampType()),
-        T.StructField("status", T.IntegerType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-

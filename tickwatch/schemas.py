@@ -83,38 +83,16 @@ DAILY_BARS = T.StructType(
 # where the provider may send NaN, so numbers are parsed leniently.
 PROVIDER_BAR = T.StructType(
     [
-        T.StructField("date", T.LongType()),
+        T.StructField("date", T.StringType()),
         T.StructField("open", T.DoubleType()),
         T.StructField("high", T.DoubleType()),
         T.StructField("low", T.DoubleType()),
         T.StructField("close", T.DoubleType()),
-        T.StructField("volume", T.LongType()),
+        T.StructField("volume", T.StringType()),
         T.StructField("adjustedClose", T.DoubleType()),
     ]
 )
 
-PROVIDER_RESULT = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("currency", T.StringType()),
-        T.StructField("shortName", T.StringType()),
-        T.StructField(
-            "data",
-            T.StructType(
-                [T.StructField("historicalDataPrice", T.ArrayType(PROVIDER_BAR))]
-            ),
-        ),
-    ]
-)
-
-PROVIDER_PAYLOAD = T.StructType(
-    [
-        T.StructField("results", T.ArrayType(PROVIDER_RESULT)),
-        T.StructField("requestedAt", T.StringType()),
-        T.StructField("took", T.StringType()),
-    ]
-)
-
 STOCK_FEATURES = T.StructType(
     [
         T.StructField("market", T.StringType()),

@@ -49,9 +49,6 @@ _TEXT_ARRAY = T.ArrayType(T.StringType())
 BAR_COLUMNS = ["date", "open", "high", "low", "close", "volume", "adjustedClose"]
 _PRICE_COLUMNS = ["open", "high", "low", "close", "adjustedClose"]
 
-REASONS = ("http_status", "malformed", "no_results", "no_bars")
-
-
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add the parse levels of each answer.
 
@@ -64,11 +61,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """
     top = F.from_json("payload", _TOP, _JSON_OPTIONS)
     parsed = responses.withColumn("_top", top)
-    # A top-level JSON array is valid JSON without an object; the struct
-    # parse marks it corrupt, so it is recognised separately.
-    json_valid = F.col(f"_top.{_CORRUPT}").isNull() | F.json_array_length("payload").isNotNull()
+    # One JSON value, of any type and with nothing after it, makes an array of one.
+    alone = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), _TEXT_ARRAY, _JSON_OPTIONS)
+    json_valid = F.coalesce(F.size(alone) == 1, F.lit(False))
     results_items = F.when(
-        F.col(f"_top.{_CORRUPT}").isNull(),
+        json_valid & F.col(f"_top.{_CORRUPT}").isNull(),
         F.from_json(F.col("_top.results"), _TEXT_ARRAY, _JSON_OPTIONS),
     )
     parsed = parsed.withColumn("json_valid", json_valid).withColumn("results_items", results_items)
@@ -95,11 +92,17 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def whole_number(text) -> F.Column:
+    """A number's text, ``12.0`` and ``1.5e3`` included, as a long; null with a fraction."""
+    number = text.try_cast("decimal(38, 10)")
+    return F.when(number == F.floor(number), number.try_cast("long"))
+
+
 def bar_struct(item) -> F.Column:
     """Parse one bar text against the bar schema, NaN prices becoming null."""
     parsed = F.from_json(item, PROVIDER_BAR, _JSON_OPTIONS)
     fields = [
-        nan_to_null(parsed.getField(c)).alias(c) if c in _PRICE_COLUMNS else parsed.getField(c).alias(c)
+        (nan_to_null if c in _PRICE_COLUMNS else whole_number)(parsed.getField(c)).alias(c)
         for c in BAR_COLUMNS
     ]
     return F.struct(*fields)

@@ -130,24 +130,17 @@ class TableStore:
         name: str,
         df: DataFrame,
         partition_by: list[str],
-        files_per_partition: int = 1,
     ) -> None:
         """Replace exactly the partitions of ``name`` present in ``df``.
 
-        Rows are first hashed on the partition columns (and, with
-        ``files_per_partition`` > 1, on a row hash as well), so each partition
-        is written as that many files instead of one file per task, and a
-        large partition can still be split over several tasks.  ``df`` must
-        not be lazily reading the partitions it replaces; materialise it first
-        (see :func:`tickwatch.session.materialize`).
+        Rows are gathered by partition before the write, and a partition larger
+        than the advisory size is split over several tasks.  ``df`` must not be
+        lazily reading the partitions it replaces; materialise it first (see
+        :func:`tickwatch.session.materialize`).
         """
-        keys = [F.col(c) for c in partition_by]
-        if files_per_partition > 1:
-            spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(files_per_partition))
-            keys.append(spread)
+        gathered = df.hint("rebalance", *[F.col(c) for c in partition_by])
         (
-            df.repartition(*keys)
-            .write.mode("overwrite")
+            gathered.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.location(name))
