@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickwatch.operators.forest import ForestParams, raw_scores, run_forest
-from tickwatch.operators.quantile import exact_percentiles
+from tickwatch.operators.quantile import _fetchable, exact_percentiles
 
 DAY = dt.date(2024, 1, 1)
 SCHEMA = "market string, ticker string, date date, daily_variation_pct double, self_zscore double, daily_market_zscore double"
@@ -156,3 +156,19 @@ def test_null_features_stay_out_and_a_third_market_is_scored(spark):
     scored = run_forest(eligible, ForestParams(trees=10)).scored.toPandas()
     assert set(scored.market) == {"arg"} and len(scored) == 300
     assert (scored.anomaly_flag == -1).sum() == math.ceil(0.03 * 299)
+
+
+def test_percentile_values_of_all_groups_share_one_limit(spark):
+    df = spark.range(6000).select(
+        (F.col("id") % 60).cast("string").alias("market"), F.pmod(F.xxhash64("id"), F.lit(997)).cast("double").alias("v")
+    )
+    got = exact_percentiles(df, "market", "v", 0.03, buckets=8, fetch_limit=150)
+    expected = df.groupBy("market").agg(F.percentile("v", 0.03).alias("p"))
+    rows = got.join(expected, "market").collect()
+    assert len(rows) == 60 and all(abs(r["percentile"] - r["p"]) < 1e-9 for r in rows)
+
+
+def test_fetched_searches_stay_within_the_limit():
+    pending = {(str(g), 0): {"lo": 0.0, "hi": 1.0, "below": 0, "count": 40} for g in range(10)}
+    assert len(_fetchable(pending, 100)) == 2
+    assert _fetchable(pending, 30) == {}

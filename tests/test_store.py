@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tickwatch.plans.jobs import job_store
 from tickwatch.sources.store import TableStore
 
 
@@ -68,3 +69,23 @@ def test_large_partition_is_written_by_several_tasks(spark, scratch_dir):
     stored = store.read_partitioned("split")
     assert stored.select(F.input_file_name()).distinct().count() > 1
     assert stored.distinct().count() == 200_000
+
+
+def test_partition_values_come_back_unchanged(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/names")
+    rows = spark.createDataFrame([("01", 1), ("02", 2), ("", 3), (None, 4)], "market string, n int")
+    stored = store.replace("t", rows, partition_by=["market"])
+    assert stored.schema["market"].dataType.simpleString() == "string"
+    assert {tuple(r) for r in stored.collect()} == {("01", 1), ("02", 2), ("", 3), (None, 4)}
+    assert store.read("t").columns == ["market", "n"]
+
+
+def test_jobs_share_the_configured_store(spark, scratch_dir):
+    spark.conf.set("spark.tickwatch.store.root", f"{scratch_dir}/shared")
+    try:
+        job_store(spark).replace("t", spark.range(3))
+        job_store(spark).replace("t", spark.range(5))
+        assert job_store(spark).read("t").count() == 5
+    finally:
+        spark.conf.unset("spark.tickwatch.store.root")
+    assert not job_store(spark).exists("t")

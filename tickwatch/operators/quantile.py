@@ -7,8 +7,8 @@ pass is one aggregation over the rows (partial aggregation, one small
 shuffle) giving counts per (group, bucket); the bucket holding the wanted
 rank becomes the next search interval.  Once an interval holds few enough
 rows, or a single value, its values are fetched and the rank is read off.
-The Spark driver only ever sees per-bucket summaries and at most ``fetch_limit``
-values per search.
+The Spark driver only ever sees per-bucket summaries and, in each pass, at most
+``fetch_limit`` values of all groups together.
 """
 
 from __future__ import annotations
@@ -44,13 +44,28 @@ def _scoped(values: DataFrame, spark: SparkSession, intervals: list, group_type)
     )
 
 
+def _fetchable(pending: dict, limit: int) -> dict:
+    """The searches with the fewest values left whose intervals together hold
+    at most ``limit`` values."""
+    chosen, intervals, total = {}, set(), 0
+    for key, s in sorted(pending.items(), key=lambda item: item[1]["count"]):
+        interval = (key[0], s["lo"], s["hi"])
+        if interval not in intervals:
+            total += s["count"]
+            if total > limit:
+                break
+            intervals.add(interval)
+        chosen[key] = s
+    return chosen
+
+
 def exact_percentiles(
     df: DataFrame,
     group_col: str,
     value_col: str,
     fraction: float,
     buckets: int = 4096,
-    fetch_limit: int = 200_000,
+    fetch_limit: int = 50_000,
 ) -> DataFrame:
     """Linear-interpolation percentile of ``value_col`` per ``group_col``.
 
@@ -90,14 +105,15 @@ def exact_percentiles(
             if s["lo"] == s["hi"]:
                 found[key] = s["lo"]
                 del pending[key]
-        small = {k: s for k, s in pending.items() if s["count"] <= fetch_limit}
+        small = _fetchable(pending, fetch_limit)
         if small:
             intervals = sorted({(g, s["lo"], s["hi"]) for (g, _), s in small.items()}, key=repr)
+            position = {interval: i for i, interval in enumerate(intervals)}
             fetched: dict = {}
             for r in _scoped(values, spark, intervals, group_type).select("_id", "_v").collect():
                 fetched.setdefault(r["_id"], []).append(r["_v"])
             for (g, k), s in small.items():
-                ordered = sorted(fetched[intervals.index((g, s["lo"], s["hi"]))])
+                ordered = sorted(fetched[position[(g, s["lo"], s["hi"])]])
                 found[(g, k)] = ordered[k - s["below"]]
                 del pending[(g, k)]
         if not pending:
@@ -106,6 +122,7 @@ def exact_percentiles(
         if passes > MAX_PASSES:
             raise RuntimeError("percentile search did not converge")
         intervals = sorted({(g, s["lo"], s["hi"]) for (g, _), s in pending.items()}, key=repr)
+        position = {interval: i for i, interval in enumerate(intervals)}
         scoped = _scoped(values, spark, intervals, group_type)
         width = F.col("_hi") - F.col("_lo")
         bucket = F.least(
@@ -123,7 +140,7 @@ def exact_percentiles(
         for (g, k), s in list(pending.items()):
             rank = k - s["below"]
             seen = 0
-            for _, c, bmin, bmax in sorted(hist[intervals.index((g, s["lo"], s["hi"]))]):
+            for _, c, bmin, bmax in sorted(hist[position[(g, s["lo"], s["hi"])]]):
                 if rank < seen + c:
                     pending[(g, k)] = {
                         "lo": bmin,

@@ -42,22 +42,12 @@ def gold_anomalies(
 def union_scored_markets(
     features: DataFrame, params: ForestParams = ForestParams()
 ) -> DataFrame:
-    """Score each market on its own, then append the results.
+    """The scores of all markets in one table.
 
-    Every step of the forest is keyed by market, so scoring the markets one
-    by one gives exactly the rows of :func:`gold_anomalies`; this form runs
-    them as separate jobs, for markets that are refreshed apart.
+    Every step of the forest is keyed by market, so one run samples, fits and
+    scores each market apart, as separate runs would.
     """
-    markets = [r["market"] for r in features.select("market").distinct().collect()]
-    parts = [
-        gold_anomalies(features.where(F.col("market") == F.lit(m)), params) for m in sorted(markets)
-    ]
-    if not parts:
-        return gold_anomalies(features, params)
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    return gold_anomalies(features, params)
 
 
 def flag_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:

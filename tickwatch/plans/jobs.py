@@ -3,10 +3,10 @@
 Each function takes a SparkSession and the folder holding the Parquet input
 tables (``watchlists``, ``us_panels``, ``us_quotes``, ``br_quotes``,
 ``br_responses``, ``daily_bars``) and returns the job's result as a
-DataFrame.  Jobs that store tables write them into a fresh store under
-``spark.tickwatch.store.root`` (default: a ``tickwatch-store`` folder in the
-session's warehouse directory), one store per call, so calls never see each
-other's tables.
+DataFrame.  Jobs that store tables write them into the store named by
+``spark.tickwatch.store.root``, where each run replaces or updates the tables of
+earlier ones.  Without that setting every call has a fresh store, in a
+``tickwatch-store`` folder of the session's warehouse directory.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from tickwatch.operators import bars as bar_ops
 from tickwatch.operators import features as feature_ops
 from tickwatch.operators import filters
 from tickwatch.operators import reports
-from tickwatch.operators.forest import ForestParams
+from tickwatch.operators.forest import ForestParams, fit_forest, forest_sample
 from tickwatch.operators.reshape import (
     drop_adjusted_close,
     lowercase_columns,
@@ -33,21 +33,23 @@ from tickwatch.plans import bronze as bronze_plans
 from tickwatch.plans import gold as gold_plans
 from tickwatch.plans import refresh as refresh_plans
 from tickwatch.plans.report import anomaly_report
-from tickwatch.session import materialize
+from tickwatch.session import ensure_parallel, materialize
 from tickwatch.sources import payloads
 from tickwatch.sources.store import TableStore, new_version
 from tickwatch.sources.tables import read_table
 from tickwatch.sources.universe import ticker_universe
+from tickwatch.streaming.latest_bars import CURRENT_BARS, upsert_landings
 
 FEATURE_KEY = ["market", "ticker", "date"]
 
 
 def job_store(spark: SparkSession) -> TableStore:
-    """A fresh table store for one job run."""
+    """The configured table store, or a fresh one for this run."""
     root = spark.conf.get("spark.tickwatch.store.root", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tickwatch-store"
-    return TableStore(spark, f"{root.rstrip('/')}/{new_version()}")
+    if root:
+        return TableStore(spark, root)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return TableStore(spark, f"{warehouse}/tickwatch-store/{new_version()}")
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,11 +254,8 @@ def latest_landing_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed US bars merged into one current bar per ticker and day, upserted
     into a stored table partitioned by date."""
     store = job_store(spark)
-    latest = materialize(bar_ops.latest_landing_bars(read_table(spark, tables_dir, "us_quotes")))
-    stored = store.read_partitioned("current_bars")
-    merged = latest if stored is None else materialize(bar_ops.merge_latest(stored, latest))
-    store.overwrite_partitions("current_bars", merged.withColumn("day", F.col("date").cast("date")), ["day"])
-    return store.read_partitioned("current_bars").select(*bar_ops.LANDED_COLUMNS)
+    upsert_landings(store, read_table(spark, tables_dir, "us_quotes"))
+    return store.read_partitioned(CURRENT_BARS).select(*bar_ops.LANDED_COLUMNS)
 
 
 def quarantine_bad_responses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,15 +268,19 @@ def quarantine_bad_responses_job(spark: SparkSession, tables_dir: str) -> DataFr
 # ---------------------------------------------------------------- forest
 
 
+def _sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _eligible(spark, tables_dir).select(*FEATURE_KEY, *filters.MODEL_FEATURES)
+    return forest_sample(ensure_parallel(materialize(rows)))
+
+
 def iforest_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each market's training rows per tree."""
-    run = _forest(spark, tables_dir)
-    return run.sample.select(F.col("market"), F.col("tree").cast("int"), "ticker", "date")
+    return _sample(spark, tables_dir).select("market", F.col("tree").cast("int"), "ticker", "date")
 
 
 def iforest_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Node rows of every market's trees."""
-    return _forest(spark, tables_dir).nodes
+    return fit_forest(_sample(spark, tables_dir))
 
 
 def iforest_raw_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,7 +305,7 @@ def approx_anomaly_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_scored_markets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Markets scored one by one and appended."""
+    """Scores of every market, each by its own forest, in one table."""
     return gold_plans.union_scored_markets(_features(spark, tables_dir))
 
 

@@ -50,6 +50,24 @@ def http_transport(timeout: float = 30.0) -> Callable[[str, dict[str, str]], tup
     return call
 
 
+def request_quotes(
+    tickers,
+    transport: Callable[[str, dict[str, str]], tuple[int, str]],
+    url_template: str,
+    token: str | None = None,
+    history_range: str = "3mo",
+) -> pd.DataFrame:
+    """One request for each of ``tickers``, with the columns of ``PAYLOAD_SCHEMA``."""
+    headers = {"Authorization": f"Bearer {token}"} if token else {}
+    out = []
+    for ticker in tickers:
+        url = url_template.format(symbol=ticker, range=history_range)
+        requested_at = dt.datetime.now(dt.timezone.utc)
+        status, body = transport(url, headers)
+        out.append((ticker, requested_at, int(status), body))
+    return pd.DataFrame(out, columns=["ticker", "requested_at", "status", "payload"])
+
+
 def fetch_quote_payloads(
     universe: DataFrame,
     transport: Callable[[str, dict[str, str]], tuple[int, str]],
@@ -68,16 +86,9 @@ def fetch_quote_payloads(
     symbols = universe.where(F.col("market") == F.lit(market)).select(F.col("symbol").alias("ticker"))
     if partitions:
         symbols = symbols.repartition(partitions, "ticker")
-    headers = {"Authorization": f"Bearer {token}"} if token else {}
 
     def fetch(batches):
         for pdf in batches:
-            out = []
-            for ticker in pdf["ticker"]:
-                url = url_template.format(symbol=ticker, range=history_range)
-                requested_at = dt.datetime.now(dt.timezone.utc)
-                status, body = transport(url, headers)
-                out.append((ticker, requested_at, int(status), body))
-            yield pd.DataFrame(out, columns=["ticker", "requested_at", "status", "payload"])
+            yield request_quotes(pdf["ticker"], transport, url_template, token, history_range)
 
     return symbols.mapInPandas(fetch, PAYLOAD_SCHEMA)

@@ -26,11 +26,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwatch.session import shuffle_partitions
+
 PUBLISHED = "_PUBLISHED"
 # Folder of run markers: one empty file per run whose tables are published together.
 RUNS = "_runs"
 # Marker of a partition-upserted table, created after its first write.
 PARTITIONED = "_PARTITIONED_TABLE"
+# Prefix of the columns that name a replaced table's partition folders.  They are
+# copies: a folder name can't give back every value ("01", or an empty text).
+FOLDER = "folder_of_"
+# Rows up to which a partition upsert isn't worth splitting by size.
+SMALL_WRITE = 100_000
 
 
 def new_version() -> str:
@@ -88,9 +95,10 @@ class TableStore:
     ) -> str:
         """Write ``df`` as an unpublished version of ``name``; returns its path."""
         target = self.location(name, version)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
+        folders = {f"{FOLDER}{c}": F.col(c) for c in partition_by or []}
+        writer = df.withColumns(folders).write.mode("errorifexists")
+        if folders:
+            writer = writer.partitionBy(*folders)
         writer.parquet(target)
         return target
 
@@ -110,7 +118,7 @@ class TableStore:
         self, name: str, df: DataFrame, partition_by: list[str] | None = None
     ) -> DataFrame:
         """Replace the whole content of ``name`` with ``df``; returns the table
-        with the columns in ``df``'s order (partition columns included)."""
+        with the columns in ``df``'s order."""
         version = new_version()
         self.write_version(name, df, version, partition_by)
         self.publish(name, version)
@@ -120,7 +128,8 @@ class TableStore:
         """The current content of ``name``."""
         published = self.versions(name)
         if published:
-            return self.spark.read.parquet(self.location(name, published[-1]))
+            table = self.spark.read.parquet(self.location(name, published[-1]))
+            return table.drop(*[c for c in table.columns if c.startswith(FOLDER)])
         if self._is_partitioned_table(name):
             return self.spark.read.parquet(self.location(name))
         raise FileNotFoundError(f"table {name!r} has no published content in {self.root}")
@@ -134,11 +143,16 @@ class TableStore:
         """Replace exactly the partitions of ``name`` present in ``df``.
 
         Rows are gathered by partition before the write, and a partition larger
-        than the advisory size is split over several tasks.  ``df`` must not be
+        than the advisory size is split over several tasks.  Few rows are spread
+        over all tasks instead, since opening the files takes most of the time
+        then.  ``df`` must not be
         lazily reading the partitions it replaces; materialise it first (see
         :func:`tickwatch.session.materialize`).
         """
-        gathered = df.hint("rebalance", *[F.col(c) for c in partition_by])
+        if df.limit(SMALL_WRITE + 1).count() <= SMALL_WRITE:
+            gathered = df.repartition(shuffle_partitions(self.spark), *partition_by)
+        else:
+            gathered = df.hint("rebalance", *[F.col(c) for c in partition_by])
         (
             gathered.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
