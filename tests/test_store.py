@@ -33,9 +33,9 @@ def test_failed_write_keeps_earlier_content(spark, store):
 
 def test_partition_upsert_is_idempotent(spark, store):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "v int, day string")
-    store.overwrite_partitions("p", df, ["day"])
-    store.overwrite_partitions("p", spark.createDataFrame([(3, "b")], "v int, day string"), ["day"])
-    store.overwrite_partitions("p", spark.createDataFrame([(3, "b")], "v int, day string"), ["day"])
+    store.overwrite_partitions("p", df, "day")
+    store.overwrite_partitions("p", spark.createDataFrame([(3, "b")], "v int, day string"), "day")
+    store.overwrite_partitions("p", spark.createDataFrame([(3, "b")], "v int, day string"), "day")
     got = sorted((r["v"], r["day"]) for r in store.read_partitioned("p").collect())
     assert got == [(1, "a"), (3, "b")]
 
@@ -63,7 +63,7 @@ def test_large_partition_is_written_by_several_tasks(spark, scratch_dir):
     size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
     try:
-        store.overwrite_partitions("split", rows, ["day"])
+        store.overwrite_partitions("split", rows, "day")
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
     stored = store.read_partitioned("split")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import data_dir
@@ -14,7 +16,7 @@ from tickwatch.operators.features import stock_features
 from tickwatch.schemas import DAILY_BARS, US_QUOTES
 from tickwatch.sources.store import TableStore
 from tickwatch.sources.tables import read_table
-from tickwatch.streaming.features import start_stock_features, stream_features
+from tickwatch.streaming.features import start_stock_features, stream_features, update_features
 from tickwatch.streaming.latest_bars import current_bars, start_latest_bars
 
 SMALL = "sf0.001"
@@ -69,3 +71,45 @@ def test_stream_features_resume_after_stop(spark):
     late.write.mode("append").parquet(os.path.join(root, "in"))
     run()  # only the late files are read; their bars land before earlier ones
     assert_same_rows(spark_rows(stream_features(store)), spark_rows(stock_features(bars)))
+
+
+def _made_up_bars(spark):
+    """Sixty days of three series, with prices made up for the test."""
+    rows = [
+        ("eua", ticker, dt.date(2024, 1, 1) + dt.timedelta(days=day), 50.0 + (day * (7 + at)) % 11)
+        for at, ticker in enumerate(["AAA", "BBB", "CCC"])
+        for day in range(60)
+    ]
+    return spark.createDataFrame(rows, "market string, ticker string, date date, close double")
+
+
+def test_late_bar_rewrites_only_the_dates_it_can_change(spark, scratch_dir):
+    bars = _made_up_bars(spark)
+    late = (F.col("ticker") == "BBB") & (F.col("date") == "2024-01-21")
+    store = TableStore(spark, f"{scratch_dir}/late")
+    update_features(store, bars.where(~late))
+    rewritten = update_features(store, bars.where(late))
+    assert rewritten.select("date").distinct().count() <= 16
+    assert_same_rows(spark_rows(stream_features(store)), spark_rows(stock_features(bars)))
+
+
+@pytest.mark.parametrize("stopped_table", ["stream_bars", "stream_features"])
+def test_features_survive_a_stop_before_publishing(spark, scratch_dir, monkeypatch, stopped_table):
+    bars = _made_up_bars(spark)
+    late = F.col("date") >= "2024-02-20"
+    store = TableStore(spark, f"{scratch_dir}/stop-{stopped_table}")
+    update_features(store, bars.where(~late))
+    publish = store.publish
+
+    def stop(name, version):
+        if name == stopped_table:
+            raise InterruptedError
+        publish(name, version)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "publish", stop)
+        with pytest.raises(InterruptedError):
+            update_features(store, bars.where(late))
+    assert_same_rows(spark_rows(stream_features(store)), spark_rows(stock_features(bars.where(~late))))
+    update_features(store, bars.where(late))
+    assert_same_rows(spark_rows(stream_features(store)), spark_rows(stock_features(bars)))

@@ -10,9 +10,10 @@ Two write styles, both plain Spark writes:
   share the run's version and are published together by one run marker.
 - **Partition upsert** (:meth:`TableStore.overwrite_partitions`): a table
   partitioned by a column, where a write replaces exactly the partitions
-  present in the new rows (``partitionOverwriteMode=dynamic``).  Rewriting a
-  partition with the same rows is a no-op in content, which makes batch
-  reruns idempotent.
+  present in the new rows.  They are written beside the old ones and count
+  from their ``_PUBLISHED`` marker on, so a stop at any point loses no row.
+  Rewriting a partition with the same rows is a no-op in content, which makes
+  batch reruns idempotent.
 
 Older versions are kept; removing them is left to a retention job, as the
 store never deletes what it did not create in the same run.
@@ -31,8 +32,8 @@ from tickwatch.session import shuffle_partitions
 PUBLISHED = "_PUBLISHED"
 # Folder of run markers: one empty file per run whose tables are published together.
 RUNS = "_runs"
-# Marker of a partition-upserted table, created after its first write.
-PARTITIONED = "_PARTITIONED_TABLE"
+# Column that names the write a partition came from, in the folders of upserted tables.
+WRITE = "written_in"
 # Prefix of the columns that name a replaced table's partition folders.  They are
 # copies: a folder name can't give back every value ("01", or an empty text).
 FOLDER = "folder_of_"
@@ -81,10 +82,19 @@ class TableStore:
         return sorted(found)
 
     def exists(self, name: str) -> bool:
-        return bool(self.versions(name)) or self._is_partitioned_table(name)
+        return bool(self.versions(name)) or bool(self._current_partitions(name))
 
-    def _is_partitioned_table(self, name: str) -> bool:
-        return self._fs().exists(self._path(name, PARTITIONED))
+    def _current_partitions(self, name: str) -> list[str]:
+        """The folder of each partition's latest published write."""
+        fs = self._fs()
+        markers = fs.globStatus(self._path(name, f"{WRITE}=*", PUBLISHED)) or []
+        current = {}
+        for write in sorted(marker.getPath().getParent().getName() for marker in markers):
+            for status in fs.listStatus(self._path(name, write)):
+                if status.isDirectory():
+                    folder = status.getPath().getName()
+                    current[folder] = f"{self.location(name, write)}/{folder}"
+        return list(current.values())
 
     def write_version(
         self,
@@ -130,43 +140,30 @@ class TableStore:
         if published:
             table = self.spark.read.parquet(self.location(name, published[-1]))
             return table.drop(*[c for c in table.columns if c.startswith(FOLDER)])
-        if self._is_partitioned_table(name):
-            return self.spark.read.parquet(self.location(name))
+        table = self.read_partitioned(name)
+        if table is not None:
+            return table
         raise FileNotFoundError(f"table {name!r} has no published content in {self.root}")
 
-    def overwrite_partitions(
-        self,
-        name: str,
-        df: DataFrame,
-        partition_by: list[str],
-    ) -> None:
+    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: str) -> None:
         """Replace exactly the partitions of ``name`` present in ``df``.
 
         Rows are gathered by partition before the write, and a partition larger
         than the advisory size is split over several tasks.  Few rows are spread
         over all tasks instead, since opening the files takes most of the time
-        then.  ``df`` must not be
-        lazily reading the partitions it replaces; materialise it first (see
-        :func:`tickwatch.session.materialize`).
+        then.
         """
         if df.limit(SMALL_WRITE + 1).count() <= SMALL_WRITE:
-            gathered = df.repartition(shuffle_partitions(self.spark), *partition_by)
+            gathered = df.repartition(shuffle_partitions(self.spark), partition_by)
         else:
-            gathered = df.hint("rebalance", *[F.col(c) for c in partition_by])
-        (
-            gathered.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.location(name))
-        )
-        if not self._is_partitioned_table(name):
-            self._fs().create(self._path(name, PARTITIONED), True).close()
-
-    def read_partitioned(self, name: str, schema=None) -> DataFrame | None:
-        """A partition-upserted table, or None when it was never written."""
-        if not self._is_partitioned_table(name):
+            gathered = df.hint("rebalance", F.col(partition_by))
+        write = f"{WRITE}={new_version()}"
+        gathered.write.partitionBy(partition_by).parquet(self.location(name, write))
+        self.publish(name, write)
+
+    def read_partitioned(self, name: str) -> DataFrame | None:
+        """A partition-upserted table, or None when no row was ever written."""
+        folders = self._current_partitions(name)
+        if not folders:
             return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.location(name))
+        return self.spark.read.option("basePath", self.location(name)).parquet(*folders).drop(WRITE)

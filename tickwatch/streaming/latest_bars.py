@@ -41,7 +41,7 @@ def upsert_landings(store: TableStore, landings: DataFrame, table: str = CURRENT
                 "day", F.col("date").cast("date")
             )
         )
-    store.overwrite_partitions(table, merged.select(*LANDED_COLUMNS, "day"), ["day"])
+    store.overwrite_partitions(table, merged.select(*LANDED_COLUMNS, "day"), "day")
 
 
 def start_latest_bars(
