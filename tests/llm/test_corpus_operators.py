@@ -190,6 +190,22 @@ def test_main_text_leaves_side_matter_out():
     assert main_text(None) == main_text("") == main_text("<script>x</script>") == ""
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<article class="post category-social-media">{}</article>',
+        '<article class="related">{}</article>',
+        '<div id="content" class="no-sidebar">{}</div>',
+        '<div class="sidebar"><main id="menu">{}</main></div>',
+        '<div class="social"><div id="share">{}</div></div>',
+    ],
+)
+def test_names_of_wrappers_dont_hide_the_article(wrapper):
+    text = "<h1>Title</h1><p>" + " ".join(prose(1, 90)) + "</p><p>" + " ".join(prose(2, 80)) + "</p>"
+    page = f'<body><div class="big ads">Buy</div>{wrapper.format(text)}<div id="comments">Nice</div></body>'
+    assert main_text(page) == "\n".join(["Title", " ".join(prose(1, 90)), " ".join(prose(2, 80))])
+
+
 def test_rules_decide_before_the_model(spark):
     rules = {"org/": "allow", "a.org/x/": "block"}
     urls = ["http://B.A.ORG/x/1?q", "https://a.org/y", "http://aorg/x/", "ftp:/none", None, "http://a.org"]

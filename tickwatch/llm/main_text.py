@@ -10,7 +10,6 @@ elements and class names and never count.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -30,14 +29,17 @@ ASIDE = frozenset(
     "form button select textarea dialog".split()
 )
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu".split())
-ASIDE_NAMES = re.compile(
-    r"(^|[\s_-])(ads?|adverts?|advertisement|sponsor(ed)?|promo|banner|sidebar|side-bar|nav|navbar|"
-    r"navigation|menu|breadcrumbs?|footer|masthead|cookies?|consent|notice|popup|modal|newsletter|"
-    r"subscribe|share|sharing|social|related|recommended|comments?|comment-list|disqus|respond)"
-    r"($|[\s_-])",
-    re.IGNORECASE,
+ASIDE_NAMES = frozenset(
+    "ad ads advert adverts advertisement ad-slot ad-container ad-banner ad-wrapper sponsor sponsored promo "
+    "banner sidebar side-bar sidebar-left sidebar-right left-sidebar right-sidebar nav navbar navigation "
+    "main-nav site-nav site-navigation main-navigation post-navigation menu main-menu breadcrumb breadcrumbs "
+    "footer site-footer page-footer masthead site-header cookie cookies cookie-banner cookie-notice "
+    "cookie-consent consent notice popup modal newsletter newsletter-signup subscribe share sharing "
+    "share-buttons social social-share social-links social-media related related-posts related-articles "
+    "recommended comment comments comment-list comments-area disqus disqus-thread respond".split()
 )
 ARTICLES = frozenset(["article", "main"])
+NEVER_ASIDE = ARTICLES | {"html", "body"}
 SMOOTHING = np.exp(-0.5 * (np.arange(-3, 4) / 1.5) ** 2)
 SHARE = 0.8
 
@@ -45,8 +47,12 @@ SHARE = 0.8
 class Lines(HTMLParser):
     """Collects ``(text, tags, path)`` for each block outside side matter."""
 
-    def __init__(self) -> None:
+    def __init__(self, spared: frozenset[int] = frozenset()) -> None:
+        """``spared`` has the numbers of elements whose names don't count."""
         super().__init__(convert_charrefs=True)
+        self.spared = spared
+        self.named: dict[int, int] = {}
+        self.size = 0
         self.lines: list[tuple[str, int, tuple]] = []
         self.open: list[tuple[str, int, bool]] = []
         self.parts: list[str] = []
@@ -73,25 +79,24 @@ class Lines(HTMLParser):
             self.flush()
         if tag in ("p", "li") and self.open and self.open[-1][0] == tag:
             self.close_to(len(self.open) - 1)
-        if tag == "article" and self.aside and not self.in_article and self.count_articles() == 0:
+        if tag in ARTICLES and self.aside and not self.in_article and self.count_articles() == 0:
             self.close_to(0)  # an element before the article was never closed
         named = dict(attrs)
+        self.count += 1
         aside = (
             tag in ASIDE
             or (tag == "header" and not self.in_article)
             or (named.get("role") or "").lower() in ASIDE_ROLES
-            or (
-                tag not in ("html", "body")
-                and any(ASIDE_NAMES.search(named.get(k) or "") for k in ("class", "id"))
-            )
         )
-        self.count += 1
+        if not aside and tag not in NEVER_ASIDE and has_aside_name(named) and self.count not in self.spared:
+            aside = True
+            self.named[self.count] = 0
         self.open.append((tag, self.count, aside))
         self.aside += aside
         self.in_article += tag in ARTICLES
 
     def count_articles(self) -> int:
-        return sum(1 for _, _, path in self.lines if any(tag == "article" for tag, _, _ in path))
+        return sum(1 for _, _, path in self.lines if any(tag in ARTICLES for tag, _, _ in path))
 
     def close_to(self, depth: int) -> None:
         for tag, _, aside in self.open[depth:]:
@@ -111,6 +116,39 @@ class Lines(HTMLParser):
     def handle_data(self, data):
         if not self.aside:
             self.parts.append(data)
+            self.size += len(data.strip())
+            return
+        around = [number for _, number, aside in self.open if aside]
+        if all(number in self.named for number in around):
+            size = len(data.strip())
+            self.size += size
+            for number in around:
+                self.named[number] += size
+
+
+def has_aside_name(attributes: dict[str, str | None]) -> bool:
+    """Whether a whole class name or the id is one that side matter has."""
+    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+    return not ASIDE_NAMES.isdisjoint(names.lower().replace("_", "-").split())
+
+
+def page_lines(html: str) -> list[tuple[str, int, tuple]]:
+    """The lines of a page outside side matter.
+
+    On a page without text in an ``article`` or ``main``, an element that
+    holds half of the text or more isn't side matter, whatever its name.
+    """
+    parser = Lines()
+    parser.feed(html)
+    parser.close()
+    parser.flush()
+    spared = frozenset(n for n, size in parser.named.items() if size and 2 * size >= parser.size)
+    if spared and not parser.count_articles():
+        parser = Lines(spared)
+        parser.feed(html)
+        parser.close()
+        parser.flush()
+    return parser.lines
 
 
 def content_lines(ratios: np.ndarray) -> np.ndarray:
@@ -128,11 +166,7 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
 
 def main_text(html: str | None) -> str:
     """The article's blocks, one a line; empty for a null, empty or textless page."""
-    parser = Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser.flush()
-    lines = parser.lines
+    lines = page_lines(html or "")
     if not lines:
         return ""
     sizes = np.array([len(text) for text, _, _ in lines], float)
