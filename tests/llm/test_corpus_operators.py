@@ -206,6 +206,15 @@ def test_names_of_wrappers_dont_hide_the_article(wrapper):
     assert main_text(page) == "\n".join(["Title", " ".join(prose(1, 90)), " ".join(prose(2, 80))])
 
 
+@pytest.mark.parametrize("block", ["<p>{}</p>", "<div>{}</div>", "<section><p>{}</p></section>"])
+@pytest.mark.parametrize("sizes", [(1000, 180, 2), (2, 180, 1000, 3, 2, 2, 2, 2), (1000,), (150, 2, 2, 2, 2, 2, 2, 90, 1)])
+def test_pages_without_an_article_keep_every_block(block, sizes):
+    texts = ["Title", *[" ".join(prose(k, size)) for k, size in enumerate(sizes)]]
+    blocks = "".join(block.format(text) for text in texts[1:])
+    page = f"<body><nav>Home</nav><div><h1>Title</h1>{blocks}<div class='share'>Mail</div></div><footer>Us</footer></body>"
+    assert main_text(page) == "\n".join(texts)
+
+
 def test_rules_decide_before_the_model(spark):
     rules = {"org/": "allow", "a.org/x/": "block"}
     urls = ["http://B.A.ORG/x/1?q", "https://a.org/y", "http://aorg/x/", "ftp:/none", None, "http://a.org"]

@@ -3,13 +3,14 @@
 The standard library's parser streams events into lines of block text, each
 with the number of tags met on the way.  Ratios of text to tags, smoothed with
 a Gaussian, separate content lines from the rest by a threshold between two
-clusters.  The element that holds the content lines is the article; short
-paragraphs inside it stay.  Menus, adverts and the like are known by their
+clusters.  The smallest container of the content lines is the article, and
+everything inside it stays, short paragraphs too.  Menus, adverts and the like are known by their
 elements and class names and never count.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -40,6 +41,10 @@ ASIDE_NAMES = frozenset(
 )
 ARTICLES = frozenset(["article", "main"])
 NEVER_ASIDE = ARTICLES | {"html", "body"}
+TEXT_PARTS = INLINE | frozenset(
+    "p h1 h2 h3 h4 h5 h6 hgroup header section blockquote pre figure figcaption details summary address "
+    "ul ol li dl dt dd table caption thead tbody tfoot tr th td".split()
+)
 SMOOTHING = np.exp(-0.5 * (np.arange(-3, 4) / 1.5) ** 2)
 SHARE = 0.8
 
@@ -164,6 +169,17 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
     return smooth >= min(limit, smooth.max())
 
 
+def container(paths: list[tuple], content: np.ndarray) -> tuple:
+    """The smallest element around all content lines that isn't itself a part of a text."""
+    chosen = [path for path, is_content in zip(paths, content) if is_content]
+    region = tuple(os.path.commonprefix(chosen))
+    while region and (
+        any(tag in TEXT_PARTS for tag, _, _ in region[-1:]) or all(path == region for path in chosen)
+    ):
+        region = region[:-1]
+    return region
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one a line; empty for a null, empty or textless page."""
     lines = page_lines(html or "")
@@ -180,12 +196,9 @@ def main_text(html: str | None) -> str:
     )
     while region and region[-1][0] not in ARTICLES and any(tag in ARTICLES for tag, _, _ in region):
         region = region[:-1]
-    inside = np.array([path[: len(region)] == region for _, _, path in lines])
     if not region or region[-1][0] not in ARTICLES:
-        chosen = np.flatnonzero(inside & content)
-        inside[: chosen[0]] &= [path[-1:] and path[-1][0] in ("h1", "h2") for _, _, path in lines[: chosen[0]]]
-        inside[chosen[-1] + 1 :] = False
-    return "\n".join(text for (text, _, _), kept in zip(lines, inside) if kept)
+        region = container([path for _, _, path in lines], content)
+    return "\n".join(text for text, _, path in lines if path[: len(region)] == region)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
