@@ -153,6 +153,21 @@ def test_passages_inside_other_lines_are_removed_once(spark):
     assert got[2].text == whole[2][: span.start] + whole[2][span.end :]
 
 
+def test_short_passages_and_lines_are_removed_whole(spark):
+    # Passages of 25 words or more inside other lines, at every place of the search windows.
+    passages = {i: " ".join(prose(i, 25 + i % 30)) for i in range(1, 200)}
+    texts = [(i, f"{' '.join(prose(1000 + i, 30))} {p} {' '.join(prose(2000 + i, 9))}") for i, p in passages.items()]
+    texts += [(1000 + i, f"{' '.join(prose(3000 + i, i % 40))} é {p} è") for i, p in passages.items()]
+    texts += [(5000, "First one\nAll rights reserved\nsecond one"), (5001, "third\n\nall  Rights reserved\nAll rights"), (5002, "again " * 100)]
+    got = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows(texts), TEXTS)).collect()}
+    whole = dict(texts)
+    assert all(not got[i].removed for i in [*passages, 5000])
+    for i, passage in passages.items():
+        assert [whole[1000 + i][s.start : s.end] for s in got[1000 + i].removed] == [passage]
+    assert got[5001].text == "third\n\n\nAll rights"
+    assert got[5002].text.split() == ["again"] * 25
+
+
 def test_benchmark_items_are_found_in_long_documents(spark):
     item, other = prose(1, 30), prose(2, 12)
     changed = [*item[:28], "x", "y"]

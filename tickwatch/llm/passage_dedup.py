@@ -1,10 +1,12 @@
-"""Removes passages that already occurred in an earlier document.
-
-Texts are cut into short units: at line ends and, inside lines, after words
-that a hash picks, so that a passage pasted into the middle of another line
-still gives the same units.  The digests are grouped over the whole corpus;
-the earliest occurrence of each unit stays.  Runs of repeated units are
-removed once they are long enough to be a passage and not a turn of phrase.
+"""Removes passages and lines that already occurred in an earlier document.
+
+A passage is repeated when it has a run of ``least_words`` words or more in
+common with an earlier place, wherever it lies in a line; a shorter line is
+repeated when an earlier line has the same words.  Comparing every run of
+words would shuffle a row for each word of the corpus.  So anchors are
+compared first: of each run's shorter windows the one with the smallest hash,
+which is the same wherever the run occurs.  Only runs around an anchor that
+occurs more than once are then compared themselves, so nothing is missed.
 """
 
 from __future__ import annotations
@@ -17,71 +19,126 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwatch.llm.common import stored, with_fields, word_hashes
+from tickwatch.llm.common import stored, window_hashes, with_fields, word_hashes
 
-UNIT_WORDS = 6
-LONGEST_UNIT = 24
 LEAST_WORDS = 25
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
-_WEIGHTS = np.random.default_rng(1).integers(0, 2**63, LONGEST_UNIT, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def units(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Digests of a text's units, their first words, and all words' byte spans.
+def word_edges(raw: bytes) -> np.ndarray:
+    """First byte and end of every word between ASCII white space."""
+    words = ~_BLANK[np.frombuffer(raw, np.uint8)]
+    return np.flatnonzero(np.diff(words, prepend=False, append=False)).reshape(-1, 2)
 
-    Words are compared without the case of A-Z and the white space around them.
-    """
-    raw = (text or "").encode("utf-8", "replace")
-    hashes = word_hashes(raw.lower().split())
-    if not len(hashes):
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty((0, 2), np.int64)
-    data = np.frombuffer(raw, np.uint8)
-    edges = np.flatnonzero(np.diff(~_BLANK[data], prepend=False, append=False)).reshape(-1, 2)
-    breaks = hashes % np.uint64(UNIT_WORDS) == 0
-    lines = np.searchsorted(edges[:, 0], np.flatnonzero(data == 0x0A))
-    starts = np.zeros(len(hashes) + 1, bool)
-    starts[0] = True
-    starts[1:] = breaks
-    starts[lines] = True
-    firsts = np.flatnonzero(starts[:-1])
-    sizes = np.diff(firsts, append=len(hashes))
-    if sizes.max() > LONGEST_UNIT:
-        firsts = np.concatenate([np.arange(f, f + n, LONGEST_UNIT) for f, n in zip(firsts, sizes)])
-        sizes = np.diff(firsts, append=len(hashes))
-    place = np.arange(len(hashes)) - np.repeat(firsts, sizes)
-    mixed = hashes * _WEIGHTS[place]
-    return np.add.reduceat(mixed ^ (mixed >> np.uint64(31)), firsts), firsts, edges
-
-
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def hashed_words(text: str | None) -> np.ndarray:
+    """A hash of each word, without the case of A-Z."""
+    return word_hashes((text or "").encode("utf-8", "replace").lower().split())
+
+
+def short_lines(text: str | None, hashes: np.ndarray, least_words: int) -> list[tuple[int, int, int]]:
+    """First word, number of words and digest of each line of fewer than ``least_words`` words."""
+    found, first = [], 0
+    for line in (text or "").split("\n"):
+        size = len(line.encode("utf-8", "replace").split())
+        if 0 < size < least_words:
+            found.append((first, size, int(window_hashes(hashes[first : first + size], size).view(np.int64)[0])))
+        first += size
+    return found
+
+
+def _sliding(choose: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """``choose`` (minimum or maximum) over each run of ``size`` values."""
+    done = 1
+    while done < size:
+        step = min(done, size - done)
+        values = choose(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def anchors(hashes: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and digests of windows, one or more in each run of ``least_words`` words."""
+    size = (least_words + 1) // 2
+    count = least_words - size + 1
+    if len(hashes) < least_words:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    windows = window_hashes(hashes, size)
+    least = np.pad(_sliding(np.minimum, windows, count), count - 1)
+    chosen = np.flatnonzero(_sliding(np.maximum, least, count) == windows)
+    return chosen, windows[chosen]
+
+
+def _candidates(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
+    """Places of anchors, and of short lines as negative numbers."""
     for batch in batches:
-        found = [units(text)[0].view(np.int64) for text in batch.column("text").to_pylist()]
+        places, digests = [], []
+        for text in batch.column("text").to_pylist():
+            hashes = hashed_words(text)
+            at, digest = anchors(hashes, least_words)
+            lines = np.array(short_lines(text, hashes, least_words), np.int64).reshape(-1, 3)
+            places.append(np.concatenate([at, ~lines[:, 0]]))
+            digests.append(np.concatenate([digest.view(np.int64), lines[:, 2]]))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "digests"]
+            [
+                batch.column("doc_id"),
+                batch.column("version"),
+                pa.array(places, pa.list_(pa.int64())),
+                pa.array(digests, pa.list_(pa.int64())),
+            ],
+            names=["doc_id", "version", "places", "digests"],
         )
 
 
-def repeated_spans(text: str, repeated: list[int], least_words: int) -> list[tuple[int, int]]:
-    """Code point spans of the runs of ``repeated`` units with enough words."""
-    _, firsts, edges = units(text)
-    words = np.zeros(len(edges) + 2, bool)
-    marked = np.zeros(len(firsts), bool)
-    marked[repeated] = True
-    words[1:-1] = np.repeat(marked, np.diff(firsts, append=len(edges)))
-    runs = np.flatnonzero(np.diff(words)).reshape(-1, 2)
-    runs = runs[runs[:, 1] - runs[:, 0] >= least_words]
+def _runs(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
+    """Each run of words around the ``shared`` anchors, and the ``shared`` lines."""
+    size = (least_words + 1) // 2
+    for batch in batches:
+        rows, found = [], []
+        columns = (batch.column(c).to_pylist() for c in ("text", "shared"))
+        for row, (text, shared) in enumerate(zip(*columns)):
+            hashes, shared = hashed_words(text), np.array(shared, np.int64)
+            runs = window_hashes(hashes, least_words).view(np.int64)
+            around = np.zeros(len(hashes) + 1, np.int64)
+            at = shared[shared >= 0]
+            np.add.at(around, np.maximum(at - (least_words - size), 0), 1)
+            np.add.at(around, at + 1, -1)
+            first = np.flatnonzero(np.cumsum(around)[: len(runs)])
+            found.append(np.column_stack([first, np.full(len(first), least_words), runs[first]]))
+            known = set((~shared[shared < 0]).tolist())
+            if known:
+                lines = [line for line in short_lines(text, hashes, least_words) if line[0] in known]
+                found.append(np.array(lines, np.int64))
+            rows.append(np.full(len(first) + len(known), row))
+        if not rows:
+            continue
+        own, table = pa.array(np.concatenate(rows)), np.concatenate(found)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(own), batch.column("version").take(own)]
+            + [pa.array(np.ascontiguousarray(column)) for column in table.T],
+            names=["doc_id", "version", "at", "words", "digest"],
+        )
+
+
+def repeated_spans(text: str, repeated: list[dict[str, int]]) -> list[tuple[int, int]]:
+    """Code point spans of the words in the ranges ``repeated``, joined where they touch."""
     raw = text.encode("utf-8", "replace")
-    chars = np.cumsum((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80) if len(runs) else None
+    edges = word_edges(raw)
+    change = np.zeros(len(edges) + 1, np.int64)
+    np.add.at(change, [r["start"] for r in repeated], 1)
+    np.add.at(change, [r["end"] for r in repeated], -1)
+    runs = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False)).reshape(-1, 2)
+    chars = np.cumsum((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)
     return [(int(chars[edges[a, 0]]) - 1, int(chars[edges[b - 1, 1] - 1])) for a, b in runs]
 
 
-def _remove(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
+def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     for batch in batches:
         kept, removed = [], []
         for text, repeated in zip(batch.column("text").to_pylist(), batch.column("repeated").to_pylist()):
-            spans = repeated_spans(text, repeated, least_words) if text and repeated else []
+            spans = repeated_spans(text, repeated) if text and repeated else []
             done, parts = 0, []
             for start, end in spans:
                 parts.append(text[done:start])
@@ -95,43 +152,53 @@ def _remove(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.
 
 
 def remove_repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Every row of ``documents`` without the passages that occurred before.
+    """Every row of ``documents`` without the passages and lines that occurred before.
 
     Returns ``doc_id``, ``text`` and ``removed``, the spans taken out as code
     point offsets in the original text, ends exclusive.  Earlier means a
     smaller ``doc_id``, then a smaller position; repeats inside one text count.
     Null and empty texts come back as they are, as do rows without an id; rows
-    repeated with the same id lose the same spans.
+    repeated with the same id and text lose the same spans.
     """
-    texts = documents.select("doc_id", "text")
-    schema = with_fields(texts.select("doc_id"), "digests array<long>")
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    keys = ["doc_id", "version"]
+    searched = texts.filter("doc_id IS NOT NULL").select(*keys, "text")
+    schema = with_fields(searched.select(*keys), "places array<long>, digests array<long>")
     places = stored(
-        texts.filter("doc_id IS NOT NULL")
-        .mapInArrow(_digests, schema)
-        .select("doc_id", F.posexplode("digests").alias("at", "digest")),
-        "units",
+        searched.mapInArrow(partial(_candidates, least_words=least_words), schema)
+        .select(*keys, F.explode(F.arrays_zip("places", "digests")).alias("p"))
+        .select(*keys, F.col("p.places").alias("at"), F.col("p.digests").alias("digest")),
+        "anchors",
+    )
+    common = places.groupBy("digest").count().filter("count > 1").select("digest")
+    shared = (
+        places.join(common, "digest", "left_semi").groupBy(*keys).agg(F.collect_set("at").alias("shared"))
+    )
+    schema = with_fields(searched.select(*keys), "at long, words long, digest long")
+    runs = stored(
+        searched.dropDuplicates(keys)
+        .join(shared, keys)
+        .select(*keys, "text", "shared")
+        .mapInArrow(partial(_runs, least_words=least_words), schema),
+        "runs",
     )
     first = (
-        places.groupBy("digest")
-        .agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"))
+        runs.groupBy("digest")
+        .agg(F.min(F.struct(*keys, "at")).alias("first"), F.count("*").alias("copies"))
         .filter("copies > 1")
-        .select("digest", "first_doc")
-    )
-    again = stored(places.join(first, "digest"), "repeats")
-    # Within its first document, only the first place of a unit is kept.
-    places_there = (
-        again.filter("doc_id = first_doc").groupBy("digest").agg(F.min("at").alias("first_at"))
+        .select("digest", "first")
     )
-    within = (
-        again.filter("doc_id = first_doc").join(places_there, "digest").filter("at > first_at")
+    # Words of the first place stay, also where a later one overlaps it.
+    start = F.expr(
+        "if(doc_id = first.doc_id AND version = first.version, greatest(at, first.at + words), at)"
     )
     repeated = (
-        again.filter("doc_id <> first_doc")
-        .select("doc_id", "at")
-        .union(within.select("doc_id", "at"))
-        .groupBy("doc_id")
-        .agg(F.collect_set("at").alias("repeated"))
+        runs.join(first, "digest")
+        .select(*keys, F.struct(start.alias("start"), (F.col("at") + F.col("words")).alias("end")).alias("range"))
+        .filter("range.start < range.end")
+        .groupBy(*keys)
+        .agg(F.collect_list("range").alias("repeated"))
     )
-    joined = texts.join(repeated, "doc_id", "left").select("doc_id", "text", "repeated")
-    schema = with_fields(texts, "removed array<struct<start: long, end: long>>")
-    return joined.mapInArrow(partial(_remove, least_words=least_words), schema)
+    joined = texts.join(repeated, keys, "left").select("doc_id", "text", "repeated")
+    schema = with_fields(texts.select("doc_id", "text"), "removed array<struct<start: long, end: long>>")
+    return joined.mapInArrow(_remove, schema)
