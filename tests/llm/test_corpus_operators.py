@@ -5,10 +5,12 @@ from __future__ import annotations
 import base64
 import hashlib
 import itertools
+import os
 import random
 import re
 
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from tickwatch.llm import secret_ledger
@@ -17,7 +19,7 @@ from tickwatch.llm.main_text import main_text
 from tickwatch.llm.near_duplicates import near_duplicates
 from tickwatch.llm.passage_dedup import remove_repeated_passages
 from tickwatch.llm.quality_thresholds import judge
-from tickwatch.llm.sequence_packing import pack, packing_plan
+from tickwatch.llm.sequence_packing import END_OF_DOCUMENT, pack, packing_plan, token_ids
 from tickwatch.llm.toxicity import score_toxicity
 from tickwatch.llm.url_filter import judge_urls
 from tickwatch.llm.web_archive import archived_pages, read_archives, write_archives
@@ -124,6 +126,23 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert (pieces.length[1:] == 256).all()
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "a <|endoftext|> b",
+        "<|endoftext|>",
+        "é\n\n<|endoftext|><|endoftext|>  it's",
+        "<|endoftext|",
+        "<|ENDOFTEXT|> <|endoftext|>\n",
+        "plain  text 123",
+    ],
+)
+def test_token_ids_equal_those_of_the_tokenizer_file(text):
+    folder = os.environ["TOKENIZER_DIR"]
+    expected = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode(text).ids
+    assert token_ids(text, f"{folder}/byte_bpe_50k.tiktoken").tolist() == [*expected, END_OF_DOCUMENT]
+
+
 def test_packing_plan_uses_every_piece_once():
     chance = random.Random(3)
     histogram = {length: chance.randrange(1, 50) for length in chance.sample(range(1, 129), 60)}

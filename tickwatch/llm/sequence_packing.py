@@ -27,18 +27,21 @@ from tickwatch.session import shuffle_partitions
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 END_OF_DOCUMENT = 0
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 
 @lru_cache(maxsize=1)
 def _encoding(ranks_file: str) -> tiktoken.Encoding:
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS
+    )
 
 
 def token_ids(text: str | None, ranks_file: str) -> np.ndarray:
-    """The ids of a text, special tokens' strings read as ordinary text, then the end id."""
-    ids = _encoding(ranks_file).encode_ordinary(text or "")
+    """The ids of a text, special tokens' strings read as those tokens, then the end id."""
+    ids = _encoding(ranks_file).encode(text or "", allowed_special="all")
     return np.array([*ids, END_OF_DOCUMENT], "<u4")
 
 
