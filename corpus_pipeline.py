@@ -23,17 +23,39 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     return judge(docs, docs.columns).filter("kept").select("row.*")
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Each document as ``row``, with its ``text`` and a key of its own as ``doc_id``.
+
+    Ids in the data can be null or repeated.  Stored, as the keys would differ
+    when computed again.
+    """
+    keyed = docs.select(
+        F.struct("*").alias("row"), "text", F.monotonically_increasing_id().alias("doc_id")
+    )
+    return stored(keyed, "rows")
+
+
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    dropped = near_duplicates(docs).filter("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each near-duplicate group, one with the smallest id."""
+    rows = with_row_keys(docs)
+    order = F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id"), F.col("doc_id").alias("key"))
+    kept = (
+        near_duplicates(rows)
+        .select("doc_id", "component_id")
+        .join(rows.select("doc_id", order.alias("order")), "doc_id")
+        .groupBy("component_id")
+        .agg(F.min("order").alias("first"))
+        .select(F.col("first.key").alias("doc_id"))
+    )
+    return rows.join(kept, "doc_id", "left_semi").select("row.*")
 
 
 def benchmark_removal(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that contain a benchmark item."""
+    rows = with_row_keys(docs)
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    leaked = contained_items(docs, benchmark).select("doc_id")
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    leaked = contained_items(rows, benchmark).select("doc_id")
+    return rows.join(leaked, "doc_id", "left_anti").select("row.*")
 
 
 def secret_redaction(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

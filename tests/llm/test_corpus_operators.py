@@ -13,6 +13,7 @@ import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
+from corpus_pipeline import benchmark_removal, near_duplicate_removal
 from tickwatch.llm import secret_ledger
 from tickwatch.llm.decontamination import contained_items
 from tickwatch.llm.main_text import main_text
@@ -69,6 +70,20 @@ def test_near_duplicates_of_nothing_and_without_ids(spark):
     assert len(got) == 4 and all(r.kept for r in got)
 
 
+def test_removal_stages_tell_rows_with_equal_or_no_ids_apart(spark, scratch_dir):
+    same, other, item = (" ".join(prose(k, 60)) for k in (1, 2, 3))
+    texts = [(None, same), (7, same), (7, same), (3, same), (7, other), (None, f"{other} x"), (None, item), (7, item)]
+    docs = spark.createDataFrame(rows(texts), TEXTS)
+    left = near_duplicate_removal(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in left.collect() if r.text != item) == sorted([(same, 3), (other, 7)])
+
+    tables = f"{scratch_dir}/tables-{random.random()}"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tables}/benchmark.parquet")
+    clean = benchmark_removal(spark, docs, tables).collect()
+    assert sorted(r.text for r in clean) == sorted(text for _, text in texts if text != item)
+
+
 def test_secrets_and_the_ledger(spark, scratch_dir):
     # Made-up credentials.
     key, digest = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2
