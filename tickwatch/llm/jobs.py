@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.llm import quality_thresholds, secret_ledger
+from tickwatch.llm.collocations import collocations
 from tickwatch.llm.common import work_folder
 from tickwatch.llm.decontamination import contained_items
 from tickwatch.llm.main_text import extract_main_text
 from tickwatch.llm.near_duplicates import near_duplicates
 from tickwatch.llm.passage_dedup import remove_repeated_passages
 from tickwatch.llm.sequence_packing import pack
+from tickwatch.llm.simhash_pivots import simhash_groups
 from tickwatch.llm.toxicity import score_toxicity
 from tickwatch.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tickwatch.llm.web_archive import archived_pages, read_archives, write_archives
@@ -94,3 +96,13 @@ def main_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles are at least 85 % alike."""
     return near_duplicates(_table(spark, tables_dir, "documents"), words=3, percent=85)
+
+
+def collocations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(_table(spark, tables_dir, "documents"))
+
+
+def simhash_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in two bits at most."""
+    return simhash_groups(_table(spark, tables_dir, "documents"))
