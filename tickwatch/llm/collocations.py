@@ -5,8 +5,9 @@ at the end of its piece of text.  Only these longest windows are counted.  A
 ``ROLLUP`` over the window's columns then adds up ever shorter prefixes, which
 are the counts of all phrases, and of single words and all words too.
 
-A phrase is never more frequent than two neighbouring words in it.  So a first
-pass counts word pairs by hash, and windows end before a pair that is too rare.
+A phrase is never more frequent than two or three neighbouring words in it.  So
+pairs, then triples of frequent pairs, are first counted by hash, and a window
+ends before a run that is too rare.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickwatch.llm.common import stored
 
-# Bits of the filter of frequent words and pairs: 8 MB, whatever the corpus.
+# Bits of a filter of frequent runs: 8 MB, whatever the corpus.
 FILTER_BITS = 1 << 26
 FILTER_BLOCK = 1 << 15
 CHUNK_BYTES = 8_000_000
@@ -71,30 +72,47 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array,
         yield closed(lang)
 
 
-def _hashes(lang: str, words: pa.Array, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each token and of each token with the next one."""
+def _frequent(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = hashes & np.uint64(FILTER_BITS - 1)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _mixed(runs: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of runs that the next word extends."""
+    mixed = (runs * _MIX) ^ (words + (runs >> np.uint64(31)))
+    return mixed * _MIX
+
+
+def _runs(lang: str, words: pa.Array, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Which tokens are words, which start a pair, and the hashes of pairs and triples.
+
+    Each array has one element for each token, whatever follows it.
+    """
     seed = xxhash.xxh3_64_intdigest(lang.encode("utf-8", "replace"))
     own = np.fromiter(
         (xxhash.xxh3_64_intdigest(word, seed) for word in words.to_pylist()), np.uint64, len(words)
     )[numbers]
-    pairs = (own[:-1] * _MIX) ^ (own[1:] + (own[:-1] >> np.uint64(31)))
-    return own, pairs * _MIX
+    is_word = numbers != words.index(_BREAK).as_py()
+    pairs = _mixed(own, np.roll(own, -1))
+    return is_word, is_word & np.roll(is_word, -1), pairs, _mixed(pairs, np.roll(own, -2))
+
+
+def _count_hashes(batches: Iterator[pa.RecordBatch], shared_bits) -> Iterator[pa.RecordBatch]:
+    """Hash counts of word pairs, or of triples of pairs that the filter holds."""
+    for chunk in _chunks(batches):
+        _, is_pair, hashes, triples = _runs(*chunk)
+        if shared_bits:
+            is_pair &= _frequent(shared_bits.value, hashes)
+            hashes, is_pair = triples, is_pair & np.roll(is_pair, -1)
+        distinct, counts = np.unique(hashes[is_pair], return_counts=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(distinct.view(np.int64)), pa.array(counts, pa.int64())], names=["hash", "n"]
+        )
 
 
-def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, words, numbers in _chunks(batches):
-        own, pairs = _hashes(lang, words, numbers)
-        is_word = numbers != words.index(_BREAK).as_py()
-        for hashes in (own[is_word], pairs[is_word[:-1] & is_word[1:]]):
-            distinct, counts = np.unique(hashes, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(distinct.view(np.int64)), pa.array(counts, pa.int64())], names=["hash", "n"]
-            )
-
-
-def _frequent_filter(texts: DataFrame, least: int) -> np.ndarray:
-    """Bits set for all words and pairs that occur ``least`` times, and few others."""
-    counted = texts.mapInArrow(_count_hashes, "hash long, n long")
+def _filter_bits(texts: DataFrame, least: int, shared_bits=None) -> np.ndarray:
+    """Bits set for all runs that occur ``least`` times, and few others."""
+    counted = texts.mapInArrow(partial(_count_hashes, shared_bits=shared_bits), "hash long, n long")
     frequent = counted.groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
     bit = F.pmod("hash", F.lit(FILTER_BITS)) + 1
     blocks = (
@@ -109,26 +127,22 @@ def _frequent_filter(texts: DataFrame, least: int) -> np.ndarray:
 
 
 def _count_windows(
-    batches: Iterator[pa.RecordBatch], longest: int, shared_filter
+    batches: Iterator[pa.RecordBatch], longest: int, shared_pairs, shared_triples
 ) -> Iterator[pa.RecordBatch]:
-    bits = shared_filter.value
-
-    def frequent(hashes: np.ndarray) -> np.ndarray:
-        at = hashes & np.uint64(FILTER_BITS - 1)
-        return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
     names = [f"w{k}" for k in range(1, longest + 1)]
     for lang, words, numbers in _chunks(batches):
-        own, pairs = _hashes(lang, words, numbers)
-        is_word = numbers != words.index(_BREAK).as_py()
+        is_word, is_pair, pairs, triples = _runs(lang, words, numbers)
         starts = np.flatnonzero(is_word)
-        follows = np.append(is_word[:-1] & is_word[1:] & frequent(pairs), False)
-        open_ = frequent(own)[starts]
+        goes_on = is_pair & _frequent(shared_pairs.value, pairs)
+        goes_on_after_pair = goes_on & np.roll(goes_on, -1) & _frequent(shared_triples.value, triples)
+        inside = np.ones(len(starts), bool)
         columns = {}
         for lead, name in enumerate(names):
-            at = np.minimum(starts + lead, len(numbers) - 1)
-            columns[name] = pa.array(numbers[at], mask=~open_)
-            open_ = open_ & follows[at]
+            if lead == 1:
+                inside = goes_on[starts]
+            elif lead > 1:
+                inside = inside & goes_on_after_pair[(starts + lead - 2) % len(numbers)]
+            columns[name] = pa.array(numbers[(starts + lead) % len(numbers)], mask=~inside)
         counted = pa.table(columns).group_by(names, use_threads=False).aggregate([([], "count_all")])
         texts = words.cast(pa.string())
         arrays = [texts.take(counted[name].combine_chunks()) for name in names]
@@ -147,11 +161,16 @@ def phrase_counts(documents: DataFrame, longest: int = 5, least: int = 100) -> D
     """
     spark = documents.sparkSession
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    shared_filter = spark.sparkContext.broadcast(_frequent_filter(texts, least))
+    pairs = spark.sparkContext.broadcast(_filter_bits(texts, least))
+    triples = spark.sparkContext.broadcast(_filter_bits(texts, least, pairs))
     names = [f"w{k}" for k in range(1, longest + 1)]
     schema = ", ".join(["lang string", *[f"{name} string" for name in names], "n long"])
-    windows = texts.mapInArrow(
-        partial(_count_windows, longest=longest, shared_filter=shared_filter), schema
+    windows = (
+        texts.mapInArrow(
+            partial(_count_windows, longest=longest, shared_pairs=pairs, shared_triples=triples), schema
+        )
+        .groupBy("lang", *names)
+        .agg(F.sum("n").alias("n"))
     )
     # Each prefix has its length as level; a padded one counts for a shorter phrase.
     level = F.lit(longest) - F.bit_count(F.grouping_id())
