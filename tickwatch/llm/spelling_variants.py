@@ -12,15 +12,23 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.llm.common import stored
 
 END = "$"
-FLUSH_WORDS = 500_000
+FLUSH_WORDS = 200_000
+_ROTATED = pa.schema([("key", pa.string()), ("letter", pa.string()), ("n", pa.int64())])
+_MET = pa.schema(
+    [("word", pa.string()), ("n_near", pa.int64()), ("less_n", pa.int64()), ("best", pa.string())]
+)
 # Latin-1 text to words: letters stay, A-Z are lower-cased, all else separates.
 _LETTERS = bytes(
     c if 0xC0 <= c or chr(c) in "abcdefghijklmnopqrstuvwxyz" else c + 32 if 65 <= c <= 90 else 32
@@ -59,61 +67,85 @@ def word_counts(documents: DataFrame, least_letters: int = 7, least_count: int =
     return counted.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count)
 
 
-def _rotations(word: Column) -> Column:
-    """Every rotation of a word: whole, and without the character before its start.
+def _rotations(words: DataFrame) -> DataFrame:
+    """Every rotation of each word: whole, and without the letter before its start.
 
-    ``drops`` marks rotations that a shorter word may equal.  In a run of equal
-    letters only the first does, so that each pair of words meets once.
+    ``key`` is the rotation and ``letter`` the one left out, empty for whole ones.
     """
-    letter = lambda at: F.substring(word, at, F.lit(1))
-    turned = lambda at, left_out: F.concat(
-        F.substring(word, at + 1, F.length(word)), F.lit(END), F.substring(word, F.lit(1), at - left_out)
-    )
-    whole = F.transform(
-        F.sequence(F.lit(0), F.length(word)),
-        lambda at: F.struct(turned(at, 0).alias("key"), F.lit(True).alias("whole"), F.lit(False).alias("drops")),
-    )
-    edited = F.transform(
-        F.sequence(F.lit(1), F.length(word)),
-        lambda at: F.struct(
-            turned(at, 1).alias("key"),
-            F.lit(False).alias("whole"),
-            ((at == 1) | (letter(at) != letter(at - 1))).alias("drops"),
-        ),
+    start, skipped = F.col("start"), F.col("skipped")
+    places = F.sequence(F.lit(0), 2 * F.length("word"))
+    placed = words.select("word", "n", F.explode(places).alias("place"))
+    whole = F.col("place") <= F.length("word")
+    return placed.select(
+        "word",
+        "n",
+        F.when(whole, F.col("place")).otherwise(F.col("place") - F.length("word")).alias("start"),
+        F.when(whole, 0).otherwise(1).alias("skipped"),
+    ).select(
+        F.concat(
+            F.substring("word", start + 1, F.length("word")),
+            F.lit(END),
+            F.substring("word", F.lit(1), start - skipped),
+        ).alias("key"),
+        F.substring("word", start, skipped).alias("letter"),
+        "n",
     )
-    return F.concat(whole, edited)
+
+
+def _meetings(key: str, members: list[tuple[str, int]]) -> Iterator[tuple[str, int, int, str]]:
+    """For each word of a rotation: its near words there, and the most frequent one.
+
+    ``members`` are (left-out letter, count).  A word that repeats the letter
+    before has the same shorter word under an earlier rotation, where they meet.
+    """
+    behind, before = key.split(END)
+    ranked = sorted((-n, before + letter + behind, letter) for letter, n in members)
+    apart = {"", before[-1:]} if before else {""}
+    apart_here = sum(letter in apart for _, _, letter in ranked) == 2
+    for _, word, letter in ranked:
+        strangers = apart if apart_here and letter in apart else {letter}
+        near = len(ranked) - len(strangers)
+        if near:
+            less_n, best, _ = next(other for other in ranked if other[2] not in strangers)
+            yield word, near, less_n, best
+
+
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Near words of each group of equal keys, in rows sorted by key."""
+    held = None
+    for batch in chain(batches, [None]):
+        rows = pa.Table.from_batches([b for b in (held, batch) if b is not None], _ROTATED)
+        rows = rows.combine_chunks()
+        keys = rows["key"].combine_chunks()
+        if not len(keys):
+            continue
+        same = pc.equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)
+        # The last group may go on in the next batch.
+        breaks = np.flatnonzero(~same)
+        end = len(keys) if batch is None else int(breaks[-1]) + 1 if len(breaks) else 0
+        held = rows.slice(end).to_batches()[0] if end < len(keys) else None
+        shared = np.append(same, False) | np.append(False, same)
+        shared[end:] = False
+        grouped = rows.filter(pa.array(shared)).to_pydict()
+        triples = zip(grouped["key"], grouped["letter"], grouped["n"])
+        found = [
+            meeting
+            for key, group in groupby(triples, key=itemgetter(0))
+            for meeting in _meetings(key, [member[1:] for member in group])
+        ]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], schema=_MET)
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """``word``, ``n_near`` and ``best`` for each meeting of words one edit apart.
+    """``word``, ``n_near``, ``less_n`` and ``best`` for each meeting of near words.
 
     A word comes once for every rotation that it shares: ``n_near`` is the
-    number of near words there and ``best`` the most frequent of them, as
-    (minus its count, word).
+    number of near words there, ``best`` the most frequent of them and
+    ``less_n`` minus its count.
     """
-    rotated = words.select("word", "n", F.explode(_rotations(F.col("word"))).alias("r"))
-    member = F.struct(
-        (-F.col("n")).alias("less_n"), "word", F.col("r.whole").alias("whole"), F.col("r.drops").alias("drops")
-    )
-    met = rotated.groupBy("r.key").agg(F.collect_list(member).alias("group")).filter("size(group) > 1")
-    alike = lambda x, y: (x["word"] != y["word"]) & F.when(x["whole"], y["drops"]).when(
-        y["whole"], x["drops"]
-    ).otherwise(True)
-    others = F.transform(
-        "group",
-        lambda x: F.struct(x["word"].alias("word"), F.filter("group", lambda y: alike(x, y)).alias("near")),
-    )
-    return (
-        met.select(F.explode(others).alias("m"))
-        .filter("size(m.near) > 0")
-        .select(
-            "m.word",
-            F.size("m.near").cast("long").alias("n_near"),
-            F.array_min(
-                F.transform("m.near", lambda y: F.struct(y["less_n"].alias("less_n"), y["word"].alias("word")))
-            ).alias("best"),
-        )
-    )
+    sorted_keys = _rotations(words).repartition("key").sortWithinPartitions("key")
+    return sorted_keys.mapInArrow(_scan, "word string, n_near long, less_n long, best string")
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -145,10 +177,14 @@ def spelling_variants(words: DataFrame, times: int = 10) -> DataFrame:
     ``$``.
     """
     words = stored(words.filter("word IS NOT NULL").select("word", "n"), "words")
-    alone = words.select("word", "n", F.lit(0).cast("long").alias("n_near"), F.lit(None).alias("best"))
-    met = near_words(words).select("word", F.lit(None).cast("long").alias("n"), "n_near", "best")
+    met = near_words(words).select(
+        "word", F.lit(None).cast("long").alias("n"), "n_near", F.struct("less_n", "best").alias("best")
+    )
+    alone = words.select(
+        "word", "n", F.lit(0).cast("long").alias("n_near"), F.lit(None).cast(met.schema["best"].dataType).alias("best")
+    )
     near = (
-        met.unionByName(alone.withColumn("best", F.col("best").cast(met.schema["best"].dataType)))
+        alone.union(met)
         .groupBy("word")
         .agg(F.max("n").alias("n"), F.sum("n_near").alias("n_near"), F.min("best").alias("best"))
     )
@@ -156,7 +192,7 @@ def spelling_variants(words: DataFrame, times: int = 10) -> DataFrame:
     judged = stored(
         near.select(
             "word",
-            F.when(has_form, F.col("best.word")).alias("form"),
+            F.when(has_form, F.col("best.best")).alias("form"),
             "n",
             "n_near",
             F.when(has_form, -F.col("best.less_n")).alias("form_n"),
