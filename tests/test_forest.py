@@ -6,11 +6,13 @@ import datetime as dt
 import math
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tickwatch.operators import forest, forest_kernels
 from tickwatch.operators.forest import ForestParams, raw_scores, run_forest
-from tickwatch.operators.quantile import _fetchable, exact_percentiles
+from tickwatch.operators.quantile import exact_percentiles
 
 DAY = dt.date(2024, 1, 1)
 SCHEMA = "market string, ticker string, date date, daily_variation_pct double, self_zscore double, daily_market_zscore double"
@@ -34,7 +36,7 @@ def test_exact_percentile_matches_pandas_with_refinement(spark):
     rng = random.Random(7)
     values = [rng.random() ** 3 for _ in range(5000)] + [0.5] * 300
     df = spark.createDataFrame([("m", v) for v in values], "market string, v double")
-    got = exact_percentiles(df, "market", "v", 0.03, buckets=8, fetch_limit=100).collect()[0]
+    got = exact_percentiles(df, "market", "v", 0.03, buckets=8, list_limit=100).collect()[0]
     s = sorted(values)
     h = 0.03 * (len(s) - 1)
     lo = math.floor(h)
@@ -102,19 +104,39 @@ def test_hundred_distinct_scores_give_three_flags(spark):
         assert (scored.anomaly_flag == -1).sum() == 3
 
 
-def test_scoring_in_market_groups_changes_nothing(spark):
+@pytest.mark.parametrize("rows_beside_trees", [200_000, 60])
+def test_scoring_beside_the_trees_changes_nothing(spark, monkeypatch, rows_beside_trees):
+    monkeypatch.setattr(forest, "ROWS_BESIDE_TREES", rows_beside_trees)
     rng = random.Random(13)
-    a = _rows(spark, [(rng.random(), rng.random(), rng.random()) for _ in range(300)], "eua")
-    b = _rows(spark, [(rng.random(), rng.random(), rng.random()) for _ in range(200)], "brasil")
-    run = run_forest(a.unionByName(b), ForestParams(trees=5))
-    rows = a.unionByName(b)
-    whole = raw_scores(rows, run.nodes, run.sizes, ForestParams(trees=5)).toPandas()
-    grouped = raw_scores(rows, run.nodes, run.sizes, ForestParams(trees=5), node_limit=1).toPandas()
-    merged = whole.merge(grouped, on=["market", "ticker", "date"])
-    assert len(merged) == 500
+    rows = _rows(spark, [(rng.random(), rng.random(), rng.random()) for _ in range(300)], "eua")
+    for k in range(40):
+        points = [(rng.random(), rng.random(), rng.random()) for _ in range(k + 1)]
+        rows = rows.unionByName(_rows(spark, points, f"market {k}"))
+    rows = rows.withColumn("row", F.lit("extra"))
+    run = run_forest(rows, ForestParams(trees=5))
+    whole = raw_scores(rows, run.nodes, ForestParams(trees=5)).toPandas()
+    beside = raw_scores(rows, run.nodes, ForestParams(trees=5), node_limit=1).toPandas()
+    merged = whole.merge(beside, on=["market", "ticker", "date"])
+    assert len(merged) == len(whole) == len(beside) == 300 + 820
     assert (merged.raw_score_x == merged.raw_score_y).all()
 
 
+def test_one_market_of_trees_is_held_at_a_time(monkeypatch):
+    held = []
+    pack = forest_kernels.pack_market
+    monkeypatch.setattr(forest_kernels, "pack_market", lambda n, t: held.append(len(n)) or pack(n, t))
+    leaf = {"tree": 0, "node": 0, "feature": -1, "threshold": 0.0, "path": 0.0, "size": 1}
+    row = {"a": 1.0}
+    groups = [
+        [{"market": f"m{k}", "group": 0, "node": leaf, "row": None}]
+        + [{"market": f"m{k}", "group": 0, "node": None, "row": row}] * 3
+        for k in range(50)
+    ]
+    table = pa.Table.from_pylist([r for group in groups for r in group])
+    got = list(forest_kernels.score_sorted(table.to_batches(max_chunksize=7), ["a"], 1))
+    assert sum(len(b) for b in got) == 150 and held == [1] * 50
+
+
 def test_flag_changes_lists_exactly_the_changed_rows(spark):
     from tickwatch.plans.gold import flag_changes
 
@@ -158,17 +180,11 @@ def test_null_features_stay_out_and_a_third_market_is_scored(spark):
     assert (scored.anomaly_flag == -1).sum() == math.ceil(0.03 * 299)
 
 
-def test_percentile_values_of_all_groups_share_one_limit(spark):
+def test_percentiles_of_many_groups(spark):
     df = spark.range(6000).select(
         (F.col("id") % 60).cast("string").alias("market"), F.pmod(F.xxhash64("id"), F.lit(997)).cast("double").alias("v")
     )
-    got = exact_percentiles(df, "market", "v", 0.03, buckets=8, fetch_limit=150)
+    got = exact_percentiles(df, "market", "v", 0.03, buckets=8, list_limit=150)
     expected = df.groupBy("market").agg(F.percentile("v", 0.03).alias("p"))
     rows = got.join(expected, "market").collect()
     assert len(rows) == 60 and all(abs(r["percentile"] - r["p"]) < 1e-9 for r in rows)
-
-
-def test_fetched_searches_stay_within_the_limit():
-    pending = {(str(g), 0): {"lo": 0.0, "hi": 1.0, "below": 0, "count": 40} for g in range(10)}
-    assert len(_fetchable(pending, 100)) == 2
-    assert _fetchable(pending, 30) == {}

@@ -112,7 +112,7 @@ def test_exact_percentile_equals_numpy(spark, values, fraction):
     from tickwatch.operators.quantile import exact_percentiles
 
     df = spark.createDataFrame([("m", float(v)) for v in values], "market string, v double")
-    got = exact_percentiles(df, "market", "v", fraction, buckets=4, fetch_limit=8).first()["percentile"]
+    got = exact_percentiles(df, "market", "v", fraction, buckets=4, list_limit=8).first()["percentile"]
     expected = float(np.percentile(np.array(values, dtype=float), fraction * 100, method="linear"))
     assert math.isclose(got, expected, rel_tol=0, abs_tol=1e-12)
 

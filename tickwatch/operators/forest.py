@@ -16,10 +16,10 @@ single-machine job:
 2. **Fit** (:func:`fit_forest`).  ``groupBy(market, tree).applyInPandas`` grows
    the trees in parallel, at most 256 rows each; split randomness comes from
    a hash of (seed, market, tree, node).
-3. **Score** (:func:`raw_scores`).  The node rows (at most 511 per tree) are
-   collected after a size check, packed into arrays and broadcast; a
-   ``mapInPandas`` pass scores every row with vectorised traversal and no
-   shuffle.
+3. **Score** (:func:`raw_scores`).  The node rows (at most 511 per tree) of a few
+   markets are packed into arrays and broadcast, and rows are scored where they
+   are.  Beyond a limit, trees and rows are sorted by market into the same tasks,
+   which hold the trees of one market at a time.
 4. **Threshold** (:func:`decision_scores`).  The market's 3rd percentile of
    raw scores, exact by distributed selection (:mod:`quantile`) or
    approximate with ``percentile_approx``; the per-market thresholds join
@@ -38,7 +38,6 @@ from tickwatch.operators import forest_kernels
 from tickwatch.operators.filters import MODEL_FEATURES
 from tickwatch.operators.quantile import exact_percentiles
 from tickwatch.session import (
-    BROADCAST_ROW_LIMIT,
     ensure_parallel,
     join_small,
     materialize,
@@ -53,8 +52,10 @@ except (ImportError, AttributeError, ValueError):
     pass
 
 KEY = ["market", "ticker", "date"]
-# Upper bound of node rows collected to the Spark driver in one piece.
-NODE_ROW_LIMIT = 5_000_000
+# Node rows up to which all trees are broadcast: some twenty markets.
+NODE_ROW_LIMIT = 1_000_000
+# Rows of a market scored beside one copy of its trees.
+ROWS_BESIDE_TREES = 200_000
 _TWO_53 = float(2**53)
 
 
@@ -74,7 +75,7 @@ def _uniform(h: F.Column) -> F.Column:
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO_53)
 
 
-def _uniform_hash(seed: int, tree: F.Column | None = None) -> F.Column:
+def uniform_hash(seed: int, tree: F.Column | None = None) -> F.Column:
     """A uniform draw in [0, 1) keyed on (seed, market, tree, ticker, date)."""
     tree = F.col("tree") if tree is None else tree
     return _uniform(F.xxhash64(F.lit(seed), F.col("market"), tree, F.col("ticker"), F.col("date")))
@@ -98,17 +99,17 @@ def _draw(
 ) -> DataFrame:
     """The psi smallest hashes of each tree (of ``trees``) below the widened bound."""
     every = F.sequence(F.lit(0), F.lit(params.trees - 1))
-    near = F.filter(every, lambda t: _uniform_hash(params.seed, t) < F.col("_bound") * widen)
+    near = F.filter(every, lambda t: uniform_hash(params.seed, t) < F.col("_bound") * widen)
     candidates = join_small(rows, sizes, "market", small_rows=sizes.count()).select(
         *rows.columns, "psi", F.explode(near).alias("tree")
     )
     if trees is not None:
-        candidates = candidates.join(F.broadcast(trees), ["market", "tree"], "left_semi")
+        candidates = candidates.join(trees, ["market", "tree"], "left_semi")
     rank = F.row_number().over(
         Window.partitionBy("market", "tree").orderBy("_u", "ticker", "date")
     )
     return (
-        candidates.withColumn("_u", _uniform_hash(params.seed))
+        candidates.withColumn("_u", uniform_hash(params.seed))
         .withColumn("_rank", rank)
         .where(F.col("_rank") <= F.col("psi"))
         .drop("_rank", "_u")
@@ -126,22 +127,25 @@ def forest_sample(
     rows = rows.select(*KEY, *MODEL_FEATURES)
     if sizes is None:
         sizes = materialize(market_sizes(rows, params))
-    psi = {r["market"]: r["psi"] for r in sizes.select("market", "psi").collect()}
     sample = materialize(_draw(rows, sizes, params))
     widen = 1.0
-    while short := _short_trees(sample, psi, params.trees):
+    while not (short := _short_trees(sample, sizes, params.trees)).isEmpty():
         widen *= 4
-        trees = rows.sparkSession.createDataFrame(short, "market string, tree int")
-        full = sample.join(F.broadcast(trees), ["market", "tree"], "left_anti")
-        sample = materialize(full.unionByName(_draw(rows, sizes, params, widen, trees)))
+        short = materialize(short)
+        full = sample.join(short, ["market", "tree"], "left_anti")
+        sample = materialize(full.unionByName(_draw(rows, sizes, params, widen, short)))
     return sample
 
 
-def _short_trees(sample: DataFrame, psi: dict, trees: int) -> list[tuple[str, int]]:
-    """The (market, tree) pairs with fewer than psi rows, from one count each."""
-    counts = sample.groupBy("market", "tree").agg(F.count(F.lit(1)).alias("got")).collect()
-    got = {(r["market"], r["tree"]): r["got"] for r in counts}
-    return [(m, t) for m, n in psi.items() for t in range(trees) if got.get((m, t), 0) < n]
+def _short_trees(sample: DataFrame, sizes: DataFrame, trees: int) -> DataFrame:
+    """The (market, tree) pairs whose sample has fewer than psi rows."""
+    every = sizes.select("market", "psi", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+    got = sample.groupBy("market", "tree").agg(F.count(F.lit(1)).alias("_got"))
+    return (
+        every.join(got, ["market", "tree"], "left")
+        .where(F.coalesce("_got", F.lit(0)) < F.col("psi"))
+        .select("market", "tree")
+    )
 
 
 NODE_SCHEMA = T.StructType(
@@ -177,89 +181,74 @@ def fit_forest(sample: DataFrame, params: ForestParams = ForestParams()) -> Data
     return spread.groupBy("market", "tree").applyInPandas(fit, NODE_SCHEMA)
 
 
-def _collect_forest(nodes: DataFrame, params: ForestParams):
-    pdf = nodes.toPandas()
-    return forest_kernels.pack_forest(pdf, params.trees)
+def _with_raw_score(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("raw_score", T.DoubleType())])
 
 
-def _market_groups(nodes: DataFrame, limit: int) -> list[list[str]]:
-    """Markets grouped so that each group's node rows fit one broadcast.
-
-    A market has at most trees * 511 nodes, so every group fits unless the
-    limit is set below one market's forest.
-    """
-    counts = sorted(
-        (r["market"], r["n"])
-        for r in nodes.groupBy("market").agg(F.count(F.lit(1)).alias("n")).collect()
-    )
-    groups: list[list[str]] = []
-    current: list[str] = []
-    size = 0
-    for market, n in counts:
-        if current and size + n > limit:
-            groups.append(current)
-            current, size = [], 0
-        current.append(market)
-        size += n
-    if current:
-        groups.append(current)
-    return groups
-
-
-def score_packed(rows: DataFrame, forest: dict, psi: dict) -> DataFrame:
-    """Add ``raw_score`` using an already packed forest (per-market arrays).
-
-    The forest travels as one broadcast variable and rows are scored where
-    they are, with no shuffle.  Rows of markets the forest does not know are
-    left out.
-    """
-    spark = rows.sparkSession
+def _score_in_place(rows: DataFrame, nodes: DataFrame, trees: int) -> DataFrame:
+    """Score rows where they are, with every market's trees in one broadcast."""
+    forest = forest_kernels.pack_forest(nodes.toPandas(), trees)
     rows = rows.where(F.col("market").isin(sorted(forest)))
-    shared = spark.sparkContext.broadcast((forest, psi))
+    shared = rows.sparkSession.sparkContext.broadcast(forest)
     features = list(MODEL_FEATURES)
 
     def score(batches):
-        forest_by_market, psi_by_market = shared.value
-        return forest_kernels.score_batches(batches, forest_by_market, psi_by_market, features)
+        return forest_kernels.score_batches(batches, shared.value, features)
+
+    return rows.mapInPandas(score, _with_raw_score(rows.schema))
+
 
-    schema = T.StructType(
-        [f for f in rows.schema.fields] + [T.StructField("raw_score", T.DoubleType())]
+def _score_beside_trees(rows: DataFrame, nodes: DataFrame, trees: int) -> DataFrame:
+    """Score rows in tasks that read a market's trees first, then its rows.
+
+    A market with many rows is dealt to several such groups, each with a copy
+    of the trees.  A task holds the trees of one market at a time.
+    """
+    groups = rows.groupBy("market").agg(F.ceil(F.count(F.lit(1)) / ROWS_BESIDE_TREES).alias("_groups"))
+    groups = materialize(groups)
+    columns = [F.col(f"`{c}`") for c in rows.columns]
+    dealt = join_small(rows.select("market", F.struct(*columns).alias("row")), groups, "market").select(
+        "market",
+        F.pmod(F.xxhash64("row.ticker", "row.date"), F.col("_groups")).alias("group"),
+        F.lit(None).cast(nodes.drop("market").schema).alias("node"),
+        "row",
+    )
+    copies = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_groups") - 1))
+    copied = join_small(nodes, groups, "market").select(
+        "market",
+        copies.alias("group"),
+        F.struct(*nodes.drop("market").columns).alias("node"),
+        F.lit(None).cast(rows.schema).alias("row"),
+    )
+    partitions = shuffle_partitions(rows.sparkSession)
+    together = (
+        copied.union(dealt)
+        .repartition(partitions, "market", "group")
+        .sortWithinPartitions("market", "group", F.col("row").isNotNull())
     )
-    return rows.mapInPandas(score, schema)
+    features = list(MODEL_FEATURES)
 
+    def score(batches):
+        return forest_kernels.score_sorted(batches, features, trees)
 
-def _psi_by_market(sizes: DataFrame) -> dict:
-    psi_rows = sizes.select("market", "psi").collect()
-    if len(psi_rows) > BROADCAST_ROW_LIMIT:
-        raise ValueError("too many markets to broadcast their sample sizes")
-    return {r["market"]: int(r["psi"]) for r in psi_rows}
+    return together.mapInArrow(score, _with_raw_score(rows.schema))
 
 
 def raw_scores(
     rows: DataFrame,
     nodes: DataFrame,
-    sizes: DataFrame,
     params: ForestParams = ForestParams(),
     node_limit: int = NODE_ROW_LIMIT,
 ) -> DataFrame:
     """Add ``raw_score`` (-1 <= score < 0, lower is more anomalous) to each row.
 
-    ``nodes`` is the fitted forest and ``sizes`` the per-market ``psi``.  The
-    forests are broadcast in groups of markets whose node rows fit the
-    broadcast limit; with many markets each group scores its own rows.
+    ``nodes`` is the fitted forest.  Rows of markets it doesn't know are left
+    out.  Its trees are broadcast while they have at most ``node_limit`` nodes;
+    more of them meet the rows of their market in a shuffle.
     """
-    psi = _psi_by_market(sizes)
-    parts = []
-    for markets in _market_groups(nodes, node_limit):
-        group_nodes = nodes.where(F.col("market").isin(markets))
-        forest = _collect_forest(group_nodes, params)
-        parts.append(score_packed(rows.where(F.col("market").isin(markets)), forest, psi))
-    if not parts:
-        return score_packed(rows.where(F.lit(False)), {}, psi)
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    if nodes.limit(node_limit + 1).count() <= node_limit:
+        return _score_in_place(rows, nodes, params.trees)
+    return _score_beside_trees(rows, nodes, params.trees)
 
 
 def decision_scores(
@@ -314,18 +303,17 @@ def run_forest(
     sizes = materialize(market_sizes(rows, params))
     sample = forest_sample(rows, params, sizes)
     nodes = materialize(fit_forest(sample, params))
-    raw = materialize(raw_scores(rows, nodes, sizes, params))
+    raw = materialize(raw_scores(rows, nodes, params))
     scored = with_flags(decision_scores(raw, params, exact=exact))
     return ForestRun(sample=sample, nodes=nodes, sizes=sizes, scored=scored)
 
 
 @dataclass
 class ForestModel:
-    """A fitted forest kept for scoring new rows: tree nodes, sample sizes and
-    the per-market thresholds of the training rows, all as tables."""
+    """A fitted forest kept for scoring new rows: tree nodes and the per-market
+    thresholds of the training rows, both as tables."""
 
     nodes: DataFrame
-    sizes: DataFrame
     thresholds: DataFrame
 
 
@@ -336,16 +324,16 @@ def fit_model(
     rows = ensure_parallel(materialize(rows.select(*KEY, *MODEL_FEATURES)))
     sizes = materialize(market_sizes(rows, params))
     nodes = materialize(fit_forest(forest_sample(rows, params, sizes), params))
-    raw = materialize(raw_scores(rows, nodes, sizes, params, node_limit))
+    raw = materialize(raw_scores(rows, nodes, params, node_limit))
     cut = exact_percentiles(raw, "market", "raw_score", params.contamination)
-    return ForestModel(nodes=nodes, sizes=sizes, thresholds=materialize(cut))
+    return ForestModel(nodes=nodes, thresholds=materialize(cut))
 
 
 def score_with_model(
     rows: DataFrame, model: ForestModel, params: ForestParams = ForestParams()
 ) -> DataFrame:
     """Raw score, decision score and flag of new rows under a fitted model."""
-    raw = raw_scores(rows.select(*KEY, *MODEL_FEATURES), model.nodes, model.sizes, params)
+    raw = raw_scores(rows.select(*KEY, *MODEL_FEATURES), model.nodes, params)
     scored = join_small(raw, model.thresholds, "market").withColumn(
         "anomaly_score", F.col("raw_score") - F.col("percentile")
     )

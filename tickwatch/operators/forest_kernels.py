@@ -1,6 +1,6 @@
 """NumPy kernels of the isolation forest, run inside Spark tasks.
 
-This module imports only NumPy and pandas and is shipped to Python workers
+This module imports only NumPy, pandas and Arrow and is shipped to Python workers
 by value, so executors need no install of the package.  Trees use heap
 numbering: the children of node ``i`` are ``2i + 1`` (values <= threshold)
 and ``2i + 2``.  A node row holds ``feature`` (-1 for a leaf), ``threshold``
@@ -14,6 +14,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 EULER_GAMMA = 0.5772156649
 
@@ -89,24 +90,26 @@ def fit_group(pdf: pd.DataFrame, seed: int, features: list[str]) -> pd.DataFrame
     return out[columns]
 
 
-def pack_forest(nodes: pd.DataFrame, trees: int) -> dict[str, dict[str, np.ndarray]]:
-    """Node rows of every market to dense per-market arrays (trees x slots)."""
-    packed: dict[str, dict[str, np.ndarray]] = {}
-    for market, group in nodes.groupby("market", sort=True):
-        slots = int(group["node"].max()) + 1
-        feature = np.full((trees, slots), -1, dtype=np.int16)
-        threshold = np.zeros((trees, slots), dtype=np.float64)
-        path = np.zeros((trees, slots), dtype=np.float64)
-        t = group["tree"].to_numpy(dtype=np.int64)
-        n = group["node"].to_numpy(dtype=np.int64)
-        feature[t, n] = group["feature"].to_numpy(dtype=np.int16)
-        threshold[t, n] = group["threshold"].to_numpy(dtype=np.float64)
-        path[t, n] = group["path"].to_numpy(dtype=np.float64)
-        packed[str(market)] = {"feature": feature, "threshold": threshold, "path": path}
-    return packed
-
-
-def mean_path_lengths(x: np.ndarray, forest: dict[str, np.ndarray]) -> np.ndarray:
+def pack_market(nodes: pd.DataFrame, trees: int) -> dict:
+    """One market's node rows as dense arrays (trees x slots), with its ``psi``."""
+    slots = int(nodes["node"].max()) + 1
+    feature = np.full((trees, slots), -1, dtype=np.int16)
+    threshold = np.zeros((trees, slots), dtype=np.float64)
+    path = np.zeros((trees, slots), dtype=np.float64)
+    at = nodes["tree"].to_numpy(dtype=np.int64), nodes["node"].to_numpy(dtype=np.int64)
+    feature[at] = nodes["feature"].to_numpy(dtype=np.int16)
+    threshold[at] = nodes["threshold"].to_numpy(dtype=np.float64)
+    path[at] = nodes["path"].to_numpy(dtype=np.float64)
+    # A tree's first node holds its whole sample.
+    return {"feature": feature, "threshold": threshold, "path": path, "psi": int(nodes["size"].max())}
+
+
+def pack_forest(nodes: pd.DataFrame, trees: int) -> dict[str, dict]:
+    """The packed trees of every market."""
+    return {str(m): pack_market(group, trees) for m, group in nodes.groupby("market", sort=True)}
+
+
+def mean_path_lengths(x: np.ndarray, forest: dict) -> np.ndarray:
     """Mean over trees of depth + c(leaf size) for each row of ``x``."""
     feature, threshold, path = forest["feature"], forest["threshold"], forest["path"]
     trees = feature.shape[0]
@@ -136,7 +139,7 @@ def raw_scores(mean_h: np.ndarray, psi: int) -> np.ndarray:
     return -np.power(2.0, -mean_h / average_path_length(psi))
 
 
-def score_batches(batches, forest_by_market, psi_by_market, features):
+def score_batches(batches, forest_by_market, features):
     """``mapInPandas`` body: add ``raw_score`` to every row of every batch."""
     for pdf in batches:
         if pdf.empty:
@@ -148,5 +151,38 @@ def score_batches(batches, forest_by_market, psi_by_market, features):
             mask = markets == market
             x = pdf.loc[mask, features].to_numpy(dtype=np.float64)
             forest = forest_by_market[str(market)]
-            out[mask] = raw_scores(mean_path_lengths(x, forest), psi_by_market[str(market)])
+            out[mask] = raw_scores(mean_path_lengths(x, forest), forest["psi"])
         yield pdf.assign(raw_score=out)
+
+
+def score_sorted(batches, features, trees):
+    """``mapInArrow`` body: rows scored with the trees that come just before them.
+
+    Each group of equal ``market`` and ``group`` has tree nodes in ``node``,
+    followed by rows in ``row``.  Groups without trees give nothing.
+    """
+    current, nodes, forest = None, [], None
+    for batch in batches:
+        market, group = batch.column("market").to_pylist(), batch.column("group").to_pylist()
+        keys = list(zip(market, group))
+        is_row = batch.column("row").is_valid().to_numpy(zero_copy_only=False)
+        starts = [k for k in range(len(keys)) if k == 0 or keys[k] != keys[k - 1]]
+        for start, end in zip(starts, [*starts[1:], len(keys)]):
+            if keys[start] != current:
+                current, nodes, forest = keys[start], [], None
+            first_row = start + int((~is_row[start:end]).sum())
+            if first_row > start:
+                part = batch.column("node").slice(start, first_row - start)
+                nodes.append(pa.RecordBatch.from_struct_array(part).to_pandas())
+            if first_row == end:
+                continue
+            if nodes:
+                forest, nodes = pack_market(pd.concat(nodes), trees), []
+            if forest is None:
+                continue
+            rows = pa.RecordBatch.from_struct_array(batch.column("row").slice(first_row, end - first_row))
+            x = np.column_stack([rows.column(c).to_numpy(zero_copy_only=False) for c in features])
+            scores = raw_scores(mean_path_lengths(x, forest), forest["psi"])
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns, pa.array(scores)], names=[*rows.schema.names, "raw_score"]
+            )

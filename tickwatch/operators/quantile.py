@@ -5,58 +5,45 @@ single task, which fails for a group holding a large share of all rows.  This
 module selects the order statistics instead, by histogram refinement: each
 pass is one aggregation over the rows (partial aggregation, one small
 shuffle) giving counts per (group, bucket); the bucket holding the wanted
-rank becomes the next search interval.  Once an interval holds few enough
-rows, or a single value, its values are fetched and the rank is read off.
-The Spark driver only ever sees per-bucket summaries and, in each pass, at most
-``fetch_limit`` values of all groups together.
+rank becomes the next search interval.  An interval that holds few values has
+them listed, and the rank is read off.  The search state is a table with at most
+two rows for each group, so the number of groups isn't bounded by the Spark driver.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tickwatch.session import BROADCAST_ROW_LIMIT
+from tickwatch.session import join_small, materialize
 
-MAX_PASSES = 64
+_SEARCH = ["_g", "_rank", "_part", "_lo", "_hi", "_below", "_count"]
 
 
-def _intervals_frame(spark: SparkSession, intervals: list, group_type) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("_id", T.IntegerType()),
-            T.StructField("_g", group_type),
-            T.StructField("_lo", T.DoubleType()),
-            T.StructField("_hi", T.DoubleType()),
-        ]
-    )
-    rows = [(i, g, float(lo), float(hi)) for i, (g, lo, hi) in enumerate(intervals)]
-    return spark.createDataFrame(rows, schema)
+def _within(values: DataFrame, searches: DataFrame, rows: int) -> DataFrame:
+    """The values inside each search interval of their group; ``searches`` has up to ``rows``."""
+    inside = F.col("_v").between(F.col("_lo"), F.col("_hi"))
+    return join_small(values, searches, "_g", small_rows=rows).where(inside)
 
 
-def _scoped(values: DataFrame, spark: SparkSession, intervals: list, group_type) -> DataFrame:
-    frame = _intervals_frame(spark, intervals, group_type)
-    return values.join(F.broadcast(frame), "_g").where(
-        F.col("_v").between(F.col("_lo"), F.col("_hi"))
+def _narrowed(values: DataFrame, searches: DataFrame, rows: int, buckets: int) -> DataFrame:
+    """Each search continued in the bucket of its interval that holds its rank."""
+    share = (F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))
+    bucket = F.least(F.floor(share * buckets).cast("int"), F.lit(buckets - 1))
+    counts = (
+        _within(values, searches, rows)
+        .groupBy("_g", "_rank", "_part", "_below", bucket.alias("_bucket"))
+        .agg(F.count(F.lit(1)).alias("_count"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    )
+    # A search has at most ``buckets`` rows here.
+    running = F.sum("_count").over(Window.partitionBy("_g", "_rank").orderBy("_bucket"))
+    end = F.col("_below") + F.col("_running")
+    return (
+        counts.withColumn("_running", running)
+        .where((F.col("_rank") < end) & (F.col("_rank") >= end - F.col("_count")))
+        .withColumn("_below", end - F.col("_count"))
+        .select(*_SEARCH)
     )
-
-
-def _fetchable(pending: dict, limit: int) -> dict:
-    """The searches with the fewest values left whose intervals together hold
-    at most ``limit`` values."""
-    chosen, intervals, total = {}, set(), 0
-    for key, s in sorted(pending.items(), key=lambda item: item[1]["count"]):
-        interval = (key[0], s["lo"], s["hi"])
-        if interval not in intervals:
-            total += s["count"]
-            if total > limit:
-                break
-            intervals.add(interval)
-        chosen[key] = s
-    return chosen
 
 
 def exact_percentiles(
@@ -65,7 +52,7 @@ def exact_percentiles(
     value_col: str,
     fraction: float,
     buckets: int = 4096,
-    fetch_limit: int = 50_000,
+    list_limit: int = 1000,
 ) -> DataFrame:
     """Linear-interpolation percentile of ``value_col`` per ``group_col``.
 
@@ -73,89 +60,40 @@ def exact_percentiles(
     the result is s_floor(h) + (h - floor(h)) * (s_ceil(h) - s_floor(h)), the
     definition of ``F.percentile``.  Null values are ignored.  Returns
     ``group_col, percentile``.  ``df`` is scanned once per pass, so callers
-    pass a materialised frame.
+    pass a materialised frame.  A search lists its values once its interval
+    holds at most ``list_limit`` of them.
     """
-    spark = df.sparkSession
-    group_type = df.schema[group_col].dataType
     values = df.select(
         F.col(group_col).alias("_g"), F.col(value_col).cast("double").alias("_v")
     ).where(F.col("_v").isNotNull())
-    stats = (
+    place = F.lit(fraction) * (F.col("_count") - 1)
+    ranks = F.array_distinct(F.array(F.floor(place), F.ceil(place)))
+    searches = materialize(
         values.groupBy("_g")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-        .collect()
+        .agg(F.count(F.lit(1)).alias("_count"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+        .withColumn("_part", place - F.floor(place))
+        .withColumn("_below", F.lit(0).cast("long"))
+        .withColumn("_rank", F.explode(ranks))
+        .select(*_SEARCH)
     )
-    if len(stats) > BROADCAST_ROW_LIMIT:
-        raise ValueError("too many groups for a per-group percentile search")
-
-    plan: dict = {}
-    pending: dict = {}
-    for row in stats:
-        n = int(row["n"])
-        h = fraction * (n - 1)
-        k0, k1 = int(math.floor(h)), int(math.ceil(h))
-        plan[row["_g"]] = (k0, k1, h - k0)
-        for k in {k0, k1}:
-            pending[(row["_g"], k)] = {"lo": row["lo"], "hi": row["hi"], "below": 0, "count": n}
-
-    found: dict = {}
-    passes = 0
-    while pending:
-        for key, s in list(pending.items()):
-            if s["lo"] == s["hi"]:
-                found[key] = s["lo"]
-                del pending[key]
-        small = _fetchable(pending, fetch_limit)
-        if small:
-            intervals = sorted({(g, s["lo"], s["hi"]) for (g, _), s in small.items()}, key=repr)
-            position = {interval: i for i, interval in enumerate(intervals)}
-            fetched: dict = {}
-            for r in _scoped(values, spark, intervals, group_type).select("_id", "_v").collect():
-                fetched.setdefault(r["_id"], []).append(r["_v"])
-            for (g, k), s in small.items():
-                ordered = sorted(fetched[position[(g, s["lo"], s["hi"])]])
-                found[(g, k)] = ordered[k - s["below"]]
-                del pending[(g, k)]
-        if not pending:
-            break
-        passes += 1
-        if passes > MAX_PASSES:
-            raise RuntimeError("percentile search did not converge")
-        intervals = sorted({(g, s["lo"], s["hi"]) for (g, _), s in pending.items()}, key=repr)
-        position = {interval: i for i, interval in enumerate(intervals)}
-        scoped = _scoped(values, spark, intervals, group_type)
-        width = F.col("_hi") - F.col("_lo")
-        bucket = F.least(
-            F.floor((F.col("_v") - F.col("_lo")) / width * buckets).cast("int"),
-            F.lit(buckets - 1),
-        )
-        hist: dict = {}
-        for r in (
-            scoped.withColumn("_b", bucket)
-            .groupBy("_id", "_b")
-            .agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("bmin"), F.max("_v").alias("bmax"))
-            .collect()
-        ):
-            hist.setdefault(r["_id"], []).append((r["_b"], r["c"], r["bmin"], r["bmax"]))
-        for (g, k), s in list(pending.items()):
-            rank = k - s["below"]
-            seen = 0
-            for _, c, bmin, bmax in sorted(hist[position[(g, s["lo"], s["hi"])]]):
-                if rank < seen + c:
-                    pending[(g, k)] = {
-                        "lo": bmin,
-                        "hi": bmax,
-                        "below": s["below"] + seen,
-                        "count": c,
-                    }
-                    break
-                seen += c
-
-    rows = []
-    for g, (k0, k1, frac) in plan.items():
-        s0, s1 = found[(g, k0)], found[(g, k1)]
-        rows.append((g, float(s0 + frac * (s1 - s0))))
-    schema = T.StructType(
-        [T.StructField(group_col, group_type), T.StructField("percentile", T.DoubleType())]
+    one_value = F.col("_lo") == F.col("_hi")
+    wide = ~one_value & (F.col("_count") > list_limit)
+    rows = searches.count()
+    while not searches.where(wide).isEmpty():
+        narrowed = _narrowed(values, searches.where(wide), rows, buckets)
+        searches = materialize(searches.where(~wide).unionByName(narrowed))
+
+    listed = (
+        _within(values, searches.where(~one_value), rows)
+        .groupBy("_g", "_rank", "_part", "_below")
+        .agg(F.sort_array(F.collect_list("_v")).alias("_values"))
+        .select("_g", "_part", F.get("_values", (F.col("_rank") - F.col("_below")).cast("int")).alias("_s"))
+    )
+    low, high = F.min("_s"), F.max("_s")
+    return (
+        searches.where(one_value)
+        .select("_g", "_part", F.col("_lo").alias("_s"))
+        .unionByName(listed)
+        .groupBy(F.col("_g").alias(group_col))
+        .agg((low + F.max("_part") * (high - low)).alias("percentile"))
     )
-    return spark.createDataFrame(rows, schema)
