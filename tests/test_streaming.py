@@ -13,11 +13,14 @@ from helpers import data_dir
 from helpers import assert_same_rows, spark_rows
 from tickwatch.operators.bars import latest_landing_bars
 from tickwatch.operators.features import stock_features
+from tickwatch.operators.filters import eligible_rows
+from tickwatch.operators.forest import ForestParams, fit_model
 from tickwatch.schemas import DAILY_BARS, US_QUOTES
 from tickwatch.sources.store import TableStore
 from tickwatch.sources.tables import read_table
 from tickwatch.streaming.features import start_stock_features, stream_features, update_features
 from tickwatch.streaming.latest_bars import current_bars, start_latest_bars
+from tickwatch.streaming.scores import stream_scores, update_scores
 
 SMALL = "sf0.001"
 
@@ -113,3 +116,25 @@ def test_features_survive_a_stop_before_publishing(spark, scratch_dir, monkeypat
     assert_same_rows(spark_rows(stream_features(store)), spark_rows(stock_features(bars.where(~late))))
     update_features(store, bars.where(late))
     assert_same_rows(spark_rows(stream_features(store)), spark_rows(stock_features(bars)))
+
+
+def test_scores_of_rows_that_can_no_longer_be_scored_are_removed(spark, scratch_dir):
+    bars = _made_up_bars(spark)
+    model = fit_model(eligible_rows(stock_features(bars)), ForestParams(trees=5))
+    store = TableStore(spark, f"{scratch_dir}/stale-scores")
+    update_scores(store, bars, model)
+    before = stream_scores(store).count()
+    # Late bars without a close keep the rows after them out of the model.
+    late = spark.createDataFrame(
+        [("eua", t, dt.date(2024, 1, 1) + dt.timedelta(days=20), None) for t in ("AAA", "BBB", "CCC")],
+        "market string, ticker string, date date, close double",
+    )
+    known = bars.where("date <> '2024-01-21'")
+    store = TableStore(spark, f"{scratch_dir}/stale-scores-late")
+    update_scores(store, known, model)
+    assert stream_scores(store).count() > 0
+    update_scores(store, late, model)
+    eligible = eligible_rows(stock_features(known.unionByName(late)))
+    key = ["market", "ticker", "date"]
+    assert eligible.count() < before
+    assert_same_rows(spark_rows(stream_scores(store), key), spark_rows(eligible, key))

@@ -12,7 +12,6 @@ from tickwatch.functions.symbols import (
     clean_symbol,
     column_name_to_symbol,
     symbol_column_key,
-    symbol_to_column_name,
 )
 
 __all__ = [
@@ -25,7 +24,6 @@ __all__ = [
     "round_half_away",
     "safe_divide",
     "symbol_column_key",
-    "symbol_to_column_name",
     "timestamp_to_date",
     "to_hundredths",
 ]

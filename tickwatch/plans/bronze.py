@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwatch.functions.symbols import clean_symbol
+from tickwatch.functions.symbols import clean_symbol, symbol_column_key
 from tickwatch.operators.bars import prices_nan_to_null
 from tickwatch.operators.filters import EmptySelectionError, lookback_window
 from tickwatch.schemas import BAR_FIELDS
@@ -37,9 +37,7 @@ def panel_symbol_columns(panels: DataFrame, universe: DataFrame, market: str = "
     columns = [c for c in panels.columns if c not in ("panel_id", "date")]
     names = spark.createDataFrame([(c,) for c in columns], "column string")
     symbols = universe.where(F.col("market") == F.lit(market)).select("symbol")
-    keyed = symbols.withColumn(
-        "column", F.replace(F.lower(F.col("symbol")), F.lit("-"), F.lit("_"))
-    )
+    keyed = symbols.withColumn("column", symbol_column_key("symbol"))
     matched = keyed.join(F.broadcast(names), "column", "inner").select("symbol", "column")
     return sorted((r["symbol"], r["column"]) for r in matched.collect())
 

@@ -21,6 +21,8 @@ from tickwatch.operators import bars as bar_ops
 from tickwatch.operators import features as feature_ops
 from tickwatch.operators import filters
 from tickwatch.operators import reports
+from tickwatch.operators.coverage import universe_coverage
+from tickwatch.operators.explain import anomaly_aftermath, anomaly_reasons
 from tickwatch.operators.forest import ForestParams, fit_forest, forest_sample
 from tickwatch.operators.reshape import (
     drop_adjusted_close,
@@ -29,8 +31,11 @@ from tickwatch.operators.reshape import (
     tag_market,
     unpivot_quotes,
 )
+from tickwatch.operators.restatements import closes_then_and_now, feature_changes, update_features
+from tickwatch.operators.walk_forward import walk_forward_scores
 from tickwatch.plans import bronze as bronze_plans
 from tickwatch.plans import gold as gold_plans
+from tickwatch.plans import history
 from tickwatch.plans import refresh as refresh_plans
 from tickwatch.plans.report import anomaly_report
 from tickwatch.session import ensure_parallel, materialize
@@ -41,6 +46,8 @@ from tickwatch.sources.universe import ticker_universe
 from tickwatch.streaming.latest_bars import CURRENT_BARS, upsert_landings
 
 FEATURE_KEY = ["market", "ticker", "date"]
+PUBLISHED_FEATURES = "published_features"
+FEATURES_KNOWN_AT = dt.datetime(2024, 12, 1, tzinfo=dt.UTC)
 
 
 def job_store(spark: SparkSession) -> TableStore:
@@ -497,3 +504,55 @@ def market_day_breadth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean change, advancers, decliners and breadth per market and day."""
     changes = feature_ops.with_daily_variation(feature_ops.reduce_daily_bars(_bars(spark, tables_dir)))
     return feature_ops.market_day_breadth(changes)
+
+
+def universe_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars, gaps and delay of every universe symbol over all its feeds."""
+    universe = materialize(ticker_universe(read_table(spark, tables_dir, "watchlists")))
+    feeds = [read_table(spark, tables_dir, name) for name in ("us_quotes", "us_panels", "br_responses")]
+    return universe_coverage(universe, history.delivered_days(universe, *feeds))
+
+
+def walk_forward_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's scores by forests fitted only on earlier bars."""
+    return walk_forward_scores(_eligible(spark, tables_dir))
+
+
+def anomaly_reasons_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How rare the features of each flagged move are in its market."""
+    return anomaly_reasons(_scores(spark, tables_dir)[1])
+
+
+def anomaly_aftermath_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether moves reverse or go on over the next day, week and month."""
+    return anomaly_aftermath(*_scores(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- corrections
+
+
+def restated_features_job(
+    spark: SparkSession, tables_dir: str, known_at: dt.datetime = FEATURES_KNOWN_AT
+) -> DataFrame:
+    """US features published at ``known_at`` that later landings changed.
+
+    Brings the stored features up to date, which start as those of ``known_at``.
+    """
+    then, now = closes_then_and_now(read_table(spark, tables_dir, "us_quotes"), known_at)
+    old = materialize(feature_ops.stock_features(then))
+    new = materialize(feature_ops.stock_features(now))
+    store = job_store(spark)
+    if not store.exists(PUBLISHED_FEATURES):
+        store.overwrite_partitions(PUBLISHED_FEATURES, old, "date")
+    update_features(store, PUBLISHED_FEATURES, new)
+    return feature_changes(old, new).drop("market")
+
+
+def accumulated_price_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored price history after adding every recorded delivery."""
+    universe = materialize(ticker_universe(read_table(spark, tables_dir, "watchlists")))
+    store = job_store(spark)
+    us = history.us_deliveries(read_table(spark, tables_dir, "us_panels"), universe)
+    br = history.br_deliveries(read_table(spark, tables_dir, "br_responses"), universe)
+    history.add_deliveries(store, us.union(br))
+    return history.price_history(store)

@@ -13,7 +13,7 @@ Two write styles, both plain Spark writes:
   present in the new rows.  They are written beside the old ones and count
   from their ``_PUBLISHED`` marker on, so a stop at any point loses no row.
   Rewriting a partition with the same rows is a no-op in content, which makes
-  batch reruns idempotent.
+  batch reruns idempotent.  A write can also empty partitions.
 
 Older versions are kept; removing them is left to a retention job, as the
 store never deletes what it did not create in the same run.
@@ -21,8 +21,10 @@ store never deletes what it did not create in the same run.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,8 @@ PUBLISHED = "_PUBLISHED"
 RUNS = "_runs"
 # Column that names the write a partition came from, in the folders of upserted tables.
 WRITE = "written_in"
+# Prefix of the files that name the partitions a write emptied.
+EMPTIED = "_emptied."
 # Prefix of the columns that name a replaced table's partition folders.  They are
 # copies: a folder name can't give back every value ("01", or an empty text).
 FOLDER = "folder_of_"
@@ -91,9 +95,11 @@ class TableStore:
         current = {}
         for write in sorted(marker.getPath().getParent().getName() for marker in markers):
             for status in fs.listStatus(self._path(name, write)):
+                folder = status.getPath().getName()
                 if status.isDirectory():
-                    folder = status.getPath().getName()
                     current[folder] = f"{self.location(name, write)}/{folder}"
+                elif folder.startswith(EMPTIED):
+                    current.pop(folder.removeprefix(EMPTIED), None)
         return list(current.values())
 
     def write_version(
@@ -145,9 +151,13 @@ class TableStore:
             return table
         raise FileNotFoundError(f"table {name!r} has no published content in {self.root}")
 
-    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: str) -> None:
+    def overwrite_partitions(
+        self, name: str, df: DataFrame, partition_by: str, emptied: Iterable[dt.date] = ()
+    ) -> None:
         """Replace exactly the partitions of ``name`` present in ``df``.
 
+        Those of the dates ``emptied``, which ``df`` may not hold, lose their rows.
+
         Rows are gathered by partition before the write, and a partition larger
         than the advisory size is split over several tasks.  Few rows are spread
         over all tasks instead, since opening the files takes most of the time
@@ -159,6 +169,8 @@ class TableStore:
             gathered = df.hint("rebalance", F.col(partition_by))
         write = f"{WRITE}={new_version()}"
         gathered.write.partitionBy(partition_by).parquet(self.location(name, write))
+        for day in emptied:
+            self._fs().create(self._path(name, write, f"{EMPTIED}{partition_by}={day}"), True).close()
         self.publish(name, write)
 
     def read_partitioned(self, name: str) -> DataFrame | None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.functions.symbols import clean_symbol
@@ -27,16 +27,17 @@ def ticker_universe(watchlists: DataFrame, market: str | None = None) -> DataFra
     )
 
 
-def universe_from_json(spark, path: str) -> DataFrame:
-    """Read a universe file shaped as ``{"market": ["SYMBOL", ...], ...}``.
+def universe_from_json(spark: SparkSession, path: str, market: str | None = None) -> DataFrame:
+    """The universe in a file shaped as ``{"market": ["SYMBOL", ...], ...}``.
 
-    The whole file is one JSON object, parsed as a map and exploded twice.
+    One row per distinct (market, symbol), cleaned as in :func:`ticker_universe`.
+    ``market`` asks for one market: a :class:`ValueError` names it when the file
+    lacks it, while an empty list gives no rows.
     """
     text = spark.read.text(path, wholetext=True)
-    parsed = text.select(F.from_json("value", "map<string, array<string>>").alias("m"))
-    by_market = parsed.select(F.explode("m").alias("market", "symbols"))
-    return (
-        by_market.select("market", clean_symbol(F.explode("symbols")).alias("symbol"))
-        .where(F.col("symbol").isNotNull())
-        .distinct()
-    )
+    parsed = text.select(F.from_json("value", "map<string, array<string>>").alias("lists"))
+    if parsed.where("lists IS NOT NULL").isEmpty():
+        raise ValueError(f"{path} doesn't hold a JSON object of symbol lists")
+    if market is not None and parsed.where(F.map_contains_key("lists", market)).isEmpty():
+        raise ValueError(f"{path} has no market {market!r}")
+    return ticker_universe(parsed.select(F.explode("lists").alias("market", "symbols")), market)
