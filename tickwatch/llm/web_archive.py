@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.llm.common import stored
+from tickwatch.session import join_small
 
 MAGIC = "WARC/1.1\r\n"
 RECORD_ID = "urn:page:"
@@ -62,6 +63,7 @@ def write_archives(
         .filter("copies > 1")
         .drop("copies")
     )
+    first = stored(first, "repeated")
     revisit = F.col("first_id") != F.coalesce("page_id", F.lit(-1))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     page_urn = lambda page: F.concat(F.lit(f"<{RECORD_ID}"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
@@ -87,7 +89,7 @@ def write_archives(
         F.lit("\r\n"),
     )
     # The writer ends each row with the line separator, the record's last line end.
-    digested.join(first, "digest", "left").select(record.alias("value")).write.option(
+    join_small(digested, first, "digest", "left").select(record.alias("value")).write.option(
         "lineSep", "\r\n"
     ).text(folder)
 
@@ -135,9 +137,10 @@ def _fragments(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.max(F.col("at") + F.octet_length("body") + len(MAGIC)).alias("size"))
         .selectExpr("file", "part", "sum(size) OVER (PARTITION BY file ORDER BY part) - size AS before")
     )
+    before = stored(before, "file-parts")
     shift = F.col("before") - len(MAGIC)
     return (
-        placed.join(before, ["file", "part"])
+        join_small(placed, before, ["file", "part"])
         .select("file", (F.col("at") + shift).alias("offset"), (F.col("next") + F.col("before")).alias("successor"), "body")
         .filter("offset >= 0")
     )
@@ -223,7 +226,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         "last(IF(starts, offset, NULL), true) OVER (PARTITION BY file ORDER BY offset) AS record",
         "starts AND coalesce(lead(coalesce(starts, false)) OVER (PARTITION BY file ORDER BY offset), true) AS whole",
     )
-    placed = fragments.select("file", "offset", "body").join(owned, ["file", "offset"])
+    # Nearly all fragments are whole records.  Only the others move to be joined.
+    parts = stored(owned.filter("whole IS NULL OR NOT whole").drop("whole"), "split-records")
+    bodies = fragments.select("file", "offset", "body")
     ordered = F.array_sort(F.collect_list(F.struct("offset", "body")))
     joined = F.aggregate(
         F.slice(ordered, F.lit(2), F.size(ordered)),
@@ -231,12 +236,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         lambda whole, part: F.concat(whole, F.lit(MAGIC).cast("binary"), part["body"]),
     )
     split = (
-        placed.filter("whole IS NULL OR NOT whole")
+        join_small(bodies, parts, ["file", "offset"])
         .groupBy("file", "record")
         .agg(joined.alias("body"))
         .select("file", F.col("record").alias("offset"), "body")
     )
-    whole = placed.filter("whole").select("file", "offset", "body")
+    whole = join_small(bodies, parts.drop("record"), ["file", "offset"], "left_anti")
     return whole.union(split).mapInArrow(_parse, _RECORD)
 
 
@@ -260,7 +265,9 @@ def archived_pages(records: DataFrame) -> DataFrame:
         )
         .dropDuplicates(["refers_to"])
     )
-    return pages.join(responses, "refers_to", "left").select(
+    wanted = pages.filter("refers_to IS NOT NULL").select("refers_to").distinct()
+    responses = stored(join_small(responses, wanted, "refers_to"), "responses")
+    return join_small(pages, responses, "refers_to", "left").select(
         "page_id",
         F.coalesce("full_bytes", "payload_bytes").alias("payload_bytes"),
         F.coalesce("full_digest", "payload_digest").alias("payload_digest"),
