@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tickwatch.llm.common import shingle_set, stored, window_hashes, with_fields
 from tickwatch.llm.components import connected_components
+from tickwatch.session import join_small
 
 BINS = 128
 BAND_ROWS = 4
@@ -71,38 +72,68 @@ def _sign(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
         )
 
 
-def _confirm(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _common_shingles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     hub, hub_set = None, None
     for batch in batches:
-        linked = []
+        sizes = []
         columns = (batch.column(c).to_pylist() for c in ("a", "b", "a_text", "b_text"))
         for _, b, a_text, b_text in zip(*columns):
             if b != hub:
                 hub, hub_set = b, shingle_set(b_text, words)
             own = shingle_set(a_text, words)
             common = len(np.intersect1d(own, hub_set, assume_unique=True))
-            linked.append(100 * common >= percent * (len(own) + len(hub_set) - common))
-        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            sizes.append((common, len(own) + len(hub_set) - common))
+        counts = zip(*sizes) if sizes else ([], [])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("a"), batch.column("b"), *[pa.array(c, pa.int64()) for c in counts]],
+            names=["a", "b", "common", "either"],
+        )
 
 
-def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def _compared(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """How many shingles the full sets of each pair have in common, and in either."""
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text"))
     b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text"))
     both = pairs.join(a, "a").join(b, "b").select("a", "b", "a_text", "b_text")
-    return both.mapInArrow(
-        partial(_confirm, words=words, percent=percent), both.select("a", "b").schema
-    )
+    schema = with_fields(both.select("a", "b"), "common long, either long")
+    return both.mapInArrow(partial(_common_shingles, words=words), schema)
+
+
+def _links(compared: DataFrame, percent: int) -> DataFrame:
+    """The compared pairs that are similar enough."""
+    return compared.filter(100 * F.col("common") >= percent * F.col("either")).select("a", "b")
+
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+            shingles = shingle_set(text.as_py(), words).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(doc_id, len(shingles)), pa.array(shingles)], names=["doc_id", "shingle"]
+            )
+
+
+def _lone_shingles(texts: DataFrame, words: int) -> DataFrame:
+    """``doc_id`` and how many of its shingles no other text has, if any."""
+    schema = with_fields(texts.select("doc_id"), "shingle long")
+    rows = texts.select("doc_id", "text").mapInArrow(partial(_shingle_rows, words=words), schema)
+    once = rows.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("doc_id").alias("doc_id"))
+    return once.filter("texts = 1").groupBy("doc_id").agg(F.count("*").alias("lone"))
 
-def _cross_pairs(shared: DataFrame, components: DataFrame, tested: DataFrame) -> DataFrame:
-    """Untested pairs of a bucket that lie in different components.
+
+def _cross_pairs(
+    shared: DataFrame, components: DataFrame, tested: DataFrame, texts: DataFrame, words: int, percent: int
+) -> DataFrame:
+    """Untested pairs of a bucket that lie in different components and can be alike.
 
     Members of a bucket's largest component aren't compared with each other:
-    they are connected already, and no further link changes that.
+    they are connected already, and no further link changes that.  Of the rest,
+    most pairs are ruled out by what each has in common with the hub: they share
+    no more of the hub's shingles than either has, and no more others than
+    either has in common with any text at all.
     """
     placed = shared.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "bucket", F.coalesce("component", "doc_id").alias("component")
+        "doc_id", "n", "bucket", "hub", F.coalesce("component", "doc_id").alias("component")
     )
     main = (
         placed.groupBy("bucket", "component")
@@ -112,13 +143,31 @@ def _cross_pairs(shared: DataFrame, components: DataFrame, tested: DataFrame) ->
         .filter("parts > 1")
     )
     mixed = stored(placed.join(main, "bucket"), "mixed")
-    outside = mixed.filter("component <> main").select(
-        "bucket", F.col("doc_id").alias("o"), F.col("component").alias("of")
+    lone = _lone_shingles(join_small(texts, mixed.select("doc_id").distinct(), "doc_id"), words)
+    with_hub = tested.select(F.col("a").alias("doc_id"), F.col("b").alias("hub"), "common")
+    # One bucket for each band at most.
+    buckets = mixed.groupBy("doc_id").agg(F.collect_set("bucket").alias("buckets"))
+    # The hub itself has all of its shingles, and no others.
+    measured = (
+        mixed.join(with_hub, ["doc_id", "hub"], "left")
+        .join(lone, "doc_id", "left")
+        .join(buckets, "doc_id")
+        .withColumn("common", F.coalesce("common", "n"))
+        .withColumn("others", F.greatest(F.col("n") - F.col("common") - F.coalesce("lone", F.lit(0)), F.lit(0)))
+        .select("bucket", "buckets", "doc_id", "component", "main", "n", "common", "others")
+    )
+    outside = measured.filter("component <> main").select(
+        "bucket", *[F.col(c).alias(f"o_{c}") for c in ("doc_id", "buckets", "component", "n", "common", "others")]
     )
+    most = F.least("common", "o_common") + F.least("others", "o_others")
+    # A pair that meets in several buckets is taken from the first.
+    first_bucket = F.array_min(F.array_intersect("buckets", "o_buckets"))
     pairs = (
-        outside.join(mixed, "bucket")
-        .filter("of <> component")
-        .select(F.greatest("o", "doc_id").alias("a"), F.least("o", "doc_id").alias("b"))
+        outside.join(measured, "bucket")
+        .filter("o_component <> component")
+        .filter((100 + percent) * most >= percent * (F.col("n") + F.col("o_n")))
+        .filter(first_bucket == F.col("bucket"))
+        .select(F.greatest("o_doc_id", "doc_id").alias("a"), F.least("o_doc_id", "doc_id").alias("b"))
         .distinct()
     )
     return pairs.join(tested, ["a", "b"], "left_anti")
@@ -147,7 +196,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     )
     buckets = (
         signed.join(sets, ["doc_id", "set_id"], "left_semi")
-        .select("doc_id", F.explode("bands").alias("bucket"))
+        .select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
     )
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     sized = stored(buckets.join(sizes, "bucket"), "sized")
@@ -158,17 +207,16 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     )
     weighted = sized.join(weights, "doc_id")
     hubs = weighted.groupBy("bucket").agg(F.max_by("doc_id", "weight").alias("hub"))
-    shared = stored(sized.select("doc_id", "bucket").join(hubs, "bucket"), "buckets")
+    shared = stored(sized.select("doc_id", "n", "bucket").join(hubs, "bucket"), "buckets")
     compared = stored(
-        texts.join(shared.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]),
+        join_small(texts, shared.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]),
         "compared",
     )
-    pairs = stored(
-        shared.filter("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct(),
-        "pairs",
-    )
-    components = connected_components(_links(pairs, compared, words, percent))
-    rest = _links(_cross_pairs(shared, components, pairs), compared, words, percent)
+    pairs = shared.filter("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    tested = stored(_compared(pairs.distinct(), compared, words), "compared-pairs")
+    components = connected_components(_links(tested, percent))
+    crossing = _cross_pairs(shared, components, tested, compared, words, percent)
+    rest = _links(_compared(crossing, compared, words), percent)
     components = connected_components(
         components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest)
     )
