@@ -10,7 +10,7 @@ elements and class names and never count.
 
 from __future__ import annotations
 
-import os
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -39,7 +39,20 @@ ASIDE_NAMES = frozenset(
     "share-buttons social social-share social-links social-media related related-posts related-articles "
     "recommended comment comments comment-list comments-area disqus disqus-thread respond".split()
 )
+# Parts of longer class names that only side matter has.
+ASIDE_PARTS = frozenset("ads advert adverts advertisement comments disqus".split())
 ARTICLES = frozenset(["article", "main"])
+# Elements that an opening tag closes when their own end tag was left out.
+ENDS = {
+    "p": {"p"},
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "option": {"option"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"tr", "td", "th"},
+}
 NEVER_ASIDE = ARTICLES | {"html", "body"}
 TEXT_PARTS = INLINE | frozenset(
     "p h1 h2 h3 h4 h5 h6 hgroup header section blockquote pre figure figcaption details summary address "
@@ -50,7 +63,11 @@ SHARE = 0.8
 
 
 class Lines(HTMLParser):
-    """Collects ``(text, tags, path)`` for each block outside side matter."""
+    """Collects ``(text, tags, element)`` for each block outside side matter.
+
+    Elements are numbered as they open; ``tags`` and ``parents`` have the tag and
+    the parent of each, the page itself being number 0.
+    """
 
     def __init__(self, spared: frozenset[int] = frozenset()) -> None:
         """``spared`` has the numbers of elements whose names don't count."""
@@ -58,21 +75,29 @@ class Lines(HTMLParser):
         self.spared = spared
         self.named: dict[int, int] = {}
         self.size = 0
-        self.lines: list[tuple[str, int, tuple]] = []
+        self.lines: list[tuple[str, int, int]] = []
+        self.tags = [""]
+        self.parents = [0]
         self.open: list[tuple[str, int, bool]] = []
         self.parts: list[str] = []
-        self.tags = self.count = 0
-        self.aside = self.in_article = 0
+        self.met = 0
+        self.open_tags: Counter = Counter()
+        self.asides: list[int] = []
+        self.article_text = False
+
+    def in_region(self) -> bool:
+        return any(self.open_tags[tag] for tag in ARTICLES)
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, tuple(self.open)))
-            self.tags = 0
+            self.lines.append((text, self.met, self.open[-1][1] if self.open else 0))
+            self.article_text |= self.in_region()
+            self.met = 0
         self.parts = []
 
     def handle_starttag(self, tag, attrs):
-        self.tags += 1
+        self.met += 1
         if tag in INLINE:
             if tag == "br":
                 self.parts.append(" ")
@@ -82,78 +107,80 @@ class Lines(HTMLParser):
             return
         if tag not in INLINE:
             self.flush()
-        if tag in ("p", "li") and self.open and self.open[-1][0] == tag:
+        while self.open and self.open[-1][0] in ENDS.get(tag, ()):
             self.close_to(len(self.open) - 1)
-        if tag in ARTICLES and self.aside and not self.in_article and self.count_articles() == 0:
+        if tag in ARTICLES and self.asides and not self.in_region() and not self.article_text:
             self.close_to(0)  # an element before the article was never closed
         named = dict(attrs)
-        self.count += 1
         aside = (
             tag in ASIDE
-            or (tag == "header" and not self.in_article)
+            or (tag == "header" and not self.in_region())
             or (named.get("role") or "").lower() in ASIDE_ROLES
         )
-        if not aside and tag not in NEVER_ASIDE and has_aside_name(named) and self.count not in self.spared:
+        number = len(self.tags)
+        can_be_aside = tag not in NEVER_ASIDE or (tag == "article" and self.open_tags[tag])
+        if not aside and can_be_aside and has_aside_name(named) and number not in self.spared:
             aside = True
-            self.named[self.count] = 0
-        self.open.append((tag, self.count, aside))
-        self.aside += aside
-        self.in_article += tag in ARTICLES
-
-    def count_articles(self) -> int:
-        return sum(1 for _, _, path in self.lines if any(tag in ARTICLES for tag, _, _ in path))
+            self.named[number] = 0
+        self.tags.append(tag)
+        self.parents.append(self.open[-1][1] if self.open else 0)
+        self.open.append((tag, number, aside))
+        self.open_tags[tag] += 1
+        if aside:
+            self.asides.append(number)
 
     def close_to(self, depth: int) -> None:
         for tag, _, aside in self.open[depth:]:
-            self.aside -= aside
-            self.in_article -= tag in ARTICLES
+            self.open_tags[tag] -= 1
+            if aside:
+                self.asides.pop()
         del self.open[depth:]
 
     def handle_endtag(self, tag):
-        self.tags += 1
+        self.met += 1
         if tag not in INLINE:
             self.flush()
-        for depth in range(len(self.open) - 1, -1, -1):
+        for depth in range(len(self.open) - 1, -1, -1) if self.open_tags[tag] else ():
             if self.open[depth][0] == tag:
                 self.close_to(depth)
                 return
 
     def handle_data(self, data):
-        if not self.aside:
+        if not self.asides:
             self.parts.append(data)
             self.size += len(data.strip())
             return
-        around = [number for _, number, aside in self.open if aside]
-        if all(number in self.named for number in around):
+        if all(number in self.named for number in self.asides):
             size = len(data.strip())
             self.size += size
-            for number in around:
+            for number in self.asides:
                 self.named[number] += size
 
 
 def has_aside_name(attributes: dict[str, str | None]) -> bool:
-    """Whether a whole class name or the id is one that side matter has."""
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    return not ASIDE_NAMES.isdisjoint(names.lower().replace("_", "-").split())
+    """Whether a class name or the id is one that side matter has."""
+    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().replace("_", "-").split()
+    parts = (name.split("-") for name in names if not name.startswith(("no-", "has-", "with-")))
+    return not ASIDE_NAMES.isdisjoint(names) or any(not ASIDE_PARTS.isdisjoint(p) for p in parts)
 
 
-def page_lines(html: str) -> list[tuple[str, int, tuple]]:
+def parsed(html: str) -> Lines:
     """The lines of a page outside side matter.
 
     On a page without text in an ``article`` or ``main``, an element that
     holds half of the text or more isn't side matter, whatever its name.
     """
-    parser = Lines()
-    parser.feed(html)
-    parser.close()
-    parser.flush()
-    spared = frozenset(n for n, size in parser.named.items() if size and 2 * size >= parser.size)
-    if spared and not parser.count_articles():
-        parser = Lines(spared)
-        parser.feed(html)
-        parser.close()
-        parser.flush()
-    return parser.lines
+    page = Lines()
+    page.feed(html)
+    page.close()
+    page.flush()
+    spared = frozenset(n for n, size in page.named.items() if size and 2 * size >= page.size)
+    if spared and not page.article_text:
+        page = Lines(spared)
+        page.feed(html)
+        page.close()
+        page.flush()
+    return page
 
 
 def content_lines(ratios: np.ndarray) -> np.ndarray:
@@ -169,36 +196,54 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
     return smooth >= min(limit, smooth.max())
 
 
-def container(paths: list[tuple], content: np.ndarray) -> tuple:
-    """The smallest element around all content lines that isn't itself a part of a text."""
-    chosen = [path for path, is_content in zip(paths, content) if is_content]
-    region = tuple(os.path.commonprefix(chosen))
-    while region and (
-        any(tag in TEXT_PARTS for tag, _, _ in region[-1:]) or all(path == region for path in chosen)
-    ):
-        region = region[:-1]
+def _around(page: Lines, element: int) -> Iterator[int]:
+    """An element and those around it, the page last."""
+    while element:
+        yield element
+        element = page.parents[element]
+    yield 0
+
+
+def container(page: Lines, weights: np.ndarray, chosen: set[int]) -> int:
+    """The smallest element around all content lines that isn't itself a part of a text.
+
+    ``weights`` has the size of the content lines in each element, and ``chosen``
+    the innermost elements of these lines.
+    """
+    region = next(e for e in _around(page, min(chosen)) if weights[e] == weights[0])
+    while region and (page.tags[region] in TEXT_PARTS or chosen == {region}):
+        region = page.parents[region]
     return region
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks, one a line; empty for a null, empty or textless page."""
-    lines = page_lines(html or "")
-    if not lines:
+    page = parsed(html or "")
+    if not page.lines:
         return ""
-    sizes = np.array([len(text) for text, _, _ in lines], float)
-    content = content_lines(sizes / np.maximum(1, [tags for _, tags, _ in lines]))
-    weight: dict[tuple, float] = {}
-    for size, (_, _, path), chosen in zip(sizes, lines, content):
-        for depth in range(len(path) + 1) if chosen else ():
-            weight[path[:depth]] = weight.get(path[:depth], 0) + size
-    region = max(
-        (path for path, w in weight.items() if w >= SHARE * weight[()]), key=lambda path: len(path)
+    sizes = np.array([len(text) for text, _, _ in page.lines])
+    content = content_lines(sizes / np.maximum(1, [tags for _, tags, _ in page.lines]))
+    weights = np.zeros(len(page.tags), np.int64)
+    depths = [0] * len(page.tags)
+    for size, (_, _, element), is_content in zip(sizes, page.lines, content):
+        weights[element] += size * is_content
+    # An element has a larger number than the one around it.
+    for element in range(len(page.tags) - 1, 0, -1):
+        weights[page.parents[element]] += weights[element]
+    for element in range(1, len(page.tags)):
+        depths[element] = depths[page.parents[element]] + 1
+    heavy = np.flatnonzero(weights >= SHARE * weights[0]).tolist()
+    region = next(
+        (e for e in _around(page, max(heavy, key=depths.__getitem__)) if page.tags[e] in ARTICLES), None
     )
-    while region and region[-1][0] not in ARTICLES and any(tag in ARTICLES for tag, _, _ in region):
-        region = region[:-1]
-    if not region or region[-1][0] not in ARTICLES:
-        region = container([path for _, _, path in lines], content)
-    return "\n".join(text for text, _, path in lines if path[: len(region)] == region)
+    if region is None:
+        chosen = {element for (_, _, element), is_content in zip(page.lines, content) if is_content}
+        region = container(page, weights, chosen)
+    # A page can have several articles; those that are side matter gave no lines.
+    kept = [element == region for element in range(len(page.tags))]
+    for element in range(1, len(page.tags)):
+        kept[element] |= kept[page.parents[element]] or page.tags[element] == page.tags[region] == "article"
+    return "\n".join(text for text, _, element in page.lines if kept[element])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
