@@ -15,12 +15,14 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tickwatch.llm.common import stored, with_fields
 from tickwatch.session import shuffle_partitions
@@ -39,9 +41,18 @@ def _encoding(ranks_file: str) -> tiktoken.Encoding:
     )
 
 
+@lru_cache(maxsize=1)
+def _patient_tokenizer(ranks_file: str) -> Tokenizer:
+    """The same vocabulary, from the JSON file beside the ranks: slower, for any text."""
+    return Tokenizer.from_file(str(Path(ranks_file).with_suffix(".json")))
+
+
 def token_ids(text: str | None, ranks_file: str) -> np.ndarray:
     """The ids of a text, special tokens' strings read as those tokens, then the end id."""
-    ids = _encoding(ranks_file).encode(text or "", allowed_special="all")
+    try:
+        ids = _encoding(ranks_file).encode(text or "", allowed_special="all")
+    except ValueError:  # its pattern gives up on very long runs of white space
+        ids = _patient_tokenizer(ranks_file).encode(text, add_special_tokens=False).ids
     return np.array([*ids, END_OF_DOCUMENT], "<u4")
 
 
