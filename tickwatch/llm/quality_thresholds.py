@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.llm.common import stored, window_hashes, with_fields, word_hashes
+from tickwatch.session import join_small
 
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 SYMBOLS = b"#*$%&|<>"
@@ -28,7 +29,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 MEASURES = {"word_length": 3.0, "symbol_rate": 0.25, "capital_rate": 0.25, "dup_line_rate": 0.2}
 SPREADS = 10.0
 QUANTILES = (0.1, 0.5)
-LEAST_GROUP = 200
+LANGUAGE_WEIGHT = 50
 
 
 def text_counts(text: str | None) -> tuple[int, ...]:
@@ -69,33 +70,35 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _limits(measured: DataFrame, keys: list[str]) -> DataFrame:
-    """Median, low quantile and row count of each measure by ``keys``, from sketches."""
-    sketches = measured.groupBy(*keys).agg(
+def _quantiles(measured: DataFrame, keys: list[str]) -> DataFrame:
+    """Low quantile and median of each measure by ``keys``, from sketches, and the row count."""
+    return measured.groupBy(*keys).agg(
         F.count("*").alias("n"),
         *[F.percentile_approx(m, list(QUANTILES), 1000).alias(m) for m in MEASURES],
     )
-    spread = lambda m: F.greatest(SPREADS * (F.col(m)[1] - F.col(m)[0]), F.lit(MEASURES[m]))
-    return sketches.select(
-        *keys,
-        "n",
-        F.struct(
-            *[F.struct((F.col(m)[1] - spread(m)).alias("low"), (F.col(m)[1] + spread(m)).alias("high")).alias(m) for m in MEASURES]
-        ).alias("limits"),
-    )
 
 
-def judge(documents: DataFrame, carry: list[str]) -> DataFrame:
-    """Every row of ``documents`` with its counts and whether it is kept.
+def _limits(own: str, language: str) -> Column:
+    """Limits of each measure around the group's median.
 
-    ``documents`` has ``text``, ``lang`` and ``source``; the columns ``carry``
-    come back in the struct ``row``, followed by ``COUNTS``, ``base_failed``
-    and ``kept``.  Null languages and sources form groups of their own; a group
-    of fewer than 200 texts that pass the fixed rules uses the limits of its
-    language.  Repeated rows are judged alike.  Null and empty texts fail.
+    A group's quantiles count by its number of texts, and those of its language
+    as much as ``LANGUAGE_WEIGHT`` texts, so small groups lean on their language.
     """
-    row = F.struct(*carry).alias("row")
-    source = documents.select(row, "text", "lang", "source")
+    n = F.col(f"{own}.n")
+    limits = []
+    for m, least in MEASURES.items():
+        low, median = (
+            (n * F.col(f"{own}.{m}")[k] + LANGUAGE_WEIGHT * F.col(f"{language}.{m}")[k]) / (n + LANGUAGE_WEIGHT)
+            for k in range(2)
+        )
+        spread = F.greatest(SPREADS * (median - low), F.lit(least))
+        limits.append(F.struct((median - spread).alias("low"), (median + spread).alias("high")).alias(m))
+    return F.struct(*limits)
+
+
+def _measured(documents: DataFrame, carry: list[str]) -> DataFrame:
+    """The counts and measures of every row, with the columns ``carry`` as ``row``."""
+    source = documents.select(F.struct(*(carry or [F.lit(0)])).alias("row"), "text", "lang", "source")
     schema = with_fields(
         source.select("row", "lang", "source"), ", ".join(f"{name} long" for name in COUNTS)
     )
@@ -103,7 +106,7 @@ def judge(documents: DataFrame, carry: list[str]) -> DataFrame:
     failed: Column = (F.col("n_words") < 20) | (
         100 * F.col("n_repeat_words") > 30 * F.col("n_words")
     )
-    measured = stored(source.mapInArrow(_measure, schema), "quality").select(
+    return source.mapInArrow(_measure, schema).select(
         "*",
         failed.alias("base_failed"),
         rate(F.col("word_chars"), F.col("n_words")).alias("word_length"),
@@ -111,19 +114,31 @@ def judge(documents: DataFrame, carry: list[str]) -> DataFrame:
         rate(F.col("n_capitals"), F.col("word_chars")).alias("capital_rate"),
         rate(WINDOW * F.col("n_dup_lines"), F.col("n_words")).alias("dup_line_rate"),
     )
-    sound = measured.filter(~F.col("base_failed"))
-    by_source = _limits(sound, ["lang", "source"]).alias("s")
-    by_language = _limits(sound, ["lang"]).alias("l")
+
+
+def judge(documents: DataFrame, carry: list[str], measure_twice: bool = False) -> DataFrame:
+    """Every row of ``documents`` with its counts and whether it is kept.
+
+    ``documents`` has ``text``, ``lang`` and ``source``; the columns ``carry``
+    come back in the struct ``row``, followed by ``COUNTS``, ``base_failed``
+    and ``kept``.  Null languages and sources form groups of their own.  Repeated rows are judged alike.  Null and empty texts fail.
+
+    The measures are stored between learning the limits and applying them.  With
+    ``measure_twice`` they are taken again instead, which spares the disk a copy
+    of all that ``carry`` holds.
+    """
+    learned = stored(_measured(documents, [] if measure_twice else carry), "quality")
+    measured = _measured(documents, carry) if measure_twice else learned
+    sound = learned.filter(~F.col("base_failed"))
+    by_source = _quantiles(sound, ["lang", "source"]).alias("s")
+    by_language = _quantiles(sound, ["lang"]).alias("l")
     limits = by_source.join(by_language, F.expr("s.lang <=> l.lang")).select(
-        F.col("s.lang").alias("of_lang"),
-        F.col("s.source").alias("of_source"),
-        F.when(F.col("s.n") >= LEAST_GROUP, F.col("s.limits"))
-        .otherwise(F.col("l.limits"))
-        .alias("limits"),
+        F.col("s.lang").alias("of_lang"), F.col("s.source").alias("of_source"), _limits("s", "l").alias("limits")
     )
     inside = F.lit(True)
     for m in MEASURES:
         inside &= F.col(m).between(F.col("limits")[m]["low"], F.col("limits")[m]["high"])
-    return measured.join(
-        limits, F.expr("lang <=> of_lang AND source <=> of_source"), "left"
-    ).select("row", *COUNTS, "base_failed", (~F.col("base_failed") & inside).alias("kept"))
+    of_group = F.expr("lang <=> of_lang AND source <=> of_source")
+    return join_small(measured, limits, of_group, "left").select(
+        "row", *COUNTS, "base_failed", (~F.col("base_failed") & inside).alias("kept")
+    )
