@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwatch.llm.common import stored
 from tickwatch.session import join_small
 
 BLANKS = r"[\x09-\x0D\x20]+"
@@ -74,16 +75,17 @@ def contained_items(
         .select("item", "shingle")
     )
     searched = documents.select("doc_id", "text").filter("doc_id IS NOT NULL")
-    candidates = (
+    candidates = stored(
         join_small(_hashed_shingles(searched, ["doc_id"], words), sketches, "shingle")
         .select("doc_id", "item")
-        .distinct()
+        .distinct(),
+        "candidates",
     )
     whole = items.select("item", "item_id", _words(F.col("text")).alias("words")).select(
         "item", "item_id", _shingle_texts(words).alias("item_shingles")
     )
     return (
-        searched.join(candidates, "doc_id")
+        join_small(searched, candidates, "doc_id")
         .select("doc_id", "item", _words(F.col("text")).alias("words"))
         .select("doc_id", "item", _shingle_texts(words).alias("shingles"))
         .join(whole, "item")
