@@ -8,13 +8,15 @@ import itertools
 import os
 import random
 import re
+import time
 
 import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
-from corpus_pipeline import benchmark_removal, near_duplicate_removal
+from corpus_pipeline import STAGES, benchmark_removal, near_duplicate_removal, run
 from tickwatch.llm import secret_ledger
+from tickwatch.llm.common import stored
 from tickwatch.llm.decontamination import contained_items
 from tickwatch.llm.main_text import main_text
 from tickwatch.llm.near_duplicates import near_duplicates
@@ -63,6 +65,27 @@ def test_near_duplicates_match_all_pairs(spark):
     }
 
 
+def test_edited_copies_of_one_template_match_all_pairs(spark):
+    """A large group whose members were edited at random, most of them too much to be linked."""
+    template, chance = prose(77, 120), random.Random(9)
+    texts = []
+    for i in range(300):
+        own = list(template)
+        for _ in range(chance.randrange(9)):
+            at = chance.randrange(len(own))
+            own[at : at + 1] = chance.choice([[], ["typo"], [f"e{chance.randrange(999)}"], ["new", own[at]]])
+        texts.append((i, " ".join(own)))
+    got = near_duplicates(spark.createDataFrame(rows(texts), TEXTS), words=3, percent=85).collect()
+    sets = {i: {tuple(w[k : k + 3]) for k in range(len(w) - 2)} for i, w in ((i, t.split()) for i, t in texts)}
+    component = {i: i for i in sets}
+    for a, b in itertools.combinations(sets, 2):
+        if component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            old, new = sorted((component[a], component[b]), reverse=True)
+            component = {i: new if c == old else c for i, c in component.items()}
+    assert 20 < len(set(component.values())) < 280
+    assert {r.doc_id: r.component_id for r in got} == component
+
+
 def test_near_duplicates_of_nothing_and_without_ids(spark):
     assert near_duplicates(spark.createDataFrame([], TEXTS)).count() == 0
     twice = rows([(None, "a b c"), (None, "a b c"), (7, "a b c"), (7, "a b c")])
@@ -229,6 +252,73 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert counts[403].n_symbols == 240 and not counts[403].base_failed
 
 
+@pytest.mark.parametrize("size", [150, 199, 200, 250])
+def test_an_unusual_source_is_judged_by_its_own_texts(spark, size):
+    # Tables whose every other word is a bar, beside ordinary prose.
+    texts = [(i, " ".join(prose(i, 80)), "en", "prose", "") for i in range(400)]
+    texts += [(1000 + i, " | ".join(prose(i, 40)), "en", "tables", "") for i in range(size)]
+    judged = judge(spark.createDataFrame(texts, TEXTS), ["doc_id"])
+    assert judged.filter("kept").count() == 400 + size
+
+
+def test_measuring_twice_changes_no_verdict(spark):
+    texts = rows([(i, " ".join([*prose(i, 60), "#$%" * (i % 50)])) for i in range(300)] + [(None, None)])
+    docs = spark.createDataFrame(texts, TEXTS)
+    once, twice = (sorted(map(str, judge(docs, docs.columns, again).collect())) for again in (False, True))
+    assert once == twice and "kept=False" in once[0] + once[-1]
+
+
+@pytest.mark.parametrize("text", [" " * 2_000_000, "\n" * 2_000_000, "a" + "\t " * 600_000 + "b"])
+def test_very_long_white_space_is_tokenized(text):
+    folder = os.environ["TOKENIZER_DIR"]
+    expected = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode(text).ids
+    assert token_ids(text, f"{folder}/byte_bpe_50k.tiktoken").tolist() == [*expected, END_OF_DOCUMENT]
+
+
+def test_pipeline_stages(spark, scratch_dir):
+    item = " ".join(prose(500, 30))
+    texts = [(i, " ".join(prose(i, 60))) for i in range(40)]
+    # An edited copy, a leak, a made-up key, junk, an empty text and a repeated row.
+    texts += [(50, texts[3][1] + " end"), (51, f"{texts[5][1][::-1]} {item}"), (52, " ".join(prose(52, 60)) + " AKIA" + "Q7" * 8)]
+    texts += [(53, "word " * 90), (54, None), (55, ""), (7, texts[7][1])]
+    tables = f"{scratch_dir}/corpus-{random.random()}"
+    spark.createDataFrame(rows(texts), TEXTS).write.parquet(f"{tables}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tables}/benchmark.parquet")
+    docs, left = spark.read.parquet(f"{tables}/documents.parquet"), []
+    for name, stage in STAGES[:-1]:
+        docs = stored(stage(spark, docs, tables), name.replace(" ", "-"))
+        assert docs.columns == ["doc_id", "text", "lang", "source", "findings"]
+        left.append(sorted(r.doc_id for r in docs.collect()))
+    assert left[0] == sorted([*range(40), 7, 50, 51, 52])
+    assert left[1] == [*range(40), 51, 52]
+    assert left[2] == left[3] == [*range(40), 52]
+    assert "Q7Q7" not in docs.filter("doc_id = 52").first().text
+    packed = run(spark, tables)
+    assert sorted({r.doc_id for r in packed.collect()}) == left[3]
+
+
+def test_unclosed_table_rows_take_no_longer_than_closed_ones():
+    started = time.monotonic()
+    text = main_text("<table>" + "<tr><td>one cell of a row<td>another" * 10_000)
+    assert text.count("another") == 10_000 and time.monotonic() - started < 5
+    assert main_text("<div>" * 5_000 + "deep" + "</i>" * 5_000) == "deep"
+
+
+@pytest.mark.parametrize("name", ["comments-section", "post-comments", "ads-top", "advert-box"])
+def test_parts_of_class_names_mark_side_matter(name):
+    text = "<p>" + " ".join(prose(1, 90)) + "</p>"
+    aside = f'<div class="{name}"><p>{" ".join(prose(2, 30))}</p></div>'
+    for page in (f"<article>{text}{aside}</article>", f"<div>{text}</div>{aside}", f'<div class="{name}">{text}</div>'):
+        assert main_text(f"<body>{page}</body>") == " ".join(prose(1, 90))
+
+
+def test_all_articles_of_a_page_stay_but_comments_inside_them_go():
+    first, second = (" ".join(prose(k, 60)) for k in (1, 2))
+    comment = '<article class="comment"><p>Nice words from a reader</p></article>'
+    page = f"<body><article><p>{first}</p>{comment}</article><article><p>{second}</p></article></body>"
+    assert main_text(page) == f"{first}\n{second}"
+
+
 def test_main_text_leaves_side_matter_out():
     page = """<html><head><title>T</title><script>var t="</p>";</script></head><body>
       <header>Site</header><nav><ul><li><a href="/">Home</a></ul></nav><div class="ad">Buy</div>
