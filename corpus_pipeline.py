@@ -16,46 +16,47 @@ from tickwatch.llm.near_duplicates import near_duplicates
 from tickwatch.llm.quality_thresholds import judge
 from tickwatch.llm.secret_ledger import redact, scan_versions
 from tickwatch.llm.sequence_packing import pack
+from tickwatch.session import join_small
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that fail the fixed rules or lie far outside their group."""
-    return judge(docs, docs.columns).filter("kept").select("row.*")
+    """Drops documents that fail the fixed rules or lie far outside their group.
+
+    Null and empty texts fail.  Repeated rows stay or go together.
+    """
+    return judge(docs, docs.columns, measure_twice=True).filter("kept").select("row.*")
 
 
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """Each document as ``row``, with its ``text`` and a key of its own as ``doc_id``.
+def near_duplicate_removal(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keeps one row of each near-duplicate group, one with the smallest id.
 
-    Ids in the data can be null or repeated.  Stored, as the keys would differ
-    when computed again.
+    Ids in the data can be null or repeated, so rows get keys of their own.  They
+    are stored, as the keys would differ when computed again.
     """
     keyed = docs.select(
         F.struct("*").alias("row"), "text", F.monotonically_increasing_id().alias("doc_id")
     )
-    return stored(keyed, "rows")
-
-
-def near_duplicate_removal(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one row of each near-duplicate group, one with the smallest id."""
-    rows = with_row_keys(docs)
+    rows = stored(keyed, "rows")
     order = F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id"), F.col("doc_id").alias("key"))
-    kept = (
-        near_duplicates(rows)
-        .select("doc_id", "component_id")
-        .join(rows.select("doc_id", order.alias("order")), "doc_id")
-        .groupBy("component_id")
-        .agg(F.min("order").alias("first"))
-        .select(F.col("first.key").alias("doc_id"))
+    groups = near_duplicates(rows).select("doc_id", "component_id").join(
+        rows.select("doc_id", order.alias("order")), "doc_id"
     )
-    return rows.join(kept, "doc_id", "left_semi").select("row.*")
+    firsts = groups.groupBy("component_id").agg(F.min("order").alias("first"))
+    dropped = groups.join(firsts, "component_id").filter("doc_id <> first.key").select("doc_id")
+    return join_small(rows, stored(dropped, "dropped"), "doc_id", "left_anti").select("row.*")
 
 
 def benchmark_removal(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that contain a benchmark item."""
-    rows = with_row_keys(docs)
+    """Drops documents that contain a benchmark item.
+
+    Rows with equal texts stay or go together, so a text's hash serves as its id.
+    Rows without a text stay.
+    """
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    leaked = contained_items(rows, benchmark).select("doc_id")
-    return rows.join(leaked, "doc_id", "left_anti").select("row.*")
+    text_id = F.sha2(F.col("text").cast("binary"), 256)
+    leaked = contained_items(docs.select(text_id.alias("doc_id"), "text"), benchmark)
+    leaked = stored(leaked.select(F.col("doc_id").alias("leaked_text")).distinct(), "leaked")
+    return join_small(docs, leaked, text_id == leaked["leaked_text"], "left_anti")
 
 
 def secret_redaction(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
