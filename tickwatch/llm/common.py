@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -43,6 +45,11 @@ def with_fields(df: DataFrame, fields: str) -> StructType:
     return StructType([*df.schema.fields, *StructType.fromDDL(fields).fields])
 
 
+def texts_of(column: pa.Array) -> Iterator[str | None]:
+    """The texts of a column one at a time, so that a task never holds them all twice."""
+    return (text.as_py() for text in column)
+
+
 def words_of(text: str | None, lower: bool = False) -> list[bytes]:
     """UTF-8 words between ASCII white space; ``lower`` folds A-Z only."""
     raw = (text or "").encode("utf-8", "replace")

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwatch.llm.common import shingle_set, stored, window_hashes, with_fields
+from tickwatch.llm.common import shingle_set, stored, texts_of, window_hashes, with_fields
 from tickwatch.llm.components import connected_components
 from tickwatch.session import join_small
 
@@ -56,7 +56,7 @@ def band_keys(bins: np.ndarray) -> np.ndarray:
 def _sign(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, sets, bands = [], [], []
-        for text in batch.column("text").to_pylist():
+        for text in texts_of(batch.column("text")):
             shingles = shingle_set(text, words)
             sizes.append(len(shingles))
             sets.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
@@ -76,10 +76,10 @@ def _common_shingles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[
     hub, hub_set = None, None
     for batch in batches:
         sizes = []
-        columns = (batch.column(c).to_pylist() for c in ("a", "b", "a_text", "b_text"))
-        for _, b, a_text, b_text in zip(*columns):
+        rows = zip(batch.column("b").to_pylist(), texts_of(batch.column("a_text")), batch.column("b_text"))
+        for b, a_text, b_text in rows:
             if b != hub:
-                hub, hub_set = b, shingle_set(b_text, words)
+                hub, hub_set = b, shingle_set(b_text.as_py(), words)
             own = shingle_set(a_text, words)
             common = len(np.intersect1d(own, hub_set, assume_unique=True))
             sizes.append((common, len(own) + len(hub_set) - common))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwatch.llm.common import stored, window_hashes, with_fields, word_hashes
+from tickwatch.llm.common import stored, texts_of, window_hashes, with_fields, word_hashes
 from tickwatch.session import join_small
 
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -61,7 +61,10 @@ def text_counts(text: str | None) -> tuple[int, ...]:
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = [text_counts(text) for text in batch.column("text").to_pylist()]
+        # The text travels once: inside the row where that has it.
+        carries_text = "text" not in batch.schema.names
+        column = batch.column("row").field("text") if carries_text else batch.column("text")
+        counts = [text_counts(text) for text in texts_of(column)]
         columns = zip(*counts) if counts else [[]] * len(COUNTS)
         yield pa.RecordBatch.from_arrays(
             [batch.column(c) for c in ("row", "lang", "source")]
@@ -98,7 +101,8 @@ def _limits(own: str, language: str) -> Column:
 
 def _measured(documents: DataFrame, carry: list[str]) -> DataFrame:
     """The counts and measures of every row, with the columns ``carry`` as ``row``."""
-    source = documents.select(F.struct(*(carry or [F.lit(0)])).alias("row"), "text", "lang", "source")
+    text = [] if "text" in carry else ["text"]
+    source = documents.select(F.struct(*(carry or [F.lit(0)])).alias("row"), *text, "lang", "source")
     schema = with_fields(
         source.select("row", "lang", "source"), ", ".join(f"{name} long" for name in COUNTS)
     )
