@@ -62,9 +62,10 @@ def benchmark_removal(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def secret_redaction(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces credentials in the texts; ``n_chars`` follows the new text."""
     found = scan_versions(docs, f"{work_folder(spark, 'secrets')}/ledger")
-    text = F.when(F.size("findings") > 0, redact("version.text", "findings")).otherwise(
-        F.col("version.text")
-    )
+    has_secret = F.size("findings") > 0
+    # Only texts with a secret travel to Python.
+    redacted = redact(F.when(has_secret, F.col("version.text")), "findings")
+    text = F.when(has_secret, redacted).otherwise(F.col("version.text"))
     clean = found.select("version", "findings", text.alias("text"))
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
