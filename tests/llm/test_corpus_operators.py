@@ -9,6 +9,7 @@ import os
 import random
 import re
 import time
+from collections import Counter
 
 import pytest
 import tokenizers
@@ -210,6 +211,52 @@ def test_passages_inside_other_lines_are_removed_once(spark):
     assert got[2].text == whole[2][: span.start] + whole[2][span.end :]
 
 
+def test_repeated_passages_match_a_search_of_every_run(spark):
+    chance = random.Random(8)
+    texts = [(1, None), (2, ""), (3, "a " * 90), (4, "a b c " * 40), (5, "b c a " * 40), (6, "one line\none line")]
+    for i in range(10, 90):
+        words = prose(i, chance.randrange(5, 90))
+        for _ in range(chance.randrange(1, 4)):
+            other = prose(chance.randrange(10, 90), 90)
+            start, place = chance.randrange(60), chance.randrange(len(words))
+            words[place:place] = other[start : start + chance.randrange(10, 60)]
+        text = "".join(w + ("\n" if chance.random() < 0.04 else " ") for w in words)
+        texts += [(i, text)] * (1 + (i % 9 == 0))
+    texts.append((10, "the same id again " * 12))
+
+    seen, expected = set(), []
+    for i, text in dict.fromkeys(texts):
+        words = [(m.start(), m.end(), m.group()) for m in re.finditer(r"[^ \n]+", text or "")]
+        units, first = [(k, k + 25) for k in range(len(words) - 24)], 0
+        for line in (text or "").split("\n"):
+            size = len(line.split())
+            units += [(first, first + size)] if 0 < size < 25 else []
+            first += size
+        gone, places = set(), {}
+        for start, end in units:
+            unit = (end - start, *(w[2] for w in words[start:end]))
+            if unit in seen:
+                gone.update(range(start, end))
+            elif unit in places:
+                gone.update(range(max(start, places[unit] + end - start), end))
+            else:
+                places[unit] = start
+        seen |= set(places)
+        spans = []
+        for k in sorted(gone):
+            joins = spans and spans[-1][2] == k - 1
+            spans[-1:] = [(spans[-1][0], words[k][1], k)] if joins else [*spans[-1:], (*words[k][:2], k)]
+        done, left = 0, ""
+        for start, end, _ in spans:
+            left, done = left + text[done:start], end
+        result = (i, left + text[done:] if spans else text, tuple((a, b) for a, b, _ in spans))
+        expected += [result] * texts.count((i, text))
+
+    got = remove_repeated_passages(spark.createDataFrame(rows(texts), TEXTS)).collect()
+    assert sum(bool(spans) for _, _, spans in expected) > 30
+    assert Counter((r.doc_id, r.text, tuple(map(tuple, r.removed))) for r in got) == Counter(expected)
+
+
 def test_short_passages_and_lines_are_removed_whole(spark):
     # Passages of 25 words or more inside other lines, at every place of the search windows.
     passages = {i: " ".join(prose(i, 25 + i % 30)) for i in range(1, 200)}

@@ -60,16 +60,21 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def mixed_hashes(parts: list[np.ndarray]) -> np.ndarray:
+    """One 64-bit hash for each place in ``parts``, from the values all of them have there."""
+    mixed = np.full(len(parts[0]), len(parts), np.uint64)
+    for part in parts:
+        mixed = (mixed ^ part) * _MIX
+        mixed ^= mixed >> _SHIFT
+    return mixed
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """One 64-bit hash for each run of ``size`` consecutive word hashes, in order."""
     count = len(hashes) - size + 1
     if count <= 0:
         return np.empty(0, np.uint64)
-    mixed = np.full(count, size, np.uint64)
-    for k in range(size):
-        mixed = (mixed ^ hashes[k : k + count]) * _MIX
-        mixed ^= mixed >> _SHIFT
-    return mixed
+    return mixed_hashes([hashes[k : k + count] for k in range(size)])
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:

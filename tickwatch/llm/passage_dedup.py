@@ -3,10 +3,15 @@
 A passage is repeated when it has a run of ``least_words`` words or more in
 common with an earlier place, wherever it lies in a line; a shorter line is
 repeated when an earlier line has the same words.  Comparing every run of
-words would shuffle a row for each word of the corpus.  So anchors are
-compared first: of each run's shorter windows the one with the smallest hash,
-which is the same wherever the run occurs.  Only runs around an anchor that
-occurs more than once are then compared themselves, so nothing is missed.
+words would shuffle a row for each word of the corpus.  So larger units are
+compared first, which misses nothing:
+
+1. Of each run's shorter windows, the one with the smallest hash is its anchor,
+   which is the same wherever the run occurs.  Anchors that occur once are out.
+2. All runs around an anchor are compared as one unit, its surroundings.  Inside
+   a repeated passage they are equal, so one row stands for many runs.
+3. Where an anchor has different surroundings, as at the ends of a passage, the
+   runs are compared one by one, once for each distinct surroundings.
 """
 
 from __future__ import annotations
@@ -16,10 +21,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwatch.llm.common import stored, window_hashes, with_fields, word_hashes
+from tickwatch.llm.common import mixed_hashes, stored, texts_of, window_hashes, with_fields, word_hashes
+from tickwatch.session import join_small
 
 LEAST_WORDS = 25
 _BLANK = np.zeros(256, bool)
@@ -32,20 +39,19 @@ def word_edges(raw: bytes) -> np.ndarray:
     return np.flatnonzero(np.diff(words, prepend=False, append=False)).reshape(-1, 2)
 
 
-def hashed_words(text: str | None) -> np.ndarray:
-    """A hash of each word, without the case of A-Z."""
-    return word_hashes((text or "").encode("utf-8", "replace").lower().split())
-
+def hashed_text(text: str | None, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word, and the lines of fewer than ``least_words`` words.
 
-def short_lines(text: str | None, hashes: np.ndarray, least_words: int) -> list[tuple[int, int, int]]:
-    """First word, number of words and digest of each line of fewer than ``least_words`` words."""
-    found, first = [], 0
-    for line in (text or "").split("\n"):
-        size = len(line.encode("utf-8", "replace").split())
-        if 0 < size < least_words:
-            found.append((first, size, int(window_hashes(hashes[first : first + size], size).view(np.int64)[0])))
-        first += size
-    return found
+    A line is a row of its first word, number of words and digest.  The case of
+    A-Z doesn't count.
+    """
+    words, lines = [], []
+    for line in (text or "").encode("utf-8", "replace").lower().split(b"\n"):
+        own = line.split()
+        if 0 < len(own) < least_words:
+            lines.append((len(words), len(own), xxhash.xxh3_64_intdigest(b" ".join(own), seed=1)))
+        words += own
+    return word_hashes(words), np.array(lines, np.uint64).reshape(-1, 3)
 
 
 def _sliding(choose: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
@@ -70,55 +76,109 @@ def anchors(hashes: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarra
     return chosen, windows[chosen]
 
 
-def _candidates(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
-    """Places of anchors, and of short lines as negative numbers."""
+def surroundings(hashes: np.ndarray, at: np.ndarray, least_words: int) -> np.ndarray:
+    """First word, number of words and digest of all runs around each anchor in ``at``.
+
+    The first and the last run cover them all, so these two and the anchor's
+    place among them tell surroundings apart.
+    """
+    runs = window_hashes(hashes, least_words)
+    first = np.maximum(at - least_words // 2, 0)
+    last = np.minimum(at, len(runs) - 1)
+    places = [(at - first).astype(np.uint64), (last - first).astype(np.uint64)]
+    digests = mixed_hashes([runs[first], runs[last], *places])
+    return np.column_stack([first.astype(np.uint64), (last - first + least_words).astype(np.uint64), digests])
+
+
+def _anchor_digests(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
+    """Digests of all anchors and short lines of each text."""
     for batch in batches:
-        places, digests = [], []
-        for text in batch.column("text").to_pylist():
-            hashes = hashed_words(text)
-            at, digest = anchors(hashes, least_words)
-            lines = np.array(short_lines(text, hashes, least_words), np.int64).reshape(-1, 3)
-            places.append(np.concatenate([at, ~lines[:, 0]]))
-            digests.append(np.concatenate([digest.view(np.int64), lines[:, 2]]))
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id"),
-                batch.column("version"),
-                pa.array(places, pa.list_(pa.int64())),
-                pa.array(digests, pa.list_(pa.int64())),
-            ],
-            names=["doc_id", "version", "places", "digests"],
-        )
+        digests = []
+        for text in texts_of(batch.column("text")):
+            hashes, lines = hashed_text(text, least_words)
+            digests.append(np.concatenate([anchors(hashes, least_words)[1], lines[:, 2]]).view(np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(digests, pa.list_(pa.int64()))], names=["anchors"])
+
+
+def _unit_rows(batch: pa.RecordBatch, units: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
+    """A row for each unit, after the keys of its text."""
+    own = pa.array(np.repeat(np.arange(len(units)), [len(u) for u in units]))
+    table = np.concatenate(units).view(np.int64)
+    return pa.RecordBatch.from_arrays(
+        [batch.column("doc_id").take(own), batch.column("version").take(own)]
+        + [pa.array(np.ascontiguousarray(column)) for column in table.T],
+        names=["doc_id", "version", *names],
+    )
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
+    """The surroundings of each anchor, and the short lines, which are their own anchors."""
+    for batch in batches:
+        units = []
+        for text in texts_of(batch.column("text")):
+            hashes, lines = hashed_text(text, least_words)
+            at, digests = anchors(hashes, least_words)
+            if len(at):
+                around = np.column_stack([surroundings(hashes, at, least_words), digests])
+                units.append(np.concatenate([around, lines[:, [0, 1, 2, 2]]]))
+            else:
+                units.append(lines[:, [0, 1, 2, 2]])
+        if units:
+            yield _unit_rows(batch, units, ["at", "words", "digest", "anchor"])
 
 
 def _runs(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
-    """Each run of words around the ``shared`` anchors, and the ``shared`` lines."""
-    size = (least_words + 1) // 2
+    """Each run of words inside the ranges ``around``."""
     for batch in batches:
-        rows, found = [], []
-        columns = (batch.column(c).to_pylist() for c in ("text", "shared"))
-        for row, (text, shared) in enumerate(zip(*columns)):
-            hashes, shared = hashed_words(text), np.array(shared, np.int64)
-            runs = window_hashes(hashes, least_words).view(np.int64)
-            around = np.zeros(len(hashes) + 1, np.int64)
-            at = shared[shared >= 0]
-            np.add.at(around, np.maximum(at - (least_words - size), 0), 1)
-            np.add.at(around, at + 1, -1)
-            first = np.flatnonzero(np.cumsum(around)[: len(runs)])
-            found.append(np.column_stack([first, np.full(len(first), least_words), runs[first]]))
-            known = set((~shared[shared < 0]).tolist())
-            if known:
-                lines = [line for line in short_lines(text, hashes, least_words) if line[0] in known]
-                found.append(np.array(lines, np.int64))
-            rows.append(np.full(len(first) + len(known), row))
-        if not rows:
-            continue
-        own, table = pa.array(np.concatenate(rows)), np.concatenate(found)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(own), batch.column("version").take(own)]
-            + [pa.array(np.ascontiguousarray(column)) for column in table.T],
-            names=["doc_id", "version", "at", "words", "digest"],
-        )
+        units = []
+        for text, around in zip(texts_of(batch.column("text")), batch.column("around").to_pylist()):
+            runs = window_hashes(hashed_text(text, least_words)[0], least_words)
+            change = np.zeros(len(runs) + 1, np.int64)
+            np.add.at(change, [r["at"] for r in around], 1)
+            np.add.at(change, [r["at"] + r["words"] - least_words + 1 for r in around], -1)
+            first = np.flatnonzero(np.cumsum(change))
+            size = np.full(len(first), least_words, np.uint64)
+            units.append(np.column_stack([first.astype(np.uint64), size, runs[first]]))
+        if units:
+            yield _unit_rows(batch, units, ["at", "words", "digest"])
+
+
+def _first_places(units: DataFrame, *more: str) -> DataFrame:
+    """The earliest place of each digest, and how often it occurs."""
+    return units.groupBy("digest").agg(
+        F.min(F.struct("doc_id", "version", "at")).alias("first"),
+        F.count("*").alias("copies"),
+        *[F.min(c).alias(c) for c in more],
+    )
+
+
+def _later_places(units: DataFrame, firsts: DataFrame, least_words: int) -> DataFrame:
+    """The range of words of each unit that an earlier one equals.
+
+    Where the two overlap, the words of the first run stay.
+    """
+    same_text = "doc_id = first.doc_id AND version = first.version"
+    run = f"least(words, {least_words})"
+    start = F.expr(f"if({same_text}, at + greatest(0, {run} - (at - first.at)), at)")
+    return (
+        join_small(units, firsts.filter("copies > 1").select("digest", "first"), "digest")
+        .filter(f"NOT ({same_text} AND at = first.at)")
+        .select("doc_id", "version", start.alias("start"), (F.col("at") + F.col("words")).alias("end"))
+    )
+
+
+def _joined_ranges(ranges: DataFrame) -> DataFrame:
+    """Ranges of each text that neither touch nor overlap, over the same words."""
+    in_order = Window.partitionBy("doc_id", "version").orderBy("start", "end")
+    before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start") > before, F.lit(True)).cast("int")
+    return (
+        ranges.withColumn("opens", opens)
+        .withColumn("number", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "version", "number")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("number")
+    )
 
 
 def repeated_spans(text: str, repeated: list[dict[str, int]]) -> list[tuple[int, int]]:
@@ -163,42 +223,38 @@ def remove_repeated_passages(documents: DataFrame, least_words: int = LEAST_WORD
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
     keys = ["doc_id", "version"]
     searched = texts.filter("doc_id IS NOT NULL").select(*keys, "text")
-    schema = with_fields(searched.select(*keys), "places array<long>, digests array<long>")
-    places = stored(
-        searched.mapInArrow(partial(_candidates, least_words=least_words), schema)
-        .select(*keys, F.explode(F.arrays_zip("places", "digests")).alias("p"))
-        .select(*keys, F.col("p.places").alias("at"), F.col("p.digests").alias("digest")),
+    repeated_anchors = stored(
+        searched.select("text")
+        .mapInArrow(partial(_anchor_digests, least_words=least_words), "anchors array<long>")
+        .select(F.explode("anchors").alias("anchor"))
+        .groupBy("anchor")
+        .count()
+        .filter("count > 1")
+        .select("anchor"),
         "anchors",
     )
-    common = places.groupBy("digest").count().filter("count > 1").select("digest")
-    shared = (
-        places.join(common, "digest", "left_semi").groupBy(*keys).agg(F.collect_set("at").alias("shared"))
+    schema = with_fields(searched.select(*keys), "at long, words long, digest long, anchor long")
+    around = searched.mapInArrow(partial(_surroundings, least_words=least_words), schema)
+    around = stored(join_small(around, repeated_anchors, "anchor", "left_semi"), "surroundings")
+    firsts = stored(_first_places(around, "words", "anchor"), "first-places")
+    long_ones = firsts.filter(F.col("words") >= least_words)
+    varied = long_ones.groupBy("anchor").count().filter("count > 1").select("anchor")
+    to_compare = stored(
+        join_small(long_ones, varied, "anchor", "left_semi").select("first.*", "words"), "to-compare"
     )
+    ranges = to_compare.groupBy(*keys).agg(F.collect_list(F.struct("at", "words")).alias("around"))
     schema = with_fields(searched.select(*keys), "at long, words long, digest long")
     runs = stored(
-        searched.dropDuplicates(keys)
-        .join(shared, keys)
-        .select(*keys, "text", "shared")
+        join_small(searched, ranges, keys, small_rows=to_compare.count())
+        .select(*keys, "text", "around")
         .mapInArrow(partial(_runs, least_words=least_words), schema),
         "runs",
     )
-    first = (
-        runs.groupBy("digest")
-        .agg(F.min(F.struct(*keys, "at")).alias("first"), F.count("*").alias("copies"))
-        .filter("copies > 1")
-        .select("digest", "first")
-    )
-    # Words of the first place stay, also where a later one overlaps it.
-    start = F.expr(
-        "if(doc_id = first.doc_id AND version = first.version, greatest(at, first.at + words), at)"
-    )
-    repeated = (
-        runs.join(first, "digest")
-        .select(*keys, F.struct(start.alias("start"), (F.col("at") + F.col("words")).alias("end")).alias("range"))
-        .filter("range.start < range.end")
-        .groupBy(*keys)
-        .agg(F.collect_list("range").alias("repeated"))
+    later = _later_places(around, firsts, least_words).union(
+        _later_places(runs, _first_places(runs), least_words)
     )
-    joined = texts.join(repeated, keys, "left").select("doc_id", "text", "repeated")
+    spans = stored(_joined_ranges(later), "repeated")
+    repeated = spans.groupBy(*keys).agg(F.collect_list(F.struct("start", "end")).alias("repeated"))
+    joined = join_small(texts, repeated, keys, "left", small_rows=spans.count())
     schema = with_fields(texts.select("doc_id", "text"), "removed array<struct<start: long, end: long>>")
-    return joined.mapInArrow(_remove, schema)
+    return joined.select("doc_id", "text", "repeated").mapInArrow(_remove, schema)
