@@ -29,6 +29,8 @@ from tickwatch.llm.common import mixed_hashes, stored, texts_of, window_hashes,
 from tickwatch.session import join_small
 
 LEAST_WORDS = 25
+# First places are wide rows, so fewer of them are broadcast than of single numbers.
+MOST_FIRST_PLACES = 200_000
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -134,8 +136,8 @@ def _runs(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.Re
         for text, around in zip(texts_of(batch.column("text")), batch.column("around").to_pylist()):
             runs = window_hashes(hashed_text(text, least_words)[0], least_words)
             change = np.zeros(len(runs) + 1, np.int64)
-            np.add.at(change, [r["at"] for r in around], 1)
-            np.add.at(change, [r["at"] + r["words"] - least_words + 1 for r in around], -1)
+            np.add.at(change, [r["start"] for r in around], 1)
+            np.add.at(change, [r["end"] - least_words + 1 for r in around], -1)
             first = np.flatnonzero(np.cumsum(change))
             size = np.full(len(first), least_words, np.uint64)
             units.append(np.column_stack([first.astype(np.uint64), size, runs[first]]))
@@ -161,7 +163,9 @@ def _later_places(units: DataFrame, firsts: DataFrame, least_words: int) -> Data
     run = f"least(words, {least_words})"
     start = F.expr(f"if({same_text}, at + greatest(0, {run} - (at - first.at)), at)")
     return (
-        join_small(units, firsts.filter("copies > 1").select("digest", "first"), "digest")
+        join_small(
+            units, firsts.filter("copies > 1").select("digest", "first"), "digest", limit=MOST_FIRST_PLACES
+        )
         .filter(f"NOT ({same_text} AND at = first.at)")
         .select("doc_id", "version", start.alias("start"), (F.col("at") + F.col("words")).alias("end"))
     )
@@ -239,10 +243,13 @@ def remove_repeated_passages(documents: DataFrame, least_words: int = LEAST_WORD
     firsts = stored(_first_places(around, "words", "anchor"), "first-places")
     long_ones = firsts.filter(F.col("words") >= least_words)
     varied = long_ones.groupBy("anchor").count().filter("count > 1").select("anchor")
-    to_compare = stored(
-        join_small(long_ones, varied, "anchor", "left_semi").select("first.*", "words"), "to-compare"
+    to_compare = join_small(long_ones, varied, "anchor", "left_semi").select(
+        *[F.col(f"first.{key}") for key in keys],
+        F.col("first.at").alias("start"),
+        (F.col("first.at") + F.col("words")).alias("end"),
     )
-    ranges = to_compare.groupBy(*keys).agg(F.collect_list(F.struct("at", "words")).alias("around"))
+    to_compare = stored(_joined_ranges(to_compare), "to-compare")
+    ranges = to_compare.groupBy(*keys).agg(F.collect_list(F.struct("start", "end")).alias("around"))
     schema = with_fields(searched.select(*keys), "at long, words long, digest long")
     runs = stored(
         join_small(searched, ranges, keys, small_rows=to_compare.count())
