@@ -24,7 +24,7 @@ from tickwatch.llm.near_duplicates import near_duplicates
 from tickwatch.llm.passage_dedup import remove_repeated_passages
 from tickwatch.llm.quality_thresholds import judge
 from tickwatch.llm.sequence_packing import END_OF_DOCUMENT, pack, packing_plan, token_ids
-from tickwatch.llm.toxicity import score_toxicity
+from tickwatch.llm.toxicity import score_toxicity, thresholds_by_language
 from tickwatch.llm.url_filter import judge_urls
 from tickwatch.llm.web_archive import archived_pages, read_archives, write_archives
 
@@ -421,6 +421,29 @@ def test_trees_learn_lexical_signs(spark):
     assert (got[300], got[301]) == ("allow", "block")
 
 
+def test_toxicity_thresholds_make_the_fewest_errors(spark):
+    chance = random.Random(4)
+    judged = [("xx", 0, 0.9, False), ("yy", 1, 0.2, False), ("yy", 0, 0.1, True), (None, 1, 1.0, False)]
+    for lang, middle in (("en", 0.3), ("fr", 0.7), ("de", 0.5)):
+        for _ in range(300):
+            toxic = int(chance.random() < 0.3)
+            score = min(0.9995, max(0.0005, chance.gauss(middle + (0.15 if toxic else -0.15), 0.12)))
+            judged.append((lang, toxic, int(score * 1000) / 1000 + 0.0005, chance.random() < 0.2 + 0.5 * toxic))
+    table = spark.createDataFrame(judged, "lang string, toxic int, score double, trained boolean")
+    got = {r.lang: r.threshold for r in thresholds_by_language(table).collect()}
+    assert got.keys() == {"xx", "yy", None, "en", "fr", "de"}
+
+    for lang, threshold in got.items():
+        own = [row for row in judged if row[0] == lang]
+        spare = [row for row in own if not row[3]]
+        count = lambda rows, label: sum(row[1] == label for row in rows)
+        weight = {label: count(own, label) / max(1, count(spare, label)) for label in (0, 1)}
+        errors = lambda cut: round(sum(weight[row[1]] for row in spare if (row[2] >= cut) != row[1]), 6)
+        least = min(errors(k / 1000) for k in range(1002))
+        assert errors(threshold) == least
+        assert abs(threshold - 0.5) == min(abs(k / 1000 - 0.5) for k in range(1002) if errors(k / 1000) == least)
+
+
 def test_toxicity_of_held_out_documents(spark):
     # Invented insults.
     texts = [(i, " ".join([*prose(i, 40), *(["grumblewort", "you"] if i % 3 == 0 else []), *prose(i + 9999, 20)])) for i in range(600)]

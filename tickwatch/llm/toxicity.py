@@ -16,10 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwatch.llm.common import with_fields
+from tickwatch.llm.common import stored, with_fields
+from tickwatch.session import join_small
 
 BUCKETS = 1 << 18
 SIZE = 8
@@ -31,6 +32,7 @@ TRAINING_ROWS = 2_000
 TRAINING_STEPS = 12_000
 STEP = 0.1
 BLOCK_WORDS = 1 << 15
+BINS = 1_000
 _LETTERS = bytes(
     c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256)
 )
@@ -135,12 +137,41 @@ def train(samples: list[tuple[np.ndarray, int]], toxic_share: float, seed: int =
     return network
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The score that separates the labels with the fewest errors; 0.5 where many do."""
-    cuts = np.unique(np.concatenate([[0.5], (np.sort(scores)[1:] + np.sort(scores)[:-1]) / 2]))
-    errors = [np.count_nonzero((scores >= cut) != labels) for cut in cuts]
-    best = cuts[np.array(errors) == min(errors)]
-    return float(best[np.abs(best - 0.5).argmin()])
+def thresholds_by_language(judged: DataFrame) -> DataFrame:
+    """The score that separates the labels of each language with the fewest errors.
+
+    ``judged`` has ``lang``, ``toxic``, ``score`` and ``trained``.  Rows that the
+    network was trained on count towards their label's share only.  Of equally
+    good thresholds, the one nearest 0.5 is taken.  Returns ``lang`` and
+    ``threshold``, from at most ``BINS`` rows a language.
+    """
+    counted = judged.groupBy("lang", "toxic", F.floor(F.col("score") * BINS).alias("bin")).agg(
+        F.count("*").alias("rows"), F.count_if(~F.col("trained")).alias("spare")
+    )
+    label = Window.partitionBy("lang", "toxic")
+    weighed = counted.withColumn(
+        "weight",
+        F.when(F.col("spare") > 0, F.col("spare") * F.sum("rows").over(label) / F.sum("spare").over(label)),
+    )
+    # An empty bin past the last score allows a threshold that no row reaches.
+    beyond = judged.select("lang", F.lit(BINS + 1).alias("bin")).distinct()
+    weight_of = lambda label: F.coalesce(F.sum(F.when(F.col("toxic") == label, F.col("weight"))), F.lit(0))
+    bins = (
+        weighed.unionByName(beyond, allowMissingColumns=True)
+        .groupBy("lang", "bin")
+        .agg(weight_of(0).alias("clean"), weight_of(1).alias("harsh"))
+    )
+    lower = Window.partitionBy("lang").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    upper = Window.partitionBy("lang").orderBy("bin").rowsBetween(0, Window.unboundedFollowing)
+    errors = F.coalesce(F.sum("harsh").over(lower), F.lit(0)) + F.sum("clean").over(upper)
+    least = F.coalesce((F.max("bin").over(lower) + 1) / BINS, F.lit(0.0))
+    cuts = bins.select(
+        "lang",
+        F.round(errors, 6).alias("errors"),
+        F.greatest(least, F.least(F.col("bin") / BINS, F.lit(0.5))).alias("threshold"),
+    )
+    order = F.struct("errors", F.abs(F.col("threshold") - 0.5))
+    return cuts.groupBy("lang").agg(F.min_by("threshold", order).alias("threshold"))
 
 
 def _score(batches: Iterator[pa.RecordBatch], network) -> Iterator[pa.RecordBatch]:
@@ -160,10 +191,11 @@ def score_toxicity(
     ``documents`` has ``doc_id``, ``text`` and ``lang``, ``labels`` has
     ``doc_id`` and ``toxic`` (0 or 1).  Returns ``doc_id``, ``held_out``,
     ``score``, ``predicted`` (score of 0.5 or more), ``threshold`` (fitted for
-    the document's language; 0.5 for one not seen in training) and ``flagged``
+    the document's language; 0.5 for one without labels) and ``flagged``
     (score of ``threshold`` or more).  Only labels of rows that aren't held
     out are used: at most ``training_rows`` toxic and as many other documents,
-    those with the smallest hashes; a quarter of them fits the thresholds.
+    those with the smallest hashes, train the network, but for a quarter of
+    them.  These and all other labels fit the thresholds.
     Null and empty texts get the score of a text without words.  Without
     labels of both kinds every score is the share of toxic labels, or 0.
     """
@@ -179,37 +211,30 @@ def score_toxicity(
         .limit(training_rows)
         for label in (0, 1)
     ]
-    schema = "toxic int, lang string, buckets array<long>"
+    schema = with_fields(documents.select("doc_id"), "toxic int, buckets array<long>")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             buckets = [word_buckets(text).ravel() for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic"), batch.column("lang"), pa.array(buckets, pa.list_(pa.int64()))],
-                names=["toxic", "lang", "buckets"],
+                [batch.column("doc_id"), batch.column("toxic"), pa.array(buckets, pa.list_(pa.int64()))],
+                names=["doc_id", "toxic", "buckets"],
             )
 
     sample = F.broadcast(chosen[0].union(chosen[1]))  # at most twice ``training_rows`` rows
     rows = (
-        documents.select("doc_id", "lang", "text")
+        documents.select("doc_id", "text")
         .join(sample, "doc_id")
         .orderBy("order", "doc_id")
-        .select(F.col("toxic").cast("int"), "lang", "text")
+        .select("doc_id", F.col("toxic").cast("int"), "text")
         .mapInArrow(hashed, schema)
         .collect()
     )
     samples = [(np.array(r["buckets"], np.int64).reshape(-1, len(STEMS)), r["toxic"]) for r in rows]
     fitted = [s for at, s in enumerate(samples) if at % 4]
-    thresholds = {}
-    if len({label for _, label in fitted}) == 2:
+    both_kinds = len({label for _, label in fitted}) == 2
+    if both_kinds:
         network = train(fitted, share)
-        by_language: dict = {}
-        for (buckets, label), row in list(zip(samples, rows))[::4]:
-            by_language.setdefault(row["lang"], []).append((sigmoid(network.logit(buckets)), label))
-        for language, pairs in by_language.items():
-            scores, own = map(np.array, zip(*pairs))
-            if language is not None:
-                thresholds[language] = best_threshold(scores, own == 1)
     else:
         network = Network.fresh()
         network.output[:] = 0
@@ -217,10 +242,21 @@ def score_toxicity(
     shared = documents.sparkSession.sparkContext.broadcast(network)
     texts = documents.select("doc_id", "lang", "text")
     schema = with_fields(texts.select("doc_id", "lang"), "score double")
-    threshold = F.lit(0.5)
-    for language, value in thresholds.items():
-        threshold = F.when(F.col("lang") == language, value).otherwise(threshold)
     scored = texts.mapInArrow(lambda batches: _score(batches, shared), schema)
+    if both_kinds:
+        scored = stored(scored, "scores")
+        trained = documents.sparkSession.createDataFrame(
+            [(r["doc_id"],) for at, r in enumerate(rows) if at % 4], documents.select("doc_id").schema
+        ).distinct()
+        judged = (
+            scored.join(usable.select("doc_id", "toxic").distinct(), "doc_id")
+            .join(F.broadcast(trained.withColumn("trained", F.lit(True))), "doc_id", "left")
+            .select("lang", "toxic", "score", F.col("trained").isNotNull().alias("trained"))
+        )
+        scored = join_small(scored, stored(thresholds_by_language(judged), "thresholds"), "lang", "left")
+        threshold = F.coalesce("threshold", F.lit(0.5))
+    else:
+        threshold = F.lit(0.5)
     return scored.select(
         "doc_id",
         held_out.alias("held_out"),
