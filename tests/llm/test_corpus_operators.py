@@ -289,6 +289,36 @@ def test_benchmark_items_are_found_in_long_documents(spark):
     assert sorted(map(tuple, got)) == [(1, 10, 26, 26), (2, 10, 26, 24), (5, 11, 8, 8)]
 
 
+def test_benchmark_search_matches_comparing_every_pair(spark):
+    """Items of all sizes, with words replaced at random until some copies no longer count."""
+    draw = random.Random(5)
+    items = [(i, " ".join(prose(i, size))) for i, size in enumerate([1, 3, 4, 5, 6, 9, 12, 13, 20, 21, 36, 37, 70, 300])]
+    texts = [(0, None), (1, ""), (2, " \n "), (3, items[1][1].upper()), (4, f"{items[1][1]} more"), (5, f"\t{items[0][1]} ")]
+    for i, text in items:
+        for changes in range(0, 9):
+            words = text.split()
+            for _ in range(changes * len(words) // 40):
+                words[draw.randrange(len(words))] = "x"
+            around = prose(100 + i, draw.choice([0, 3, 400]))
+            texts.append((len(texts), " ".join([*around, *words, *around])))
+
+    def shingles(text):
+        words = (text or "").lower().split()
+        return {tuple(words[k : k + 5]) for k in range(max(len(words) - 4, 1))} if words else set()
+
+    expected = set()
+    for (doc, text), (item, wanted) in itertools.product(texts, items):
+        size, found = len(shingles(wanted)), len(shingles(wanted) & shingles(text))
+        if 100 * found >= 80 * size:
+            expected.add((doc, item, size, found))
+    got = contained_items(
+        spark.createDataFrame(rows(texts), TEXTS).union(spark.createDataFrame(rows(texts[:20]), TEXTS)),
+        spark.createDataFrame(items, "item_id long, text string"),
+    ).collect()
+    assert len(got) == len(expected) and set(map(tuple, got)) == expected
+    assert 40 < len(expected) < len(texts)
+
+
 def test_quality_keeps_prose_and_drops_junk(spark):
     texts = [(i, " ".join(prose(i, 80))) for i in range(300)]
     texts += [(400, None), (401, "too short"), (402, "a b c d e f g h " * 9), (403, " ".join(f"{w}###" for w in prose(7, 80)))]
