@@ -71,6 +71,12 @@ def _series_window(series_key: str) -> Window:
     return Window.partitionBy(series_key).orderBy("date", "market")
 
 
+def percent_change(now: Column, before: Column) -> Column:
+    """Rounded change in percent; null when either value is null or ``before`` is 0."""
+    valid = now.isNotNull() & before.isNotNull() & (before != 0)
+    return F.when(valid, round_half_away((now - before) / before * 100))
+
+
 def with_daily_variation(reduced: DataFrame, series_key: str = "ticker") -> DataFrame:
     """Add ``previous_close`` and the rounded ``daily_variation_pct``.
 
@@ -79,14 +85,8 @@ def with_daily_variation(reduced: DataFrame, series_key: str = "ticker") -> Data
     null, and when the previous close is 0.
     """
     prev = F.lag("close").over(_series_window(series_key))
-    change = (F.col("close") - F.col("previous_close")) / F.col("previous_close") * 100
-    valid = (
-        F.col("close").isNotNull()
-        & F.col("previous_close").isNotNull()
-        & (F.col("previous_close") != 0)
-    )
     return reduced.withColumn("previous_close", prev).withColumn(
-        "daily_variation_pct", F.when(valid, round_half_away(change))
+        "daily_variation_pct", percent_change(F.col("close"), F.col("previous_close"))
     )
 
 

@@ -20,7 +20,8 @@ from tickwatch.functions.dates import epoch_to_date
 from tickwatch.operators import bars as bar_ops
 from tickwatch.operators import features as feature_ops
 from tickwatch.operators import filters
-from tickwatch.operators import reports
+from tickwatch.operators import landings, reports
+from tickwatch.operators.adjustments import adjusted_closes, adjustment_moves
 from tickwatch.operators.coverage import universe_coverage
 from tickwatch.operators.explain import anomaly_aftermath, anomaly_reasons
 from tickwatch.operators.forest import ForestParams, fit_forest, forest_sample
@@ -257,6 +258,14 @@ def anomaly_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomaly_report(features, scores).ticker_summary()
 
 
+def anomaly_report_sections_job(
+    spark: SparkSession, tables_dir: str, selection: reports.Selection = reports.Selection()
+) -> DataFrame:
+    """The report's counts, options, series and table from one scoring run, as one table."""
+    features, scores = _scores(spark, tables_dir)
+    return anomaly_report(features, scores, selection).sections()
+
+
 def latest_landing_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed US bars merged into one current bar per ticker and day, upserted
     into a stored table partitioned by date."""
@@ -531,6 +540,24 @@ def anomaly_aftermath_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- corrections
 
 
+def adjustment_moves_job(spark: SparkSession, tables_dir: str, min_gap: float = 1.0) -> DataFrame:
+    """Moves that come from dividends, splits or corrections."""
+    closes = adjusted_closes(read_table(spark, tables_dir, "us_quotes"), read_table(spark, tables_dir, "br_quotes"))
+    return adjustment_moves(closes, min_gap)
+
+
+def bar_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each US bar, after adding all landings to the stored ones."""
+    store = job_store(spark)
+    landings.add_landings(store, read_table(spark, tables_dir, "us_quotes"))
+    return landings.stored_versions(store)
+
+
+def run_readiness_job(spark: SparkSession, tables_dir: str, run_time: dt.time = dt.time(21)) -> DataFrame:
+    """How complete each trading day was when each daily run read it."""
+    return landings.run_readiness(read_table(spark, tables_dir, "us_quotes"), run_time)
+
+
 def restated_features_job(
     spark: SparkSession, tables_dir: str, known_at: dt.datetime = FEATURES_KNOWN_AT
 ) -> DataFrame:

@@ -20,6 +20,13 @@ from tickwatch.operators.reports import (
 from tickwatch.session import materialize
 
 
+SECTION_COLUMNS = [
+    "section", "total_anomalies", "brasil_anomalies", "eua_anomalies", "market", "tickers", "is_default",
+    "first_date", "last_date", "ticker", "date", "today_close", "anomaly_close", "daily_variation_pct",
+    "self_zscore", "daily_market_zscore", "anomaly_score", "position",
+]
+
+
 @dataclass
 class AnomalyReport:
     """Every dataset the dashboard shows for one selection."""
@@ -29,6 +36,16 @@ class AnomalyReport:
     series: DataFrame
     table: DataFrame
 
+    def sections(self) -> DataFrame:
+        """All datasets in one table: ``section`` names each row's dataset, and
+        the columns of the others are null."""
+        counts, *others = (
+            getattr(self, name).withColumn("section", F.lit(name)) for name in ("counts", "options", "series", "table")
+        )
+        for other in others:
+            counts = counts.unionByName(other, allowMissingColumns=True)
+        return counts.select(*SECTION_COLUMNS)
+
     def ticker_summary(self) -> DataFrame:
         """One row per selected ticker: days shown, anomalies, date span and
         the lowest anomaly score among its flagged days."""
