@@ -19,6 +19,7 @@ from corpus_pipeline import STAGES, benchmark_removal, near_duplicate_removal, r
 from tickwatch.llm import secret_ledger
 from tickwatch.llm.common import stored
 from tickwatch.llm.decontamination import contained_items
+from tickwatch.llm.jobs import url_filter_job
 from tickwatch.llm.main_text import main_text
 from tickwatch.llm.near_duplicates import near_duplicates
 from tickwatch.llm.passage_dedup import remove_repeated_passages
@@ -441,6 +442,21 @@ def test_rules_decide_before_the_model(spark):
     assert [got[i][:3] for i in (2, 3, 4, 5)] == [("aorg", "/x/", None), ("", "", None), ("", "", None), ("a.org", "", None)]
 
 
+def test_url_job_gives_each_page_the_verdict_of_its_rule(spark, tmp_path):
+    urls = {
+        "http://a.org/x": ("org/", "allow"),
+        "http://example.org/es/1": ("example.org/es/", "block"),
+        "http://www.example.org/en/12": ("example.org/en/1", "block"),
+        "http://example.org/en/2": ("org/", "allow"),
+        "http://a.com/fr/1": ("com/fr/", "allow"),
+        "http://a.com/de/1": ("com/de/", "block"),
+    }
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    got = {r.page_id: (r.rule, r.verdict) for r in url_filter_job(spark, str(tmp_path)).collect()}
+    assert got == dict(enumerate(urls.values()))
+
+
 def test_trees_learn_lexical_signs(spark):
     urls = [f"http://a{i}.good.example/{'news/' * (i % 3)}" for i in range(150)]
     urls += [f"http://b{i}.bad.example/{i * 7919 % 10**6:06}?a={i}&b=1&c=2" for i in range(150)]

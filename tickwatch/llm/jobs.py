@@ -21,7 +21,7 @@ from tickwatch.llm.web_archive import archived_pages, read_archives, write_archi
 URL_RULES = {
     "org/": ALLOW,
     "example.org/es/": BLOCK,
-    "example.org/en/1": ALLOW,
+    "example.org/en/1": BLOCK,
     "com/fr/": ALLOW,
     "com/de/": BLOCK,
 }
