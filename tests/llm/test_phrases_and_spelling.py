@@ -140,6 +140,14 @@ def test_fingerprint_links_connect_every_close_pair(spark, paired_members):
     assert joined == components({p: p for p in prints})
 
 
+def test_fingerprint_links_broadcast_no_buckets_or_neighbours(spark):
+    """Both are many times the fingerprints, so few of these would fill the driver's memory."""
+    links = fingerprint_links(spark.range(200).selectExpr("id AS bits"))
+    links.collect()
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_simhash_of_long_text_nothing_repeated_rows_and_missing_ids(spark):
     long_text = "many words here " * 100_000
     assert fingerprint(long_text) == plain_fingerprint("many words here " * 1000)

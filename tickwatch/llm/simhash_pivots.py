@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwatch.llm.common import stored, with_fields, words_of
@@ -110,18 +110,13 @@ def _neighbour_links(members: DataFrame) -> DataFrame:
     """Links among ``members`` whose number follows theirs, however alike they are.
 
     Fingerprints at most two bits apart are each at most one bit from a common
-    one.  All that are near one such centre are linked with the smallest.
+    one.  All that are near one such centre, 65 at most, are linked with the smallest.
     """
     flips = F.array(F.lit(0).cast("long"), *[F.lit(_signed(1 << k)) for k in range(64)])
-    near = members.select("bits", F.explode(flips).alias("flip")).select(
-        "bits", F.col("bits").bitwiseXOR(F.col("flip")).alias("centre")
-    )
-    hubs = near.groupBy("centre").agg(F.min("bits").alias("hub"), F.max("bits").alias("last"))
-    return (
-        near.join(hubs.filter("hub <> last"), "centre")
-        .filter("bits <> hub")
-        .select(F.col("hub").alias("a"), F.col("bits").alias("b"))
-    )
+    centre = F.col("bits").bitwiseXOR(F.col("flip"))
+    near = members.select("bits", F.explode(flips).alias("flip")).select("bits", centre.alias("centre"))
+    hub = F.min("bits").over(Window.partitionBy("centre"))
+    return near.select(hub.alias("a"), F.col("bits").alias("b")).filter("a <> b")
 
 
 def fingerprint_links(prints: DataFrame, paired_members: int = PAIRED_MEMBERS) -> DataFrame:
@@ -131,17 +126,21 @@ def fingerprint_links(prints: DataFrame, paired_members: int = PAIRED_MEMBERS) -
     comparison; buckets with more than ``paired_members`` members are linked
     through common neighbours instead, so that pairs never grow with the square
     of a group.
+
+    The joins are merge joins: a fingerprint has fifteen buckets, so a broadcast
+    side would be far larger than Spark's estimate, which knows the fingerprints only.
     """
-    table = prints.select("bits", pivot_distances(F.col("bits")).alias("distances"))
-    placed = table.select("bits", "distances", F.explode(_keys(F.col("distances"))).alias("bucket"))
+    distances = pivot_distances(F.col("bits")).alias("distances")
+    table = prints.select("bits", distances)
+    placed = table.select("bits", F.explode(_keys(F.col("distances"))).alias("bucket"))
     sizes = placed.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    shared = stored(placed.join(sizes, "bucket"), "pivot-buckets")
+    shared = stored(placed.join(sizes.hint("merge"), "bucket"), "pivot-buckets")
 
-    small = shared.filter(F.col("members") <= paired_members)
+    small = shared.filter(F.col("members") <= paired_members).select("bucket", "bits", distances)
     a = small.select("bucket", F.col("bits").alias("a"), F.col("distances").alias("a_distances"))
     b = small.select("bucket", F.col("bits").alias("b"), F.col("distances").alias("b_distances"))
     pairs = (
-        a.join(b, "bucket")
+        a.join(b.hint("merge"), "bucket")
         .filter("a < b")
         .filter(~_far_apart(F.col("a_distances"), F.col("b_distances")))
         .filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MOST_BITS)
