@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from helpers import data_dir
 from tickwatch.operators.features import stock_features
 from tickwatch.operators.filters import MODEL_FEATURES, eligible_rows
-from tickwatch.operators.forest import ForestParams, _uniform_hash, fit_model, forest_sample, market_sizes, run_forest, score_with_model
+from tickwatch.operators.forest import ForestParams, fit_model, forest_sample, market_sizes, run_forest, score_with_model, uniform_hash
 from tickwatch.operators.forest_kernels import average_path_length, grow_tree, max_depth_for
 from tickwatch.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def smallest_hashes(rows, params):
     every = rows.join(market_sizes(rows, params), "market").withColumn(
         "tree", F.explode(F.sequence(F.lit(0), F.lit(params.trees - 1)))
     )
-    ranked = every.withColumn("_u", _uniform_hash(params.seed)).withColumn(
+    ranked = every.withColumn("_u", uniform_hash(params.seed)).withColumn(
         "_r", F.row_number().over(Window.partitionBy("market", "tree").orderBy("_u", "ticker", "date"))
     ).where(F.col("_r") <= F.col("psi"))
     return {tuple(r) for r in ranked.select("market", "tree", "ticker", "date").collect()}
